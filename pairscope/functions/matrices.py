@@ -29,13 +29,20 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
 def to_packed(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as byte strings, which Spark shuffles without looking inside."""
     row_type = pa.binary(matrix.shape[1] * matrix.itemsize)
-    buffers = [None, pa.py_buffer(matrix.tobytes())]
+    buffers = [None, pa.py_buffer(matrix.ravel())]
     return pa.Array.from_buffers(row_type, len(matrix), buffers).cast(pa.binary())
 
 
 def from_packed(packed: pa.Array | pa.ChunkedArray, width: int, dtype=np.float64) -> np.ndarray:
-    """The read-only matrix of all rows held by a column of byte strings."""
-    return np.frombuffer(b"".join(packed.to_pylist()), dtype=dtype).reshape(-1, width)
+    """A read-only matrix of all the rows that a column of byte strings holds."""
+    if len(packed) == 0:
+        return np.empty((0, width), dtype=dtype)
+    packed = packed.cast(pa.large_binary())
+    if isinstance(packed, pa.ChunkedArray):
+        packed = packed.combine_chunks()
+    _, offsets, data = packed.buffers()
+    start, end = np.frombuffer(offsets, dtype=np.int64)[[packed.offset, packed.offset + len(packed)]]
+    return np.frombuffer(data[start:end], dtype=dtype).reshape(-1, width)
 
 
 def row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -59,6 +66,16 @@ def sum_by_key(keys: np.ndarray, matrix: np.ndarray) -> tuple[np.ndarray, np.nda
     return distinct, sums.astype(np.float64, copy=False).reshape(len(distinct), width)
 
 
+def sum_runs(matrix: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The sum of each run of adjacent rows, given the row at which each run starts."""
+    lengths, sums = np.diff(starts, append=len(matrix)), matrix[starts]
+    longer = np.arange(len(starts))
+    for offset in range(1, lengths.max()):
+        longer = longer[lengths[longer] > offset]
+        sums[longer] += matrix[starts[longer] + offset]
+    return sums
+
+
 def row_blocks(n_rows: int, n_columns: int) -> Iterator[slice]:
     """Cut rows into blocks whose scores against ``n_columns`` others stay in the CPU cache."""
     step = max(_MIN_ROWS_PER_BLOCK, _SCORES_PER_BLOCK // max(n_columns, 1))

@@ -7,6 +7,10 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Written out term by term, a product is compiled and three times as fast as a lambda. Beyond this
+# size, the generated method grows too long for the JVM to optimise.
+_MAX_UNROLLED_DIM = 32
+
 
 def is_finite(value: Column | str) -> Column:
     """True for a number that is not null, NaN or infinite; never null itself."""
@@ -36,8 +40,11 @@ def has_direction(vector: Column | str, dim: int) -> Column:
     return is_complete(vector, dim) & ~is_zero(vector)
 
 
-def dot(left: Column | str, right: Column | str) -> Column:
-    """The dot product in double precision; null if either vector is null."""
+def dot(left: str, right: str, dim: int) -> Column:
+    """The dot product of two complete vectors in double precision; null if either is null."""
+    if dim <= _MAX_UNROLLED_DIM:
+        terms = (f"double(get(`{left}`, {pos})) * get(`{right}`, {pos})" for pos in range(dim))
+        return F.expr(" + ".join(["0D", *terms]))
     products = F.zip_with(left, right, lambda a, b: a.cast("double") * b)
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 

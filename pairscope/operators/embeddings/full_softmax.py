@@ -18,6 +18,7 @@ from pairscope.functions.sampling import uniform
 from pairscope.functions.vectors import dot, norm, vector_sum
 from pairscope.operators.embeddings.parameters import input_rows, label_rows
 from pairscope.operators.skew import look_up
+from pairscope.runtime.sizing import shuffle_tasks
 
 PANEL_SIZE = 4096
 
@@ -76,7 +77,7 @@ def input_losses(
         return pa.array(totals)
 
     means = label_means(pairs, parameters, dim, "input_id").join(input_rows(parameters), "input_id")
-    mean_score = dot("input_vector", "mean_vector") + F.col("mean_bias")
+    mean_score = dot("input_vector", "mean_vector", dim) + F.col("mean_bias")
     loss = log_total("input_vector") - mean_score
     return _in_many_tasks(means, "input_id").select("input_id", "n_pairs", loss.alias("loss"))
 
@@ -112,7 +113,7 @@ def fold_in(
 
 def _in_many_tasks(rows: DataFrame, key: str) -> DataFrame:
     """Keep Spark from merging partitions that are small in bytes but costly per row."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+    return rows.repartition(shuffle_tasks(rows.sparkSession), key)
 
 
 def _descend(

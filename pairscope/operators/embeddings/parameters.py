@@ -10,8 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairscope.functions.matrices import to_vectors
-from pairscope.functions.sampling import seeded_hash
+from pairscope.functions.matrices import row_blocks, to_vectors
 from pairscope.functions.vectors import is_complete, is_finite
 from pairscope.sources.snapshots import Snapshot, newest_first, save_snapshot
 
@@ -24,6 +23,10 @@ EMBEDDING_DIM = 400
 # Starting values are uniform between minus and plus this.
 INITIAL_RANGE = 0.05
 
+# The constants of the SplitMix64 generator (Steele, Lea and Flood, 2014).
+_SPLITMIX_STEP = np.uint64(0x9E3779B97F4A7C15)
+_SPLITMIX_MIXERS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
+
 
 def stack_sides(ip_vectors: DataFrame, site_vectors: DataFrame) -> DataFrame:
     """A stored model's two tables as parameter rows, each with its ``name``."""
@@ -76,29 +79,32 @@ def label_space(rows: DataFrame) -> int:
     return 0 if highest is None else max(highest + 1, 0)
 
 
-def initial_rows(ids: DataFrame, dim: int = EMBEDDING_DIM, seed: int = 0) -> DataFrame:
-    """Add a random starting ``vector`` and a zero ``bias`` to rows of ``side`` and ``id``.
+def initial_vectors(is_label: np.ndarray, ids: np.ndarray, dim: int, seed: int) -> np.ndarray:
+    """Random starting vectors, one per row, in single precision.
 
     A vector depends on the seed, the side and the id alone, so it is the same whenever and
     wherever the row is first needed.
     """
+    streams = _scrambled(np.uint64(2 * seed % (1 << 64)) + is_label.astype(np.uint64))
+    keys = _scrambled(streams + _scrambled(ids.astype(np.uint64)))
+    steps = np.arange((dim + 1) // 2, dtype=np.uint64) * _SPLITMIX_STEP
+    vectors = np.empty((len(ids), dim), dtype=np.float32)
+    for block in row_blocks(len(ids), 16 * dim):
+        # Each 64-bit word gives two signed 32-bit values.
+        vectors[block] = _scrambled(keys[block, None] + steps).view(np.int32)[:, :dim]
+    vectors *= INITIAL_RANGE / (1 << 31)
+    return vectors
 
-    @F.arrow_udf("array<float>")
-    def random_vectors(keys: pa.Array) -> pa.Array:
-        values = (_uniform_rows(keys.to_numpy(), dim) * 2.0 - 1.0) * INITIAL_RANGE
-        return to_vectors(values.astype(np.float32))
 
-    vector = random_vectors(seeded_hash(seed, "side", F.col("id").cast("bigint")))
-    return ids.withColumns({"vector": vector, "bias": F.when(F.col("side") == LABEL, 0.0)})
+def initial_rows(ids: DataFrame, dim: int = EMBEDDING_DIM, seed: int = 0) -> DataFrame:
+    """Add the starting ``vector`` and a zero ``bias`` to rows of ``side`` and ``id``."""
 
+    @F.arrow_udf("array<float>")
+    def start(is_label: pa.Array, row_ids: pa.Array) -> pa.Array:
+        return to_vectors(initial_vectors(np.asarray(is_label), np.asarray(row_ids), dim, seed))
 
-def add_missing_rows(parameters: DataFrame | None, ids: DataFrame, dim: int, seed: int) -> DataFrame:
-    """Add starting rows for those of the distinct ``ids`` that the model, if any, lacks."""
-    ids = ids.select("side", "id")
-    if parameters is None:
-        return initial_rows(ids, dim, seed)
-    missing = ids.join(parameters.select("side", "id"), ["side", "id"], "left_anti")
-    return parameters.select(*PARAMETER_COLUMNS).union(initial_rows(missing, dim, seed))
+    is_label = F.col("side") == LABEL
+    return ids.withColumns({"vector": start(is_label, "id"), "bias": F.when(is_label, 0.0)})
 
 
 def save_model(
@@ -132,12 +138,10 @@ def latest_checkpoint(spark: SparkSession, folder: str) -> Snapshot | None:
     return next((snapshot for _, snapshot in newest_first(spark, folder, "step")), None)
 
 
-def _uniform_rows(keys: np.ndarray, dim: int) -> np.ndarray:
-    """Per key, the first ``dim`` values in [0, 1) of SplitMix64 (Steele et al., 2014)."""
-    steps = np.arange(1, dim + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    bits = keys.astype(np.uint64)[:, None] + steps
-    for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+def _scrambled(state: np.ndarray) -> np.ndarray:
+    """The next output of SplitMix64 for each state."""
+    bits = state + _SPLITMIX_STEP
+    for shift, multiplier in _SPLITMIX_MIXERS:
         bits ^= bits >> np.uint64(shift)
         bits *= np.uint64(multiplier)
-    bits ^= bits >> np.uint64(31)
-    return (bits >> np.uint64(11)) * 2.0**-53
+    return bits ^ (bits >> np.uint64(31))

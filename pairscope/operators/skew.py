@@ -179,13 +179,14 @@ def look_up(rows: DataFrame, how: str = "inner", **tables: DataFrame) -> DataFra
     that find nothing. A table is broadcast if it is within the session's limit, and joined with
     its hot keys salted if not.
     """
+    small = {key: table for key, table in tables.items() if fits_broadcast(table)}
     joined = rows
-    for key, table in tables.items():
-        if fits_broadcast(table):
-            joined = _equi_join(joined, F.broadcast(table), [key], how, null_safe=False)
-        else:
-            hot = find_hot_keys(rows, [key], HOT_THRESHOLD)
-            joined = salted_join(joined, table, hot, SPREAD, how, null_safe=False)
+    # Shuffles come first, so that they don't have to carry the broadcast tables' columns.
+    for key in (key for key in tables if key not in small):
+        hot = find_hot_keys(rows, [key], HOT_THRESHOLD)
+        joined = salted_join(joined, tables[key], hot, SPREAD, how, null_safe=False)
+    for key, table in small.items():
+        joined = _equi_join(joined, F.broadcast(table), [key], how, null_safe=False)
     return joined
 
 

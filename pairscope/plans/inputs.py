@@ -79,8 +79,8 @@ def decimal_sql(text: str) -> str:
 
 def points_sql(source: str, metric: str, vector: str = "vector") -> str:
     """SQL: the rows of ``source`` that have a distance under ``metric``, with their ``point``."""
-    point = f"if({complete_sql(vector)}, {vector}::DOUBLE[], NULL)"
-    rows = f"SELECT *, {point} AS point FROM {source} WHERE point IS NOT NULL"
+    point = f"list_filter({vector}::DOUBLE[], lambda x: isfinite(x))"
+    rows = f"SELECT *, {point} AS point FROM {source} WHERE {complete_sql(vector)}"
     if metric != COSINE:
         return f"({rows})"
     return f"""(
@@ -104,9 +104,10 @@ def nearest_sql(source: str, key: str, metric: str, k: int | None = None) -> str
         else "list_distance(p.point, c.point) ** 2"
     )
     return f"""(
-        SELECT * FROM {points_sql(source, metric)} JOIN (
+        WITH points AS MATERIALIZED {points_sql(source, metric)}
+        SELECT * FROM points JOIN (
             SELECT {key}, k, unnest(min({{'distance': {distance}, 'cluster': cluster_no}}))
-            FROM {points_sql(source, metric)} p, {centers_sql(metric, k)} c
+            FROM points p, {centers_sql(metric, k)} c
             GROUP BY {key}, k
         ) USING ({key})
     )"""

@@ -19,6 +19,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle before it merges small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which starts from the sizes of the files read."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

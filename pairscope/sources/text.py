@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairscope.runtime.folders import exists
+from pairscope.runtime.sizing import shuffle_tasks
 
 log = logging.getLogger(__name__)
 
@@ -85,9 +86,8 @@ def unpack_files(archive: DataFrame, folder: str, within: Sequence[str] = ()) ->
     file that holds much of the table is written in pieces by many tasks.
     """
     levels = [*within, "file_name"]
-    tasks = archive.sparkSession.conf.get("spark.sql.shuffle.partitions")
     (
-        archive.repartitionByRange(int(tasks), *levels, "line_no")
+        archive.repartitionByRange(shuffle_tasks(archive.sparkSession), *levels, "line_no")
         .sortWithinPartitions(*levels, "line_no")
         .select(*levels, _guard_first_line(F.col("line_no") == 1))
         .write.partitionBy(*levels)

@@ -9,19 +9,15 @@ from pyspark.sql import functions as F
 
 from pairscope.functions.sampling import seeded_hash
 from pairscope.jobs.training import split_usable
-from pairscope.operators.embeddings.parameters import (
-    PARAMETER_COLUMNS,
-    PARAMETERS,
-    add_missing_rows,
-    label_space,
-    save_model,
-)
+from pairscope.operators.embeddings.packed import PACKED, unpack_rows
+from pairscope.operators.embeddings.parameters import PARAMETERS, label_space, save_model
 from pairscope.operators.embeddings.training import (
     SHARDED,
     TrainingSettings,
+    TrainingState,
     count_ids,
     deal_examples,
-    train_sharded,
+    sharded_legs,
 )
 from pairscope.operators.ordering import top_per_group
 from pairscope.operators.progress import (
@@ -36,6 +32,7 @@ from pairscope.runtime.workspace import Scratch, checkpoint
 from pairscope.sources.keyed_table import KeyedTable
 from pairscope.sources.pair_files import parse_pair_lines
 from pairscope.sources.snapshots import Snapshot, newest_first
+from pairscope.sources.tables import no_rows
 from pairscope.streaming.base import StreamJob
 
 _TOTALS = ("n_reports", "n_steps", "loss_sum", "elapsed_s")
@@ -112,24 +109,24 @@ class ContinuousTraining(StreamJob):
         if last_batch >= batch_id:
             return
         pairs, unusable = split_usable(parse_pair_lines(batch))
-        pairs = checkpoint(pairs.select("input_id", "label_id"))
-        ids, n_labels, step, parameters = count_ids(pairs), label_space(pairs), 0, None
+        counted = checkpoint(pairs.groupBy("input_id", "label_id").count())
+        ids, n_labels, step, packed = count_ids(counted, "count"), label_space(counted), 0, None
         if saved is not None:
-            stored = saved.table(PARAMETERS)
-            ids = ids.union(stored.select("side", "id", "n_pairs"))
-            pairs, parameters = pairs.union(saved.table("waiting")), stored.select(*PARAMETER_COLUMNS)
+            ids, packed = ids.union(saved.table("ids")), saved.table(PARAMETERS)
+            counted = counted.union(saved.table("waiting").withColumn("count", F.lit(1)))
+            counted = counted.groupBy("input_id", "label_id").agg(F.sum("count").alias("count"))
             n_labels, step = max(n_labels, saved.details["n_labels"]), saved.details["step"]
-        ids = ids.groupBy("side", "id").agg(F.sum("n_pairs").alias("n_pairs"))
 
-        settings = replace(self._settings, seed=self._settings.seed + batch_id)
-        examples, waiting = _fill_batches(pairs, settings)
+        settings = replace(self._settings, draw=batch_id)
+        examples, available, waiting = _fill_batches(counted, settings)
         with Scratch(self.spark, "training") as scratch:
-            state = train_sharded(examples, n_labels, settings, scratch, parameters)
-            rows = add_missing_rows(state.parameters, ids, settings.dim, settings.seed)
+            start = TrainingState(packed)
+            *_, state = start, *sharded_legs(examples, available, n_labels, settings, scratch, start)
             save_model(
-                rows.join(ids, ["side", "id"], "left").fillna({"n_pairs": 0}),
+                no_rows(self.spark, PACKED) if state.packed is None else state.packed,
                 f"{self.output}/checkpoints/batch={batch_id}",
                 {"step": step + state.step, "n_labels": n_labels},
+                ids=ids.groupBy("side", "id").agg(F.sum("n_pairs").alias("n_pairs")),
                 waiting=waiting,
                 set_aside=unusable,
             )
@@ -138,10 +135,9 @@ class ContinuousTraining(StreamJob):
         """One row per id seen in the pairs, with the model's ``n_steps``."""
         _, saved = self._latest()
         if saved is None:
-            return self.spark.createDataFrame([], _MODEL)
-        n_steps = F.lit(saved.details["step"]).cast("bigint").alias("n_steps")
-        seen = saved.table(PARAMETERS).where("n_pairs > 0")
-        return seen.select("side", "id", "n_pairs", n_steps, "vector", "bias")
+            return no_rows(self.spark, _MODEL)
+        ids = saved.table("ids").withColumn("n_steps", F.lit(saved.details["step"]).cast("bigint"))
+        return unpack_rows(ids, saved.table(PARAMETERS), self._settings.dim, self._settings.seed)
 
     def _latest(self) -> tuple[int, Snapshot | None]:
         return next(newest_first(self.spark, f"{self.output}/checkpoints", "batch"), (-1, None))
@@ -152,18 +148,17 @@ def _with_most_reports(blocks: DataFrame) -> DataFrame:
     return latest.select(*BLOCK_KEY, "totals.*")
 
 
-def _fill_batches(pairs: DataFrame, settings: TrainingSettings) -> tuple[DataFrame, DataFrame]:
-    """Deal pairs out to the workers, and split off those that leave a worker's last batch short."""
-    counted = pairs.groupBy("input_id", "label_id").count()
+def _fill_batches(
+    counted: DataFrame, settings: TrainingSettings
+) -> tuple[DataFrame, list[int], DataFrame]:
+    """The examples that fill whole batches, each worker's number of those, and the spare pairs."""
     examples = checkpoint(deal_examples(counted, "count", settings))
+    sizes = dict(examples.groupBy("shard").count().collect())
+    n_spare = F.lit([sizes.get(w, 0) % settings.batch_size for w in range(settings.workers)])
     identity = ["input_id", "label_id", "copy"]
-    order = [seeded_hash(settings.seed, *identity), *identity]
-    spare = examples.groupBy("shard").agg((F.count("*") % settings.batch_size).alias("n_spare"))
-    # Both broadcasts are bounded: one row per worker, and less than one batch per worker.
-    waiting = checkpoint(
-        top_per_group(examples, ["shard"], order, settings.batch_size)
-        .join(F.broadcast(spare), "shard")
-        .where("rank <= n_spare")
-        .select(*identity)
-    )
-    return examples.join(F.broadcast(waiting), identity, "left_anti"), waiting.drop("copy")
+    order = [seeded_hash(settings.batch_seed, *identity), *identity]
+    ranked = top_per_group(examples, ["shard"], order, settings.batch_size)
+    waiting = checkpoint(ranked.where(F.col("rank") <= n_spare[F.col("shard")]).select(*identity))
+    # Less than one batch per worker is waiting.
+    filling = examples.join(F.broadcast(waiting), identity, "left_anti")
+    return filling, settings.full_batches(sizes), waiting.drop("copy")
