@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -120,36 +120,39 @@ def nearest(points: np.ndarray, centers: np.ndarray, metric: str) -> tuple[np.nd
     """
     dim, single = centers.shape[1], np.finfo(np.float32)
     error = (dim + 4) * float(single.eps)
-    origin = np.median(centers[:_ORIGIN_CENTERS], axis=0)
+    (left, point_squares), (right, center_squares) = _single_precision(points, centers)
+    # Each score is raised by its centre's share of the error, so that one far centre doesn't put
+    # all the others in doubt.
+    left[:, dim], right[:, dim] = 1.0, (error - 0.5) * center_squares
+
     positions = np.empty(len(points), dtype=np.int64)
-    with np.errstate(over="ignore", invalid="ignore"):
-        left, point_squares = _single_precision(points - origin)
-        right, center_squares = _single_precision(centers - origin)
-        # Each score is raised by its centre's share of the error, so that one far centre doesn't
-        # put all the others in doubt.
-        left[:, dim], right[:, dim] = 1.0, (error - 0.5) * center_squares
-        for block in row_blocks(len(points), len(centers)):
-            scores = left[block] @ right.T
-            rows, best = np.arange(len(scores)), scores.argmax(axis=1)
-            margins = error * (point_squares[block] + 2 * center_squares[best]) + single.tiny
-            floors = scores[rows, best] - margins
-            floors[np.isinf(floors)] = np.nan
-            scores[rows, best] = -np.inf
-            # "Not below" also holds for NaN, so a score that overflowed decides nothing.
-            unsure = np.flatnonzero(~(scores.max(axis=1) < floors))
-            if len(unsure):
-                scores[rows, best] = np.inf
-                contenders = ~(scores[unsure] < floors[unsure, None])
-                best[unsure] = _closest(points[block][unsure], centers, contenders, metric)
-            positions[block] = best
-        return positions, distances(points, centers[positions], metric)
-
-
-def _single_precision(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rows in single precision with one spare column, and their squared lengths."""
-    widened = np.empty((len(matrix), matrix.shape[1] + 1), dtype=np.float32)
-    widened[:, :-1] = matrix
-    return widened, row_dots(matrix, matrix)
+    for block in row_blocks(len(points), len(centers)):
+        scores = left[block] @ right.T
+        rows, best = np.arange(len(scores)), scores.argmax(axis=1)
+        margins = error * (point_squares[block] + 2 * center_squares[best]) + single.tiny
+        floors = scores[rows, best] - margins
+        scores[rows, best] = -np.inf
+        unsure = np.flatnonzero(scores.max(axis=1) >= floors)
+        if len(unsure):
+            scores[rows, best] = np.inf
+            contenders = scores[unsure] >= floors[unsure, None]
+            best[unsure] = _closest(points[block][unsure], centers, contenders, metric)
+        positions[block] = best
+    return positions, distances(points, centers[positions], metric)
+
+
+def _single_precision(
+    points: np.ndarray, centers: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Both matrices moved into the unit cube, each with a spare column and its squared lengths."""
+    origin = np.median(centers[:_ORIGIN_CENTERS], axis=0)
+    shifted = points - origin, centers - origin
+    extent = max(np.abs(matrix).max(initial=0.0) for matrix in shifted) or 1.0
+    for matrix in shifted:
+        matrix /= extent
+        widened = np.empty((len(matrix), matrix.shape[1] + 1), dtype=np.float32)
+        widened[:, :-1] = matrix
+        yield widened, row_dots(matrix, matrix)
 
 
 def _closest(

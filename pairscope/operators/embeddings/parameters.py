@@ -51,10 +51,15 @@ def both_sides(input_value: str, label_value: str, name: str) -> Column:
     )
 
 
+def sound_rows(parameters: DataFrame, dim: int) -> DataFrame:
+    """The rows with ``dim`` finite values and, for a label, a finite bias."""
+    has_bias_if_needed = (F.col("side") == INPUT) | is_finite("bias")
+    return parameters.where(is_complete("vector", dim) & has_bias_if_needed)
+
+
 def usable_rows(parameters: DataFrame, dim: int) -> DataFrame:
-    """The rows with ``dim`` finite values; a label also needs a finite bias and an id from 0."""
-    sound_label = is_finite("bias") & (F.col("id") >= 0)
-    return parameters.where(is_complete("vector", dim) & ((F.col("side") == INPUT) | sound_label))
+    """The sound rows that training can use: the sampler has no place for a label id below 0."""
+    return sound_rows(parameters, dim).where((F.col("side") == INPUT) | (F.col("id") >= 0))
 
 
 def input_rows(parameters: DataFrame) -> DataFrame:
@@ -86,7 +91,7 @@ def initial_vectors(is_label: np.ndarray, ids: np.ndarray, dim: int, seed: int)
     wherever the row is first needed.
     """
     streams = _scrambled(np.uint64(2 * seed % (1 << 64)) + is_label.astype(np.uint64))
-    keys = _scrambled(streams + _scrambled(ids.astype(np.uint64)))
+    keys = _scrambled(streams + ids.astype(np.uint64))
     steps = np.arange((dim + 1) // 2, dtype=np.uint64) * _SPLITMIX_STEP
     vectors = np.empty((len(ids), dim), dtype=np.float32)
     for block in row_blocks(len(ids), 16 * dim):

@@ -21,10 +21,11 @@ from pairscope.operators.embeddings.parameters import (
     initial_rows,
     label_space,
     save_model,
+    sound_rows,
 )
 from pairscope.operators.embeddings.softmax import fetch_vectors
 from pairscope.operators.skew import look_up
-from pairscope.plans.inputs import SEED, STORED_MODEL_SQL, complete_sql, stored_model, usable_model
+from pairscope.plans.inputs import SEED, STORED_MODEL_SQL, complete_sql, stored_model
 from pairscope.runtime.sizing import use_all_cores
 from pairscope.runtime.workspace import new_folder
 from pairscope.sources.pair_files import write_pair_files
@@ -86,7 +87,8 @@ def embed_new_ips(spark: SparkSession, data_dir: str) -> DataFrame:
         site=read_table(spark, data_dir, "site_vectors").select("site", "label_id"),
     )
     examples = labelled.where(F.col("input_id").isNull())
-    learned = fold_in(examples, usable_model(spark, data_dir), STORED_DIM, "ip", SEED)
+    frozen = sound_rows(stored_model(spark, data_dir), STORED_DIM)
+    learned = fold_in(examples, frozen, STORED_DIM, "ip", SEED)
     return write_table(learned.withColumnRenamed("n_pairs", "n_rows"), new_folder(spark, "new-ips"))
 
 

@@ -68,9 +68,12 @@ def name_files(raw: DataFrame, *extra: Column) -> DataFrame:
         F.col("value").alias("line"),
         *extra,
     )
-    path = F.col("file_path")
+    folder, name = (_segment(F.col("file_path"), place) for place in (-2, -1))
     return located.withColumns(
-        {"folder": _plain_name(_segment(path, -2)), "file_name": _plain_name(_segment(path, -1))}
+        {
+            "folder": _plain_name(folder, is_partition=folder.contains("=")),
+            "file_name": _plain_name(name, is_partition=name.startswith(_PIECES_PREFIX)),
+        }
     )
 
 
@@ -138,11 +141,11 @@ def _percent_decoded(text: Column) -> Column:
     return F.coalesce(F.when(text.contains("%"), decoded), text)
 
 
-def _plain_name(segment: Column) -> Column:
+def _plain_name(segment: Column, is_partition: Column) -> Column:
     """The name behind a URI segment, or the value if it is a ``column=value`` folder."""
     value = _percent_decoded(_percent_decoded(F.substring_index(segment, "=", -1)))
     return (
-        F.when(~segment.contains("="), _percent_decoded(segment))
+        F.when(~is_partition, _percent_decoded(segment))
         .when(segment.endswith(f"={_EMPTY_NAME}"), "")
         .otherwise(value)
     )

@@ -13,9 +13,7 @@ from tests.odd_tables import write_empty_tables, write_odd_tables
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    # The tests run thousands of tiny jobs, too short for the optimising compiler to pay off.
-    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-    session = create_session("tests", 4, {"spark.driver.extraJavaOptions": quick_start})
+    session = create_session("tests", local_cores=4)
     session.sparkContext.setLogLevel("OFF")
     return session
 

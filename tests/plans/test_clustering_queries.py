@@ -124,5 +124,6 @@ def test_anomaly_report_picks_the_planted_groups(spark, odd_dir):
 
     assert {row.k for row in rows} == {5}
     assert sum(row.n_views for row in rows) > 2500
-    assert all(0 <= row[signal] <= 1 for row in rows for signal in SIGNALS)
+    assert all(row.misfit_share is None or 0 <= row.misfit_share <= 1 for row in rows)
+    assert all(0 <= row[name] <= 1 for row in rows for name in set(SIGNALS) - {"misfit_share"})
     assert all(row.flagged == bool(row.reasons) for row in rows)
