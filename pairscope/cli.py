@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import argparse
-import importlib
 import logging
 import math
 from collections.abc import Callable, Sequence
@@ -21,6 +20,7 @@ from pairscope.operators.clustering.lloyd import MAX_ITERATIONS
 from pairscope.operators.clustering.store import load_centers
 from pairscope.operators.embeddings.training import LOCK_STEP, SHARDED, TrainingSettings
 from pairscope.operators.skew import HOT_THRESHOLD, SPREAD
+from pairscope.plans.catalog import named_queries
 from pairscope.runtime.folders import read_document
 from pairscope.runtime.session import create_session
 from pairscope.sources.delimited import SCORES, TableFormat
@@ -137,7 +137,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--max-files", type=int, help="files per batch")
 
     option = command("query", _query)
-    option("name", help="module and function in pairscope.plans, such as joins.frequent_keys")
+    option("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")
     option("data_dir")
     option("--output", help="folder for the whole result; default: show its first rows")
     return parser
@@ -218,9 +218,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query on a folder of the standard tables."""
-    module, _, name = args.name.partition(".")
-    query = getattr(importlib.import_module(f"pairscope.plans.{module}"), name)
-    result = query(spark, args.data_dir)
+    result = named_queries()[args.name](spark, args.data_dir)
     if args.output:
         result.write.parquet(args.output)
     else:
