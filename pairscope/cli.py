@@ -19,7 +19,8 @@ from pairscope.operators.clustering.centers import COSINE, EUCLIDEAN
 from pairscope.operators.clustering.lloyd import MAX_ITERATIONS
 from pairscope.operators.clustering.store import load_centers
 from pairscope.operators.embeddings.training import LOCK_STEP, SHARDED, TrainingSettings
-from pairscope.operators.skew import HOT_THRESHOLD, SPREAD
+from pairscope.operators.hot_keys import HOT_THRESHOLD
+from pairscope.operators.skew import SPREAD
 from pairscope.plans.catalog import named_queries
 from pairscope.runtime.folders import read_document
 from pairscope.runtime.session import create_session

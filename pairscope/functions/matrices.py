@@ -9,6 +9,7 @@ import pyarrow as pa
 
 _SCORES_PER_BLOCK = 1 << 19
 _MIN_ROWS_PER_BLOCK = 64
+_SAFE_SQUARE = 1e200
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, dim: int, dtype=np.float64) -> np.ndarray:
@@ -52,9 +53,12 @@ def row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Non-zero rows scaled to length 1, even where their squares would overflow or vanish."""
-    _, exponent = np.frexp(np.abs(matrix).max(axis=1, keepdims=True))
-    scaled = np.ldexp(matrix, -exponent)
-    return scaled / np.sqrt(row_dots(scaled, scaled))[:, None]
+    squares = row_dots(matrix, matrix)
+    if ((squares < 1 / _SAFE_SQUARE) | (squares > _SAFE_SQUARE)).any():
+        _, exponents = np.frexp(np.abs(matrix).max(axis=1, keepdims=True))
+        matrix = np.ldexp(matrix, -exponents)
+        squares = row_dots(matrix, matrix)
+    return matrix / np.sqrt(squares)[:, None]
 
 
 def sum_by_key(keys: np.ndarray, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import math
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Written out term by term, a product is compiled and three times as fast as a lambda. Beyond this
-# size, the generated method grows too long for the JVM to optimise.
+from pairscope.functions.matrices import row_blocks, row_dots, to_matrix, unit_rows
+
+# Written out term by term, a product is compiled. Beyond this size, the generated method grows too
+# long for the JVM to optimise, and NumPy is ten times as fast as an array lambda.
 _MAX_UNROLLED_DIM = 32
 
 
@@ -45,13 +49,29 @@ def dot(left: str, right: str, dim: int) -> Column:
     if dim <= _MAX_UNROLLED_DIM:
         terms = (f"double(get(`{left}`, {pos})) * get(`{right}`, {pos})" for pos in range(dim))
         return F.expr(" + ".join(["0D", *terms]))
-    products = F.zip_with(left, right, lambda a, b: a.cast("double") * b)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+    @F.arrow_udf("double")
+    def wide_dot(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        parts = (_dots(lefts[rows], rights[rows], dim) for rows in row_blocks(len(lefts), 8 * dim))
+        return pa.chunked_array(parts, pa.float64()).combine_chunks()
+
+    return wide_dot(left, right)
+
+
+def norm(vector: str, dim: int) -> Column:
+    """The Euclidean length of a complete vector in double precision."""
+    return F.sqrt(dot(vector, vector, dim))
 
 
-def norm(vector: Column | str) -> Column:
-    """The Euclidean length in double precision."""
-    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+def direction_gap(left: str, right: str, dim: int) -> Column:
+    """The Euclidean distance between two vectors at unit length. Both must have a direction."""
+
+    @F.arrow_udf("double")
+    def gap(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        gaps = unit_rows(to_matrix(lefts, dim)) - unit_rows(to_matrix(rights, dim))
+        return pc.sqrt(row_dots(gaps, gaps))
+
+    return gap(left, right)
 
 
 def divide(vector: Column | str, divisor: str) -> Column:
@@ -72,3 +92,11 @@ def vector_sum(vector: str, dim: int, weight: str | None = None) -> Column:
     factor = f" * `{weight}`" if weight else ""
     sums = ", ".join(f"sum(double(`{vector}`[{pos}]){factor})" for pos in range(dim))
     return F.expr(f"array({sums})")
+
+
+def _dots(lefts: pa.Array, rights: pa.Array, dim: int) -> pa.Array:
+    """Row-wise dot products; null unless both vectors have ``dim`` values."""
+    whole = (pc.equal(side.value_lengths(), dim) for side in (lefts, rights))
+    both = pc.and_(*whole).fill_null(False)
+    products = row_dots(to_matrix(lefts.filter(both), dim), to_matrix(rights.filter(both), dim))
+    return pc.replace_with_mask(pa.nulls(len(both), pa.float64()), both, pa.array(products))

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pairscope.operators.skew import HOT_THRESHOLD, SPREAD, find_hot_keys, salted_join
+from pairscope.operators.hot_keys import HOT_THRESHOLD, find_hot_keys
+from pairscope.operators.skew import SPREAD, salted_join
+from pairscope.runtime.sizing import use_all_cores
 from pairscope.sources.tables import write_table
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class JoinInput:
@@ -35,10 +40,11 @@ class JoinInput:
 
 @dataclass(frozen=True)
 class JoinResult:
-    """The stored rows, and the number of keys that were spread."""
+    """The stored rows, the number of keys that are hot on the left, and of all spread keys."""
 
     rows: DataFrame
     n_hot_keys: int
+    n_spread_keys: int
 
 
 def run_join(
@@ -52,9 +58,15 @@ def run_join(
 ) -> JoinResult:
     """Inner join ``left`` to ``right`` into the new folder ``output``; null matches null.
 
-    A key with more than ``threshold`` rows on either side is spread up to ``spread`` ways, so no
-    task gets all of its rows.
+    A key with more than ``threshold`` left rows is hot, and is spread up to ``spread`` ways so that
+    no task gets all of its rows. So is a key that is as heavy on the right or in the result.
     """
     left_rows, right_rows = left.read(spark), right.read(spark)
-    hot = find_hot_keys(left_rows, keys, threshold, right_rows)
-    return JoinResult(write_table(salted_join(left_rows, right_rows, hot, spread), output), hot.count)
+    heavy = find_hot_keys(left_rows, keys, threshold, right_rows)
+    if heavy.count == 0:
+        n_hot, left_rows = 0, use_all_cores(left_rows)
+    else:
+        n_hot = heavy.table().where(f"n_rows > {threshold}").count()
+    log.info("%d keys have more than %d left rows", n_hot, threshold)
+    joined = salted_join(left_rows, right_rows, heavy, spread)
+    return JoinResult(write_table(joined, output), n_hot, heavy.count)

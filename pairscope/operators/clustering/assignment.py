@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairscope.functions.matrices import sum_by_key
-from pairscope.operators.clustering.centers import Centers, check_size, is_point, nearest, to_points
+from pairscope.operators.clustering.centers import Centers, check_size, is_point, to_points
+from pairscope.operators.clustering.search import nearest
 from pairscope.runtime.sizing import use_all_cores
 
 _NEAREST = "struct<cluster: bigint, distance: double>"

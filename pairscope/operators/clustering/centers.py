@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from pairscope.functions.matrices import row_blocks, row_dots, to_matrix, to_vectors, unit_rows
+from pairscope.functions.matrices import row_dots, to_matrix, to_vectors, unit_rows
 from pairscope.functions.vectors import has_direction, is_complete
 
 # Squared Euclidean distance between the vectors as they are.
@@ -20,8 +20,6 @@ COSINE = "cosine"
 # Every task gets all centres in use. This is the most that one job may send.
 MAX_CENTER_BYTES = 256 << 20
 
-_ORIGIN_CENTERS = 63
-
 
 def max_centers(dim: int) -> int:
     """How many centres of ``dim`` values may be sent to the tasks at once."""
@@ -35,10 +33,15 @@ def is_point(vector: str, dim: int, metric: str) -> Column:
     return has_direction(vector, dim) if metric == COSINE else is_complete(vector, dim)
 
 
+def scaled_for(matrix: np.ndarray, metric: str) -> np.ndarray:
+    """The rows of a matrix in double precision, scaled as ``metric`` needs them."""
+    matrix = matrix.astype(np.float64, copy=False)
+    return unit_rows(matrix) if metric == COSINE else matrix
+
+
 def to_points(vectors: pa.Array | pa.ChunkedArray, dim: int, metric: str) -> np.ndarray:
     """Vectors that passed ``is_point`` as a matrix, scaled as ``metric`` needs them."""
-    matrix = to_matrix(vectors, dim)
-    return unit_rows(matrix) if metric == COSINE else matrix
+    return scaled_for(to_matrix(vectors, dim), metric)
 
 
 @dataclass(frozen=True, eq=False)
@@ -60,8 +63,7 @@ class Centers:
     @classmethod
     def of(cls, vectors, metric: str = EUCLIDEAN) -> Centers:
         """Number the given vectors from 0, such as the ``clusterCenters()`` of an MLlib model."""
-        matrix = np.array(vectors, dtype=np.float64)
-        return cls(np.arange(len(matrix)), unit_rows(matrix) if metric == COSINE else matrix, metric)
+        return cls(np.arange(len(vectors)), scaled_for(np.array(vectors), metric), metric)
 
     def renumbered(self) -> Centers:
         """The same centres, numbered from 0 without gaps."""
@@ -109,59 +111,3 @@ def distances(left: np.ndarray, right: np.ndarray, metric: str) -> np.ndarray:
         return 1.0 - row_dots(left, right)
     gaps = left - right
     return row_dots(gaps, gaps)
-
-
-def nearest(points: np.ndarray, centers: np.ndarray, metric: str) -> tuple[np.ndarray, np.ndarray]:
-    """Each point's nearest centre, by row number, and its distance. Ties go to the first row.
-
-    A single-precision matrix product ranks the centres by x.c - |c|^2 / 2, which orders them as
-    either metric does. Where it cannot tell the best from the next within its rounding error, the
-    contenders are measured in double precision, so the answer is that of measuring every centre.
-    """
-    dim, single = centers.shape[1], np.finfo(np.float32)
-    error = (dim + 4) * float(single.eps)
-    (left, point_squares), (right, center_squares) = _single_precision(points, centers)
-    # Each score is raised by its centre's share of the error, so that one far centre doesn't put
-    # all the others in doubt.
-    left[:, dim], right[:, dim] = 1.0, (error - 0.5) * center_squares
-
-    positions = np.empty(len(points), dtype=np.int64)
-    for block in row_blocks(len(points), len(centers)):
-        scores = left[block] @ right.T
-        rows, best = np.arange(len(scores)), scores.argmax(axis=1)
-        margins = error * (point_squares[block] + 2 * center_squares[best]) + single.tiny
-        floors = scores[rows, best] - margins
-        scores[rows, best] = -np.inf
-        unsure = np.flatnonzero(scores.max(axis=1) >= floors)
-        if len(unsure):
-            scores[rows, best] = np.inf
-            contenders = scores[unsure] >= floors[unsure, None]
-            best[unsure] = _closest(points[block][unsure], centers, contenders, metric)
-        positions[block] = best
-    return positions, distances(points, centers[positions], metric)
-
-
-def _single_precision(
-    points: np.ndarray, centers: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Both matrices moved into the unit cube, each with a spare column and its squared lengths."""
-    origin = np.median(centers[:_ORIGIN_CENTERS], axis=0)
-    shifted = points - origin, centers - origin
-    extent = max(np.abs(matrix).max(initial=0.0) for matrix in shifted) or 1.0
-    for matrix in shifted:
-        matrix /= extent
-        widened = np.empty((len(matrix), matrix.shape[1] + 1), dtype=np.float32)
-        widened[:, :-1] = matrix
-        yield widened, row_dots(matrix, matrix)
-
-
-def _closest(
-    points: np.ndarray, centers: np.ndarray, contenders: np.ndarray, metric: str
-) -> np.ndarray:
-    """Each point's nearest centre among those that its row of ``contenders`` marks."""
-    measured = np.full(contenders.shape, np.inf)
-    all_rows, all_columns = np.nonzero(contenders)
-    for block in row_blocks(len(all_rows), centers.shape[1]):
-        rows, columns = all_rows[block], all_columns[block]
-        measured[rows, columns] = distances(points[rows], centers[columns], metric)
-    return measured.argmin(axis=1)

@@ -11,14 +11,17 @@ import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
-from pairscope.functions.matrices import from_packed, sum_by_key
-from pairscope.operators.clustering.centers import check_size, is_point, nearest, to_points
+from pairscope.functions.matrices import from_packed, sum_by_key, to_matrix
+from pairscope.operators.clustering.centers import check_size, is_point, scaled_for
+from pairscope.operators.clustering.search import nearest
 from pairscope.runtime.sizing import use_all_cores
 
 Matrices = Mapping[int, np.ndarray]
 Blocks = Iterator[tuple[np.ndarray, np.ndarray]]
 
+_VALUES_PER_BLOCK = 1 << 17
 # Task results beyond this size are added up by shuffles before they are fetched.
 _MAX_FETCH_BYTES = 128 << 20
 _FAN_IN = 64
@@ -56,12 +59,17 @@ class PointSet:
         weight: str | None = None,
     ) -> None:
         self.spark, self.dim, self.metric = rows.sparkSession, dim, metric
+        # Blocks keep the precision of the table, which halves what a pass over floats reads.
+        is_single = isinstance(rows.schema[vector].dataType.elementType, FloatType)
+        self._dtype = dtype = np.float32 if is_single else np.float64
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            step = max(1, _VALUES_PER_BLOCK // dim)
             for batch in batches:
-                points, weights = to_points(batch.column(0), dim, metric), batch.column(1).to_numpy()
-                block = [[len(points)], [points.tobytes()], [weights.tobytes()]]
-                yield pa.record_batch(block, ["size", "points", "weights"])
+                for part in (batch.slice(start, step) for start in range(0, len(batch), step)):
+                    points, weights = to_matrix(part[0], dim, dtype), part[1].to_numpy()
+                    block = [[len(part)], [points.tobytes()], [weights.tobytes()]]
+                    yield pa.record_batch(block, ["size", "points", "weights"])
 
         weights = F.col(weight).cast("double") if weight else F.lit(1.0)
         usable = rows.where(is_point(vector, dim, metric) & (weights > 0))
@@ -89,7 +97,7 @@ class PointSet:
                 terms = np.zeros((len(points), width))
                 terms[:, _SIZE], terms[:, _WEIGHT] = 1.0, weights
                 if with_sums:
-                    terms[:, _SUM:] = points * weights[:, None]
+                    np.multiply(points, weights[:, None], out=terms[:, _SUM:])
                 for k, centers in models.items():
                     positions, found = nearest(points, centers, metric)
                     terms[:, _COST] = found * weights
@@ -129,15 +137,18 @@ class PointSet:
         may shrink those on the cluster first. What is fetched must not grow with the points.
         """
         check_size(models)
-        shared, dim = self.spark.sparkContext.broadcast(dict(models)), self.dim
+        shared = self.spark.sparkContext.broadcast(dict(models))
+        dim, metric, dtype = self.dim, self.metric, self._dtype
+
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Blocks:
+            for batch in batches:
+                for points, weights in zip(batch["points"], batch["weights"], strict=True):
+                    stored = np.frombuffer(points.as_buffer(), dtype).reshape(-1, dim)
+                    yield scaled_for(stored, metric), np.frombuffer(weights.as_buffer())
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            blocks = (
-                (np.frombuffer(points.as_py()).reshape(-1, dim), np.frombuffer(weights.as_py()))
-                for batch in batches
-                for points, weights in zip(batch["points"], batch["weights"], strict=True)
-            )
-            results = [(k, slab, rows.tobytes()) for k, slab, rows in task(blocks, shared.value)]
+            found = task(unpack(batches), shared.value)
+            results = [(k, slab, rows.tobytes()) for k, slab, rows in found]
             if results:
                 yield pa.record_batch(list(zip(*results, strict=True)), ["k", "slab", "rows"])
 

@@ -26,7 +26,7 @@ PANEL_SIZE = 4096
 def label_panel(parameters: DataFrame, dim: int, seed: int, size: int = PANEL_SIZE) -> Broadcast:
     """Broadcast at most ``size`` label vectors, and each one's bias plus its log weight."""
     # The log of a label's weight is the highest score that an input of length 1 can give it.
-    reach = F.col("bias") + norm("label_vector")
+    reach = F.col("bias") + norm("label_vector", dim)
     rows = (
         label_rows(parameters)
         .withColumn("reach", reach)
@@ -49,7 +49,7 @@ def label_means(pairs: DataFrame, parameters: DataFrame, dim: int, by: str) -> D
     """
     counts = pairs.groupBy(by, "label_id").agg(F.count("*").alias("n"))
     return (
-        look_up(counts, label_id=label_rows(parameters))
+        look_up(counts, count_in=pairs, label_id=label_rows(parameters))
         .groupBy(by)
         .agg(
             F.sum("n").alias("n_pairs"),

@@ -1,16 +1,14 @@
 """Equi-joins that stay balanced when a few keys hold much of the data.
 
-The rows of a hot key are dealt out over ``spread`` salts on the side where the key is heavier,
-and copied to every salt on the other side. Each matching pair of rows then meets exactly once,
-and the key's work is shared by many tasks. Other keys are not touched.
+The rows of a hot key are dealt out over many salts on the side where the key is heavier, and
+copied to every salt on the other side. Each matching pair of rows then meets exactly once, and the
+key's work is shared by many tasks. Other keys are not touched.
 """
 
 from __future__ import annotations
 
-import logging
 import operator
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -18,90 +16,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
 from pairscope.functions.sampling import seeded_hash
-from pairscope.runtime.sizing import Measured, fits_broadcast, measure
+from pairscope.operators.hot_keys import HOT_THRESHOLD, HotKeys, find_hot_keys
+from pairscope.runtime.concurrency import side_by_side
+from pairscope.runtime.sizing import fits_broadcast, shuffle_tasks
 
-log = logging.getLogger(__name__)
-
-FREQUENT_THRESHOLD = 1_000
-HOT_THRESHOLD = 100_000
 SPREAD = 1_000
 
-_SALT = "_skew_salt"
-_HEAVY_LEFT = "_skew_heavy_left"
-
-
-@dataclass(frozen=True)
-class HotKeys:
-    """The hot values of the columns ``keys``, fixed once so both join sides see the same set."""
-
-    keys: tuple[str, ...]
-    values: Measured
-    two_sided: bool
-
-    @property
-    def count(self) -> int:
-        """The number of hot keys."""
-        return self.values.count
-
-    def table(self) -> DataFrame:
-        """The hot keys, with ``n_rows`` on the side where each is heavier."""
-        return self.values.table.drop(_HEAVY_LEFT)
-
+# A join gives a key this many salts for each threshold's worth of its rows, so that a key that is
+# barely hot doesn't cost a thousand copies of its matches.
+_SALTS_PER_THRESHOLD = 10
+# Salts land on tasks at random. This many per task even that out.
+_SALTS_PER_TASK = 8
 
-def frequent_keys(
-    rows: DataFrame, keys: Sequence[str], threshold: int = FREQUENT_THRESHOLD
-) -> DataFrame:
-    """The keys with more than ``threshold`` rows, and ``n_rows``. Null is a key like any other."""
-    return rows.groupBy(*keys).agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > threshold)
-
-
-def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
-    """Per string column, the values that hold more than ``share`` of the rows, with ``n_rows``.
-
-    No count is kept for rare values. A first pass finds at most ``1 / share`` candidates per
-    column in constant memory (Karp, Shenker and Papadimitriou, 2003); a second counts only those.
-    """
-    # One more counter than 1 / share makes sure that no value above the share is lost.
-    candidates = rows.freqItems(list(columns), share / (1 + share)).first()
-    cells = []
-    for column, values in zip(columns, candidates, strict=True):
-        listed = F.col(column).isNull() | F.col(column).isin([v for v in values if v is not None])
-        cell = F.struct(F.lit(column).alias("key_column"), F.col(column).alias("key_value"))
-        cells.append(F.when(listed, cell))
-    listed_values = rows.select(F.inline(F.array(*cells))).where("key_column IS NOT NULL")
-    return frequent_keys(listed_values, ["key_column", "key_value"], int(share * rows.count()))
-
-
-def key_loads(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every key of either side with its ``left_rows`` and ``right_rows``."""
-    on_left = F.col("_skew_on_left")
-    sides = left.select(*keys, F.lit(True).alias("_skew_on_left")).union(
-        right.select(*keys, F.lit(False))
-    )
-    return sides.groupBy(*keys).agg(
-        F.count_if(on_left).alias("left_rows"), F.count_if(~on_left).alias("right_rows")
-    )
-
-
-def find_hot_keys(
-    left: DataFrame,
-    keys: Sequence[str],
-    threshold: int = HOT_THRESHOLD,
-    right: DataFrame | None = None,
-) -> HotKeys:
-    """Find the keys with more than ``threshold`` rows in ``left``, or in ``right`` if given."""
-    if right is None:
-        values = frequent_keys(left, keys, threshold).withColumn(_HEAVY_LEFT, F.lit(True))
-    else:
-        values = key_loads(left, right, keys).select(
-            *keys,
-            F.greatest("left_rows", "right_rows").alias("n_rows"),
-            (F.col("left_rows") >= F.col("right_rows")).alias(_HEAVY_LEFT),
-        )
-        values = values.where(F.col("n_rows") > threshold)
-    hot = HotKeys(tuple(keys), measure(values), two_sided=right is not None)
-    log.info("found %d keys of %s with more than %d rows", hot.count, list(keys), threshold)
-    return hot
+_SALT, _WAYS, _HEAVY_LEFT = "_skew_salt", "_skew_ways", "_skew_heavy_left"
 
 
 def salt_hot_keys(
@@ -116,14 +43,14 @@ def salt_hot_keys(
     With ``salt_by``, the salt depends on those columns and the seed alone. Without, it also
     depends on the row's input split, which spreads even copies of one row.
     """
-    salted = _with_salts(rows, hot, spread, is_left=True, salt_by=salt_by, seed=seed)
+    salted = _with_salts(rows, hot, spread, F.lit(spread), True, salt_by, seed)
     is_hot = F.col(_HEAVY_LEFT).isNotNull()
     return salted.select(*rows.columns, is_hot.alias("hot"), F.col(_SALT).alias("salt"))
 
 
 def replicate_hot_keys(rows: DataFrame, hot: HotKeys, spread: int = SPREAD) -> DataFrame:
     """Prepare a join's right side: one copy per ``salt`` if the key is hot, else salt 0."""
-    salted = _with_salts(rows, hot, spread, is_left=False)
+    salted = _with_salts(rows, hot, spread, F.lit(spread), is_left=False)
     return salted.select(*rows.columns, F.col(_SALT).alias("salt"))
 
 
@@ -131,22 +58,26 @@ def salted_join(
     left: DataFrame,
     right: DataFrame,
     hot: HotKeys,
-    spread: int = SPREAD,
+    spread: int | None = None,
     how: str = "inner",
     null_safe: bool = True,
 ) -> DataFrame:
-    """Join on the key columns of ``hot``, spreading each hot key up to ``spread`` ways.
+    """Join on the key columns of ``hot``, spreading each hot key as far as its load calls for.
 
-    The rows are those of a plain join, for any hot keys and spread. ``how`` is ``inner`` or
-    ``left``. With ``null_safe``, a null key matches a null key. The keys appear once; another
-    right column whose name the left side also uses gets the suffix ``_right``.
+    A key is spread at most ``spread`` ways, by default enough to reach every task. The rows are
+    those of a plain join, for any hot keys and spread. ``how`` is ``inner`` or ``left``. With
+    ``null_safe``, a null key matches a null key. The keys appear once; another right column whose
+    name the left side also uses gets the suffix ``_right``.
     """
     if how != "inner" and hot.two_sided:
         raise ValueError("only an inner join can spread keys that are hot on the right")
     if hot.count == 0:
         return _equi_join(left, right, hot.keys, how, null_safe)
-    left = _with_salts(left, hot, spread, is_left=True).drop(_HEAVY_LEFT)
-    right = _with_salts(right, hot, spread, is_left=False).drop(_HEAVY_LEFT)
+    if spread is None:
+        spread = max(SPREAD, _SALTS_PER_TASK * shuffle_tasks(left.sparkSession))
+    ways = _ways_needed(hot.threshold, spread)
+    left = _with_salts(left, hot, spread, ways, is_left=True).drop(_HEAVY_LEFT)
+    right = _with_salts(right, hot, spread, ways, is_left=False).drop(_HEAVY_LEFT)
     # Size estimates miss the copies, so without the hint Spark might broadcast them.
     return _equi_join(left, right.hint("merge"), [*hot.keys, _SALT], how, null_safe).drop(_SALT)
 
@@ -156,69 +87,85 @@ def skew_join(
     right: DataFrame,
     keys: Sequence[str],
     threshold: int = HOT_THRESHOLD,
-    spread: int = SPREAD,
+    spread: int | None = None,
     null_safe: bool = True,
     count_in: DataFrame | None = None,
 ) -> DataFrame:
     """Inner join by the cheapest balanced plan, with the result of ``salted_join``.
 
     A right side within the session's broadcast limit is broadcast, and the left side stays where
-    it is. Otherwise the hot keys of both sides are found and salted. If ``left`` is costly to
+    it is. Otherwise the hot keys of both sides are estimated and salted. If ``left`` is costly to
     compute, pass the table that it derives from as ``count_in`` to find its hot keys there.
     """
     if fits_broadcast(right):
         return _equi_join(left, F.broadcast(right), keys, "inner", null_safe)
-    hot = find_hot_keys(left if count_in is None else count_in, keys, threshold, right)
+    hot = find_hot_keys(left if count_in is None else count_in, keys, threshold, right, exact=False)
     return salted_join(left, right, hot, spread, "inner", null_safe)
 
 
-def look_up(rows: DataFrame, how: str = "inner", **tables: DataFrame) -> DataFrame:
+def look_up(
+    rows: DataFrame, how: str = "inner", count_in: DataFrame | None = None, **tables: DataFrame
+) -> DataFrame:
     """Attach tables that have one row per key: ``look_up(views, ip=addresses, site=sites)``.
 
     Each keyword names the key column. A null key finds nothing; ``how="left"`` keeps the rows
     that find nothing. A table is broadcast if it is within the session's limit, and joined with
-    its hot keys salted if not.
+    its hot keys salted if not. ``count_in`` is that of ``skew_join``.
     """
     small = {key: table for key, table in tables.items() if fits_broadcast(table)}
-    joined = rows
+    large = [key for key in tables if key not in small]
+    counted = rows if count_in is None else count_in
+
+    def estimate(key: str) -> HotKeys:
+        return find_hot_keys(counted, [key], HOT_THRESHOLD, exact=False)
+
     # Shuffles come first, so that they don't have to carry the broadcast tables' columns.
-    for key in (key for key in tables if key not in small):
-        hot = find_hot_keys(rows, [key], HOT_THRESHOLD)
-        joined = salted_join(joined, tables[key], hot, SPREAD, how, null_safe=False)
+    for key, hot in zip(large, side_by_side(rows.sparkSession, estimate, large), strict=True):
+        rows = salted_join(rows, tables[key], hot, how=how, null_safe=False)
     for key, table in small.items():
-        joined = _equi_join(joined, F.broadcast(table), [key], how, null_safe=False)
-    return joined
+        rows = _equi_join(rows, F.broadcast(table), [key], how, null_safe=False)
+    return rows
+
+
+def _ways_needed(threshold: int, spread: int) -> Column:
+    """How many salts a hot key gets, from the rows that it puts into the join and gets out."""
+    heavier = F.greatest("left_rows", "right_rows")
+    load = F.greatest(heavier, F.col("left_rows").cast("double") * F.col("right_rows"))
+    wanted = load * _SALTS_PER_THRESHOLD / max(threshold, 1)
+    return F.ceil(F.least(wanted, heavier, F.lit(spread))).cast("int")
 
 
 def _with_salts(
     rows: DataFrame,
     hot: HotKeys,
     spread: int,
+    ways: Column,
     is_left: bool,
     salt_by: Sequence[str] | None = None,
     seed: int = 0,
 ) -> DataFrame:
+    """Deal out or copy the rows of hot keys. ``ways`` is each key's salts, at most ``spread``."""
     if spread < 1:
         raise ValueError("spread must be 1 or more")
     identity = salt_by or [F.spark_partition_id(), *_scalar_columns(rows)]
     drawn = rows.withColumn(_SALT, F.pmod(seeded_hash(seed, *identity), F.lit(spread)).cast("int"))
-    every_salt = F.sequence(F.lit(0), F.lit(spread - 1))
 
-    values, keys = hot.values.table.drop("n_rows"), list(hot.keys)
-    if hot.values.small:
-        values = F.broadcast(values)
+    keys, heavy_left = list(hot.keys), F.col("left_rows") >= F.col("right_rows")
+    plans = hot.loads.table.select(*keys, ways.alias(_WAYS), heavy_left.alias(_HEAVY_LEFT))
+    if hot.loads.small:
+        plans = F.broadcast(plans)
     else:
         # Too many keys to broadcast: the lookup is a shuffle, so it needs the salt as well.
-        values = values.withColumn(_SALT, F.explode(every_salt)).hint("merge")
-        keys.append(_SALT)
-    marked = _equi_join(drawn, values, keys, "left", null_safe=True)
+        every_draw = F.explode(F.sequence(F.lit(0), F.lit(spread - 1)))
+        plans, keys = plans.withColumn(_SALT, every_draw).hint("merge"), [*keys, _SALT]
+    marked = _equi_join(drawn, plans, keys, "left", null_safe=True)
 
     salts = (
-        F.when(F.col(_HEAVY_LEFT).isNull(), F.array(F.lit(0)))
-        .when(F.col(_HEAVY_LEFT) == is_left, F.array(_SALT))
-        .otherwise(every_salt)
+        F.when(F.col(_WAYS).isNull(), F.array(F.lit(0)))
+        .when(F.col(_HEAVY_LEFT) == is_left, F.array(F.col(_SALT) % F.col(_WAYS)))
+        .otherwise(F.sequence(F.lit(0), F.col(_WAYS) - 1))
     )
-    return marked.withColumn(_SALT, F.explode(salts))
+    return marked.withColumn(_SALT, F.explode(salts)).drop(_WAYS)
 
 
 def _scalar_columns(rows: DataFrame) -> list[Column]:

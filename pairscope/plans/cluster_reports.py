@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairscope.functions.parsing import parse_integer
-from pairscope.functions.vectors import has_direction, norm
+from pairscope.functions.vectors import direction_gap, has_direction
 from pairscope.jobs.loading import deliver
 from pairscope.operators.clustering.assignment import assign_clusters, assign_points, nearest_center
 from pairscope.operators.clustering.centers import COSINE, EUCLIDEAN, Centers, collect_models
@@ -249,15 +249,14 @@ def embedding_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each site's direction has moved from the stored model to the new export."""
     model, directed = start_model(spark, data_dir, 50, COSINE), has_direction("vector", STORED_DIM)
     stored = read_table(spark, data_dir, "site_vectors").where(directed)
-    stored = stored.select("site", F.col("vector").alias("old"), norm("vector").alias("old_norm"))
+    stored = stored.select("site", F.col("vector").alias("old"))
     exported = valid_vector_lines(spark, data_dir).where(directed)
-    exported = exported.select("file_name", "line_no", "site", "vector", norm("vector").alias("norm"))
-    shift = F.zip_with("old", "vector", lambda a, b: a / F.col("old_norm") - b / F.col("norm"))
+    exported = exported.select("file_name", "line_no", "site", "vector")
     return look_up(exported, site=stored).select(
         "file_name",
         "line_no",
         "site",
-        norm(shift).alias("drift"),
+        direction_gap("old", "vector", STORED_DIM).alias("drift"),
         nearest_center(spark, "old", model)["cluster"].alias("old_cluster"),
         nearest_center(spark, "vector", model)["cluster"].alias("new_cluster"),
     )

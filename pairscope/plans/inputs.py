@@ -26,7 +26,7 @@ def delivered_files(spark: SparkSession, data_dir: str, table: str) -> str:
     """Lay out one folder per delivery, and return a glob for the data files, named ``part-*``."""
     folder = new_folder(spark, table)
     unpack_files(read_table(spark, data_dir, table), folder, ["delivery_id"])
-    return unpacked_glob(folder, "part-*", depth=1)
+    return unpacked_glob(folder, ["delivery_id"], "part-*")
 
 
 def valid_vector_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,10 +45,14 @@ def start_models(spark: SparkSession, data_dir: str, metric: str) -> dict[int, C
     return collect_models(read_table(spark, data_dir, "start_centers"), STORED_DIM, metric)
 
 
+def stored_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The stored embedding model's table of addresses and its table of sites."""
+    return read_table(spark, data_dir, "ip_vectors"), read_table(spark, data_dir, "site_vectors")
+
+
 def stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parameter rows of the stored embedding model, damaged ones included."""
-    sides = (read_table(spark, data_dir, name) for name in ("ip_vectors", "site_vectors"))
-    return stack_sides(*sides)
+    return stack_sides(*stored_vectors(spark, data_dir))
 
 
 def usable_model(spark: SparkSession, data_dir: str) -> DataFrame:

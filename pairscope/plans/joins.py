@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pairscope.functions.arithmetic import utc_day
 from pairscope.functions.vectors import is_finite
 from pairscope.jobs.join import JoinInput, run_join
-from pairscope.operators import skew
+from pairscope.operators import hot_keys, skew
 from pairscope.plans.inputs import SEED
 from pairscope.runtime.workspace import new_folder
 from pairscope.sources.tables import SCHEMAS, read_table, table_path
@@ -47,7 +47,7 @@ SELECT site, count(*) AS n_rows FROM impressions GROUP BY site HAVING count(*) >
 def frequent_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses and sites with a large share of the views, without counting rare ones."""
     views = read_table(spark, data_dir, "impressions")
-    heavy = skew.frequent_values(views, ["ip", "site"], HEAVY_SHARE)
+    heavy = hot_keys.frequent_values(views, ["ip", "site"], HEAVY_SHARE)
     return heavy.withColumnRenamed("n_rows", "estimate")
 
 
@@ -86,8 +86,8 @@ def join_size_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each site would cost in the join of views to records, from counts alone."""
     views, records = (read_table(spark, data_dir, t) for t in ("impressions", "site_records"))
     left, right = F.col("left_rows"), F.col("right_rows")
-    hot = left > skew.FREQUENT_THRESHOLD
-    return skew.key_loads(views, records, ["site"]).withColumns(
+    hot = left > hot_keys.FREQUENT_THRESHOLD
+    return hot_keys.key_loads(views, records, ["site"]).withColumns(
         {
             "joined_rows": left * right,
             "hot": hot,
@@ -128,8 +128,8 @@ def skew_join_sites_and_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each view with its site's category and what the registry says of its address."""
     views = read_table(spark, data_dir, "impressions").select("imp_id", "ip", "site")
     sites = read_table(spark, data_dir, "site_records").select("site", "category")
-    with_sites = skew.skew_join(views, sites, ["site"])
-    return skew.skew_join(with_sites, read_table(spark, data_dir, "ip_records"), ["ip"], count_in=views)
+    addresses = read_table(spark, data_dir, "ip_records")
+    return skew.skew_join(skew.skew_join(views, sites, ["site"]), addresses, ["ip"], count_in=views)
 
 
 ENRICHED_VIEWS_SQL = """
@@ -146,10 +146,9 @@ def skew_join_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     Both sides are counted before the join and the counts multiplied after it, so repeated views
     and records never multiply as rows.
     """
-    visits = (
-        read_table(spark, data_dir, "impressions")
-        .groupBy("site", utc_day("ts").alias("day"), "ip")
-        .agg(F.count("*").alias("n_views"), F.sum("cost_micros").alias("cost"))
+    views = read_table(spark, data_dir, "impressions")
+    visits = views.groupBy("site", utc_day("ts").alias("day"), "ip").agg(
+        F.count("*").alias("n_views"), F.sum("cost_micros").alias("cost")
     )
     categories = (
         read_table(spark, data_dir, "site_records")
@@ -157,7 +156,7 @@ def skew_join_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("n_records"))
     )
     return (
-        skew.skew_join(visits, categories, ["site"], count_in=read_table(spark, data_dir, "impressions"))
+        skew.skew_join(visits, categories, ["site"], count_in=views)
         .groupBy("category", "day")
         .agg(
             F.sum(F.col("n_views") * F.col("n_records")).alias("n_rows"),
@@ -181,7 +180,7 @@ def segment_event_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     customers = read_table(spark, data_dir, "customer").select(
         F.col("c_custkey").alias("user_id"), "c_mktsegment"
     )
-    busy_users = skew.find_hot_keys(events, ["user_id"], threshold=70)
+    busy_users = hot_keys.find_hot_keys(events, ["user_id"], threshold=70)
     return (
         skew.salted_join(events, customers, busy_users, spread=8, null_safe=False)
         .groupBy("c_mktsegment")
@@ -199,6 +198,6 @@ GROUP BY c_mktsegment
 """
 
 
-def _frequent_sites(spark: SparkSession, data_dir: str) -> skew.HotKeys:
+def _frequent_sites(spark: SparkSession, data_dir: str) -> hot_keys.HotKeys:
     views = read_table(spark, data_dir, "impressions")
-    return skew.find_hot_keys(views, ["site"], skew.FREQUENT_THRESHOLD)
+    return hot_keys.find_hot_keys(views, ["site"], hot_keys.FREQUENT_THRESHOLD)

@@ -59,5 +59,6 @@ def top_sites_per_ip_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _directions(rows: DataFrame, key: str, role: str, vector: str = "vector") -> DataFrame:
-    measured = rows.where(has_direction(vector, STORED_DIM)).withColumn("norm", evaluated_once(norm(vector)))
+    usable = rows.where(has_direction(vector, STORED_DIM))
+    measured = usable.withColumn("norm", evaluated_once(norm(vector, STORED_DIM)))
     return measured.select(key, divide(vector, "norm")).toDF(role, "vector")

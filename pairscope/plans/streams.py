@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pairscope.operators.clustering.centers import COSINE, EUCLIDEAN
 from pairscope.operators.clustering.store import save_centers
-from pairscope.plans.inputs import PARSED_VECTOR_LINES_SQL, nearest_sql, start_model
+from pairscope.plans.inputs import PARSED_VECTOR_LINES_SQL, nearest_sql, start_model, stored_vectors
 from pairscope.plans.loads import PARSED_SCORE_LINES_SQL
 from pairscope.plans.scores import SCORED_VIEWS_SQL
 from pairscope.runtime.workspace import new_folder
@@ -59,7 +59,7 @@ FROM impressions i JOIN site_records r ON i.site IS NOT DISTINCT FROM r.site
 
 def stream_score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed pair with its views, its score and the time of its latest view."""
-    model = (read_table(spark, data_dir, name) for name in ("ip_vectors", "site_vectors"))
+    model = stored_vectors(spark, data_dir)
     job = ScoredPairs(spark, new_folder(spark, "scored-pairs"), *model, STORED_DIM)
     return replay_table(job, _views(spark, data_dir, "ts", "ip", "site"), "logged_at")
 

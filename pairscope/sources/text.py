@@ -1,7 +1,8 @@
 """Text files as tables of lines.
 
-A *file* is either a plain file, or a folder ``file_name=<name>`` whose pieces hold the file's
-lines in name order. The second form lets many tasks write one large file together.
+A *file* is either a plain file, or a partition folder ``file_name=<name>`` whose pieces hold the
+file's lines in name order. The second form lets many tasks write one large file together. A glob
+selects it by ending in such a folder, as in ``inbox/delivery_id=*/file_name=part-*``.
 """
 
 from __future__ import annotations
@@ -12,8 +13,9 @@ import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from pairscope.runtime.folders import exists
 from pairscope.runtime.sizing import shuffle_tasks
@@ -22,59 +24,46 @@ log = logging.getLogger(__name__)
 
 MAX_COMPACTED_FILES = 4000
 
-_PIECES_PREFIX = "file_name="
-_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
+_PIECES_GLOB = re.compile(r"(?P<base>.*?)(?P<levels>(?:/\w+=[^/]*)*/file_name=[^/]*)/?")
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # monotonically_increasing_id counts a task's rows in its low 33 bits.
 _IDS_PER_TASK = 1 << 33
 
 
 def read_lines(spark: SparkSession, glob: str, ordered: bool = False) -> DataFrame:
-    """Every line of the files that ``glob`` matches, with the columns of ``name_files``.
+    """Every line of the files that ``glob`` matches, with the columns of ``scan_lines``.
 
     With ``ordered``, sorting a file's rows by ``line_order`` restores the order of its lines.
     A pattern that matches nothing in an existing folder gives no rows; a missing folder is an
     error.
     """
-    reader = spark.read.option("recursiveFileLookup", True)
+    extra = [_line_order()] if ordered else []
     try:
-        raw = reader.text(glob)
+        return scan_lines(spark.read, glob, *extra)
     except AnalysisException as error:
         fixed_part = re.sub(r"/[^/]*[*?\[{].*", "", glob)
         if error.getCondition() != "PATH_NOT_FOUND" or not exists(spark, fixed_part):
             raise
         log.warning("no file matches %s", glob)
-        raw = reader.text([])
-    if not ordered:
-        return name_files(raw)
-    order = F.struct(
-        F.col("_metadata.file_name").alias("piece"),
-        F.col("_metadata.file_block_start").alias("offset"),
-        F.monotonically_increasing_id().alias("row"),
-    )
-    return name_files(raw, order.alias("line_order"))
+        return _named_lines(spark.read.text([]), *_plain_names(), *extra)
 
 
-def name_files(raw: DataFrame, *extra: Column) -> DataFrame:
-    """Say where each line of a text scan, batch or streaming, comes from.
+def scan_lines(reader: DataFrameReader | DataStreamReader, glob: str, *extra: Column) -> DataFrame:
+    """Each ``line`` of some files, in a batch or a stream, and where it comes from.
 
-    Gives ``file_path``, ``folder`` (the name of the file's folder), ``file_name`` and ``line``.
+    ``file_name`` and ``folder`` name the file and its folder. ``file_path`` tells all files of the
+    scan apart, and sorts those of one folder by name.
     """
-    physical = F.col("_metadata.file_path")
-    in_pieces = _segment(physical, -2).startswith(_PIECES_PREFIX)
-    parent = F.left(physical, F.length(physical) - F.length(_segment(physical, -1)) - 1)
-    located = raw.select(
-        F.when(in_pieces, parent).otherwise(physical).alias("file_path"),
-        F.col("value").alias("line"),
-        *extra,
-    )
-    folder, name = (_segment(F.col("file_path"), place) for place in (-2, -1))
-    return located.withColumns(
-        {
-            "folder": _plain_name(folder, is_partition=folder.contains("=")),
-            "file_name": _plain_name(name, is_partition=name.startswith(_PIECES_PREFIX)),
-        }
-    )
+    pieces = _PIECES_GLOB.fullmatch(glob)
+    if pieces is None:
+        return _named_lines(reader.text(glob, recursiveFileLookup=True), *_plain_names(), *extra)
+    levels = re.findall(r"/(\w+)=", pieces["levels"])
+    schema = ", ".join(f"`{name}` string" for name in ["value", *levels])
+    raw = reader.schema(schema).option("basePath", pieces["base"]).text(glob)
+    # Spark reads an empty partition value as null.
+    names = [F.coalesce(level, F.lit("")) for level in levels]
+    folder = names[-2] if len(names) > 1 else F.lit(pieces["base"].rpartition("/")[2])
+    return _named_lines(raw, F.concat_ws("/", *names), folder, names[-1], *extra)
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
@@ -98,9 +87,9 @@ def unpack_files(archive: DataFrame, folder: str, within: Sequence[str] = ()) ->
     )
 
 
-def unpacked_glob(folder: str, name_pattern: str = "*", depth: int = 0) -> str:
-    """The glob for unpacked files named ``name_pattern``, ``depth`` folders below ``folder``."""
-    return f"{folder}/{'*/' * depth}{_PIECES_PREFIX}{name_pattern}"
+def unpacked_glob(folder: str, within: Sequence[str] = (), name_pattern: str = "*") -> str:
+    """The glob for those files of ``unpack_files`` that are named ``name_pattern``."""
+    return "/".join([folder, *(f"{level}=*" for level in within), f"file_name={name_pattern}"])
 
 
 def compact_files(
@@ -115,10 +104,10 @@ def compact_files(
     Splits are merged without a shuffle. Returns the number of files written to ``output``.
     """
     lines = read_lines(spark, glob)
-    files = {re.sub(f"(/{_PIECES_PREFIX}[^/]*)/[^/]*$", r"\1", path) for path in lines.inputFiles()}
+    files = {re.sub("(/file_name=[^/]*)/[^/]*$", r"\1", path) for path in lines.inputFiles()}
     target = max(1, min(max_files, math.ceil(len(files) / shrink_by)))
     write_lines(lines.coalesce(target), output)
-    n_written = len(read_lines(spark, output).inputFiles())
+    n_written = len(spark.read.text(output).inputFiles())
     log.info("compacted %d files into %d", len(files), n_written)
     return n_written
 
@@ -132,23 +121,31 @@ def fail_on_invalid(parsed: DataFrame, what: str) -> DataFrame:
     return parsed.where(F.when(F.col("valid"), True).otherwise(F.raise_error(message)))
 
 
-def _segment(path: Column, place: int) -> Column:
-    return F.substring_index(F.substring_index(path, "/", place), "/", 1)
+def _named_lines(
+    raw: DataFrame, path: Column, folder: Column, name: Column, *extra: Column
+) -> DataFrame:
+    origin = path.alias("file_path"), folder.alias("folder"), name.alias("file_name")
+    return raw.select(*origin, F.col("value").alias("line"), *extra)
 
 
-def _percent_decoded(text: Column) -> Column:
-    decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-    return F.coalesce(F.when(text.contains("%"), decoded), text)
+def _plain_names() -> tuple[Column, Column, Column]:
+    """A plain file's path, folder and name. A folder ``column=value`` is named by its value."""
 
+    def decoded(text: Column) -> Column:
+        plain = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+        return F.when(text.contains("%"), F.coalesce(plain, text)).otherwise(text)
 
-def _plain_name(segment: Column, is_partition: Column) -> Column:
-    """The name behind a URI segment, or the value if it is a ``column=value`` folder."""
-    value = _percent_decoded(_percent_decoded(F.substring_index(segment, "=", -1)))
-    return (
-        F.when(~is_partition, _percent_decoded(segment))
-        .when(segment.endswith(f"={_EMPTY_NAME}"), "")
-        .otherwise(value)
-    )
+    path = F.col("_metadata.file_path")
+    folder = F.regexp_extract(F.substring_index(path, "/", -2), "([^/=]*)/", 1)
+    return decoded(path), decoded(folder), decoded(F.col("_metadata.file_name"))
+
+
+def _line_order() -> Column:
+    return F.struct(
+        F.col("_metadata.file_name").alias("piece"),
+        F.col("_metadata.file_block_start").alias("offset"),
+        F.monotonically_increasing_id().alias("row"),
+    ).alias("line_order")
 
 
 def _guard_first_line(opens_file: Column) -> Column:

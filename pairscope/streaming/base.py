@@ -8,19 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
-from pairscope.sources.text import name_files
+from pairscope.sources.text import scan_lines
 
 
 def stream_table(
     spark: SparkSession, glob: str, schema: StructType | str, max_files: int | None = None
 ) -> DataFrame:
     """The rows of Parquet files as they arrive, at most ``max_files`` files per batch."""
-    return _reader(spark, max_files).schema(schema).parquet(glob)
+    return _reader(spark, max_files).schema(schema).parquet(glob, recursiveFileLookup=True)
 
 
 def stream_lines(spark: SparkSession, glob: str, max_files: int | None = None) -> DataFrame:
-    """The lines of text files as they arrive, with the columns of ``name_files``."""
-    return name_files(_reader(spark, max_files).text(glob))
+    """The lines of text files as they arrive, with the columns of ``scan_lines``."""
+    return scan_lines(_reader(spark, max_files), glob)
 
 
 class StreamJob(ABC):
@@ -70,5 +70,5 @@ class StreamJob(ABC):
 
 
 def _reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
-    reader = spark.readStream.option("recursiveFileLookup", True)
+    reader = spark.readStream
     return reader.option("maxFilesPerTrigger", max_files) if max_files else reader

@@ -46,7 +46,7 @@ def replay_files(
     wave = F.pmod(F.xxhash64(*within, "file_name"), F.lit(waves))
     unpack_files(archive.withColumn("wave", wave), f"{folder}/waiting", ["wave", *within])
     make_folder(spark, f"{folder}/inbox")
-    glob = unpacked_glob(f"{folder}/inbox", name_pattern, depth=1 + len(within))
+    glob = unpacked_glob(f"{folder}/inbox", ["wave", *within], name_pattern)
     return _feed(job, stream_lines(spark, glob), folder, waves)
 
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pairscope.functions.arithmetic import utc_hour
+from pairscope.operators.hot_keys import FREQUENT_THRESHOLD, frequent_keys
 from pairscope.operators.scoring import add_scores
-from pairscope.operators.skew import FREQUENT_THRESHOLD, frequent_keys, skew_join
+from pairscope.operators.skew import skew_join
 from pairscope.runtime.sizing import measure
 from pairscope.sources.batch_table import BatchTable
 from pairscope.sources.keyed_table import KeyedTable
@@ -164,7 +165,7 @@ class ScoredPairs(StreamJob):
         counted = batch.groupBy("ip", "site").agg(
             F.count("*").alias("num"), F.max("ts").alias("last_ts")
         )
-        self._pairs.upsert(add_scores(counted, *self._model), batch_id)
+        self._pairs.upsert(add_scores(counted, *self._model, count_in=batch), batch_id)
 
     def result(self) -> DataFrame:
         return self._pairs.read()

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from pairscope.operators import skew
+from pairscope.operators import hot_keys, skew
 from tests.helpers import (
     BROADCAST_LIMIT,
     MERGE_SMALL_TASKS,
@@ -32,7 +32,7 @@ def many_tasks(spark, no_broadcast):
 def test_salting_and_replication(spark):
     left = spark.createDataFrame(LEFT, "key string, lv int")
     right = spark.createDataFrame(RIGHT, "key string, rv string")
-    hot = skew.find_hot_keys(left, ["key"], threshold=2)
+    hot = hot_keys.find_hot_keys(left, ["key"], threshold=2)
     assert (hot.count, hot.table().collect()) == (1, [("a", 3)])
 
     salted = skew.salt_hot_keys(left, hot, spread=4).collect()
@@ -50,7 +50,7 @@ def test_join_equals_nested_loops(spark, left, right, threshold, spread, null_sa
     )
     sides = [spark.createDataFrame(rows, "a string, b int, v int") for rows in (left, right)]
     with session_settings(spark, {BROADCAST_LIMIT: "1m" if list_is_small else "-1"}):
-        hot = skew.find_hot_keys(sides[0], ["a", "b"], threshold, sides[1])
+        hot = hot_keys.find_hot_keys(sides[0], ["a", "b"], threshold, sides[1])
         joined = skew.salted_join(*sides, hot, spread, null_safe=null_safe)
         assert (joined.columns, bag(joined)) == (["a", "b", "v", "v_right"], expected)
 
@@ -58,7 +58,7 @@ def test_join_equals_nested_loops(spark, left, right, threshold, spread, null_sa
 def test_left_join_with_maps_and_unequal_key_types(spark):
     left = spark.createDataFrame([(1, {"k": 1}), (1, {}), (2, None), (2, {})], "key int, m map<string,int>")
     right = spark.createDataFrame([(1, [1.5])], "key bigint, xs array<double>")
-    joined = skew.salted_join(left, right, skew.find_hot_keys(left, ["key"], 1), 3, how="left")
+    joined = skew.salted_join(left, right, hot_keys.find_hot_keys(left, ["key"], 1), 3, how="left")
     assert sorted(map(repr, joined.collect())) == sorted(map(repr, left.join(right, "key", "left").collect()))
 
 
@@ -75,6 +75,23 @@ def test_no_task_gets_a_whole_hot_key(many_tasks, hot_side, payload):
     assert largest_task_share(joined) < 0.15
 
 
+def test_a_key_that_only_multiplies_into_many_rows_is_spread(many_tasks):
+    side = many_tasks.range(600).selectExpr("if(id < 90, 0, id) key", "id")
+    assert largest_task_share(skew.skew_join(side, side, ["key"], threshold=100)) < 0.2
+
+
+def test_a_barely_hot_key_costs_few_copies(many_tasks):
+    facts = many_tasks.range(1100).selectExpr("0 key", "id")
+    joined = skew.skew_join(facts, many_tasks.range(1).toDF("key"), ["key"], threshold=1000)
+    assert 4 <= joined.select(F.spark_partition_id()).distinct().count() <= 11
+
+
+def test_an_estimate_finds_the_keys_far_above_the_threshold(spark):
+    rows = spark.range(300_000).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id % 50 END key")
+    hot = hot_keys.find_hot_keys(rows, ["key"], threshold=20_000, exact=False)
+    assert dict(hot.table().collect()) == dict.fromkeys([-1, None], pytest.approx(100_000, rel=0.1))
+
+
 def test_lookups_spread_hot_keys_and_keep_unmatched_rows(many_tasks, monkeypatch):
     monkeypatch.setattr(skew, "HOT_THRESHOLD", 100)
     rows = many_tasks.range(3000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END key")
@@ -93,5 +110,5 @@ def test_a_small_right_side_leaves_the_left_unshuffled(spark, capsys):
 def test_frequent_values_survive_a_long_tail_of_rare_ones(spark):
     number = F.col("id")
     value = F.when(number < 201, "early").when(number < 401, "at the limit").when(number % 50 != 0, number.cast("string"))
-    found = skew.frequent_values(spark.range(20_000).select(value.alias("v")), ["v"], share=0.01)
+    found = hot_keys.frequent_values(spark.range(20_000).select(value.alias("v")), ["v"], share=0.01)
     assert bag(found) == {("v", "early", 201): 1, ("v", None, 391): 1}
