@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from pairscope.functions.matrices import row_blocks, row_dots, to_matrix, unit_rows
 
-# Written out term by term, a product is compiled. Beyond this size, the generated method grows too
-# long for the JVM to optimise, and NumPy is ten times as fast as an array lambda.
-_MAX_UNROLLED_DIM = 32
+# Written out term by term, a product is compiled and three times as fast as an array lambda. Beyond
+# this size, compiling it takes longer than handing the vectors to NumPy.
+_MAX_UNROLLED_DIM = 64
+# Whole-stage code generation would put all terms into one method with the joins around them, which
+# is then too long for the JVM to optimise. A lambda makes Spark compile the terms on their own.
+_ZERO_OUTSIDE_THE_STAGE = "aggregate(array(0D), 0D, (total, x) -> total)"
 
 
 def is_finite(value: Column | str) -> Column:
@@ -48,7 +51,7 @@ def dot(left: str, right: str, dim: int) -> Column:
     """The dot product of two complete vectors in double precision; null if either is null."""
     if dim <= _MAX_UNROLLED_DIM:
         terms = (f"double(get(`{left}`, {pos})) * get(`{right}`, {pos})" for pos in range(dim))
-        return F.expr(" + ".join(["0D", *terms]))
+        return F.expr(" + ".join([_ZERO_OUTSIDE_THE_STAGE, *terms]))
 
     @F.arrow_udf("double")
     def wide_dot(lefts: pa.Array, rights: pa.Array) -> pa.Array:

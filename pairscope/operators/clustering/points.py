@@ -2,48 +2,39 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import FloatType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import FloatType, StructType
 
-from pairscope.functions.matrices import from_packed, sum_by_key, to_matrix
+from pairscope.functions.matrices import to_matrix
 from pairscope.operators.clustering.centers import check_size, is_point, scaled_for
 from pairscope.operators.clustering.search import nearest
+from pairscope.operators.clustering.totals import SLABS, ClusterTotals, Tally, totals_bytes
 from pairscope.runtime.sizing import use_all_cores
 
-Matrices = Mapping[int, np.ndarray]
-Blocks = Iterator[tuple[np.ndarray, np.ndarray]]
+BLOCKS = "points binary, weights binary"
 
 _VALUES_PER_BLOCK = 1 << 17
-# Task results beyond this size are added up by shuffles before they are fetched.
-_MAX_FETCH_BYTES = 128 << 20
-_FAN_IN = 64
-_CENTERS_PER_SLAB = 4096
-_RESULTS = "k bigint, slab bigint, rows binary"
 
-# Columns of a row of totals. The weighted sum of the points, if wanted, follows them.
-_POSITION, _SIZE, _WEIGHT, _COST, _SUM = range(5)
 
+class Block(NamedTuple):
+    """Some points, scaled for their metric; their weights; and the stored row behind them."""
 
-@dataclass(frozen=True, eq=False)
-class ClusterTotals:
-    """Per centre: its points' number, weight, weighted distance and weighted sum."""
-
-    sizes: np.ndarray
+    points: np.ndarray
     weights: np.ndarray
-    costs: np.ndarray
-    sums: np.ndarray
+    row: dict[str, pa.Buffer]
 
 
 class PointSet:
-    """The usable vectors of a table, cached on the executors as dense blocks.
+    """The usable vectors of a table, cached on the executors as dense ``blocks``.
 
     A pass reads each block once for all the models it is given, and returns only totals, whose
     size depends on the models alone. The cache keeps its lineage, so a lost block is rebuilt.
@@ -68,112 +59,74 @@ class PointSet:
             for batch in batches:
                 for part in (batch.slice(start, step) for start in range(0, len(batch), step)):
                     points, weights = to_matrix(part[0], dim, dtype), part[1].to_numpy()
-                    block = [[len(part)], [points.tobytes()], [weights.tobytes()]]
-                    yield pa.record_batch(block, ["size", "points", "weights"])
+                    packed = {"points": [points.tobytes()], "weights": [weights.tobytes()]}
+                    yield pa.record_batch(packed)
 
         weights = F.col(weight).cast("double") if weight else F.lit(1.0)
         usable = rows.where(is_point(vector, dim, metric) & (weights > 0))
-        usable = usable.select(vector, weights.alias("weight"))
-        blocks = use_all_cores(usable).mapInArrow(pack, "size bigint, points binary, weights binary")
-        self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
-        extent = self._blocks.select("size", F.spark_partition_id().alias("task"))
-        count, last_task = extent.agg(F.sum("size"), F.max("task")).first()
-        self.count: int = count or 0
-        self._n_tasks: int = (last_task or 0) + 1
+        usable = use_all_cores(usable.select(vector, weights.alias("weight")))
+        self.blocks = usable.mapInArrow(pack, BLOCKS).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        extent = self.blocks.select(F.length("weights"), F.spark_partition_id()).toDF("n", "task")
+        weight_bytes, last_task = extent.agg(F.sum("n"), F.max("task")).first()
+        self.count: int = (weight_bytes or 0) // 8
+        self.n_tasks: int = (last_task or 0) + 1
 
     def __enter__(self) -> PointSet:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._blocks.unpersist()
-
-    def totals(self, models: Matrices, with_sums: bool = True) -> dict[int, ClusterTotals]:
-        """Assign every point under every model, and total the clusters."""
-        metric, width = self.metric, _SUM + (self.dim if with_sums else 0)
-
-        def add_up(blocks: Blocks, models: Matrices) -> Iterator[tuple[int, int, np.ndarray]]:
-            totals = {k: np.zeros((len(centers), width)) for k, centers in models.items()}
-            for points, weights in blocks:
-                terms = np.zeros((len(points), width))
-                terms[:, _SIZE], terms[:, _WEIGHT] = 1.0, weights
-                if with_sums:
-                    np.multiply(points, weights[:, None], out=terms[:, _SUM:])
+        self.blocks.unpersist()
+
+    def totals(
+        self, models: Mapping[int, np.ndarray], with_sums: bool = True
+    ) -> dict[int, ClusterTotals]:
+        """Assign every point under every model's centres, and total the clusters."""
+        if not models:
+            return {}
+        check_size(models)
+        sizes = {k: len(centers) for k, centers in models.items()}
+        metric, dim = self.metric, self.dim if with_sums else 0
+
+        def add_up(blocks: Iterator[Block], models: Mapping[int, np.ndarray]) -> Iterator[dict]:
+            tally = Tally(sizes, dim)
+            for points, weights, _ in blocks:
                 for k, centers in models.items():
                     positions, found = nearest(points, centers, metric)
-                    terms[:, _COST] = found * weights
-                    used, sums = sum_by_key(positions, terms)
-                    totals[k][used] += sums
-            for k, rows in totals.items():
-                rows[:, _POSITION] = np.arange(len(rows))
-                for start in range(0, len(rows), _CENTERS_PER_SLAB):
-                    slab = rows[start : start + _CENTERS_PER_SLAB]
-                    yield k, start, slab[slab[:, _SIZE] > 0]
-
-        def combine(partials: DataFrame) -> DataFrame:
-            copies = self._n_tasks
-            while copies > 1 and self._result_rows(models, copies) * width * 8 > _MAX_FETCH_BYTES:
-                copies = math.ceil(copies / _FAN_IN)
-                partials = _add_slabs(partials, copies, width)
-            return partials
-
-        dense = {k: np.zeros((len(centers), width)) for k, centers in models.items()}
-        for k, rows in self.scan(add_up, models, width, combine):
-            dense[k][rows[:, _POSITION].astype(np.int64)] += rows
-        return {
-            k: ClusterTotals(t[:, _SIZE].astype(np.int64), t[:, _WEIGHT], t[:, _COST], t[:, _SUM:])
-            for k, t in dense.items()
-        }
+                    tally.add(k, positions, points, weights, found)
+            return tally.slabs()
 
+        max_bytes = totals_bytes(self.count * len(models), dim)
+        with self.scan(add_up, dict(models), SLABS) as slabs:
+            return Tally(sizes, dim).gather(slabs, self.n_tasks, max_bytes)
+
+    @contextmanager
     def scan(
         self,
-        task: Callable[[Blocks, Matrices], Iterator[tuple[int, int, np.ndarray]]],
-        models: Matrices,
-        width: int,
-        combine: Callable[[DataFrame], DataFrame] = lambda results: results,
-    ) -> list[tuple[int, np.ndarray]]:
-        """Run ``task`` on every partition's blocks of points and weights, and fetch its results.
-
-        ``task`` yields a model's key, a slab number and a matrix of ``width`` columns. ``combine``
-        may shrink those on the cluster first. What is fetched must not grow with the points.
+        task: Callable[[Iterator[Block], Any], Iterable[dict]],
+        argument: Any,
+        schema: str,
+        blocks: DataFrame | None = None,
+    ) -> Iterator[DataFrame]:
+        """The rows that ``task`` makes of each partition's blocks, within a ``with`` block.
+
+        ``argument`` is broadcast to the tasks, so its size must have been checked. ``blocks`` may
+        be a stored copy of this set's blocks with further binary columns.
         """
-        check_size(models)
-        shared = self.spark.sparkContext.broadcast(dict(models))
-        dim, metric, dtype = self.dim, self.metric, self._dtype
+        shared, columns = self.spark.sparkContext.broadcast(argument), StructType.fromDDL(schema)
+        dim, metric, dtype, fields = self.dim, self.metric, self._dtype, to_arrow_schema(columns)
 
-        def unpack(batches: Iterator[pa.RecordBatch]) -> Blocks:
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
             for batch in batches:
-                for points, weights in zip(batch["points"], batch["weights"], strict=True):
-                    stored = np.frombuffer(points.as_buffer(), dtype).reshape(-1, dim)
-                    yield scaled_for(stored, metric), np.frombuffer(weights.as_buffer())
+                for at in range(len(batch)):
+                    row = {name: batch[name][at].as_buffer() for name in batch.column_names}
+                    points = np.frombuffer(row["points"], dtype).reshape(-1, dim)
+                    yield Block(scaled_for(points, metric), np.frombuffer(row["weights"]), row)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            found = task(unpack(batches), shared.value)
-            results = [(k, slab, rows.tobytes()) for k, slab, rows in found]
-            if results:
-                yield pa.record_batch(list(zip(*results, strict=True)), ["k", "slab", "rows"])
+            for row in task(unpack(batches), shared.value):
+                yield pa.RecordBatch.from_pylist([row], fields)
 
         try:
-            fetched = combine(self._blocks.mapInArrow(run, _RESULTS)).toArrow()
+            yield (self.blocks if blocks is None else blocks).mapInArrow(run, columns)
         finally:
             shared.destroy()
-        return [
-            (k.as_py(), np.frombuffer(rows.as_buffer()).reshape(-1, width))
-            for k, rows in zip(fetched["k"], fetched["rows"], strict=True)
-        ]
-
-    def _result_rows(self, models: Matrices, copies: int) -> int:
-        return sum(min(len(centers) * copies, self.count) for centers in models.values())
-
-
-def _add_slabs(partials: DataFrame, copies: int, width: int) -> DataFrame:
-    """One level of a tree: add up the tasks' totals until each slab has ``copies`` versions."""
-
-    def add(group: pa.Table) -> pa.Table:
-        rows = from_packed(group["rows"], width)
-        positions, sums = sum_by_key(rows[:, _POSITION], rows)
-        sums[:, _POSITION] = positions
-        return pa.table({"k": group["k"][:1], "slab": group["slab"][:1], "rows": [sums.tobytes()]})
-
-    branches = partials.withColumn("branch", F.spark_partition_id() % copies)
-    spread = branches.repartition(max(copies, _FAN_IN), "k", "slab", "branch")
-    return spread.groupBy("k", "slab", "branch").applyInArrow(add, _RESULTS)

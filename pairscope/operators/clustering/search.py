@@ -11,7 +11,14 @@ _ORIGIN_CENTERS = 15
 
 
 def nearest(points: np.ndarray, centers: np.ndarray, metric: str) -> tuple[np.ndarray, np.ndarray]:
-    """Each point's nearest centre, by row number, and its distance. Ties go to the first row.
+    """Each point's nearest centre, by row number, and its distance. Ties go to the first row."""
+    return nearest_with_clearance(points, centers, metric)[:2]
+
+
+def nearest_with_clearance(
+    points: np.ndarray, centers: np.ndarray, metric: str
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The result of ``nearest``, and a Euclidean distance that every other centre is beyond.
 
     A single-precision matrix product ranks the centres by x.c - |c|^2 / 2, which orders them as
     either metric does. Where it cannot tell the best from the next within its rounding error, the
@@ -26,21 +33,24 @@ def nearest(points: np.ndarray, centers: np.ndarray, metric: str) -> tuple[np.nd
     # all the others in doubt.
     right[:, dim] = (error - 0.5) * center_squares
 
-    positions, found = np.empty(len(points), dtype=np.int64), np.empty(len(points))
+    positions = np.empty(len(points), dtype=np.int64)
+    found, clear_squares = np.empty(len(points)), np.empty(len(points))
     for block in row_blocks(len(points), max(len(centers), 16 * dim)):
         left, point_squares = _single_precision(points[block], origin, extent)
         scores = left @ right.T
         rows, best = np.arange(len(scores)), scores.argmax(axis=1)
         margins = error * (point_squares + 2 * center_squares[best]) + single.tiny
-        floors = scores[rows, best] - margins
+        tops = scores[rows, best]
         scores[rows, best] = -np.inf
-        unsure = np.flatnonzero(scores[rows, scores.argmax(axis=1)] >= floors)
+        rivals = scores[rows, scores.argmax(axis=1)]
+        unsure = np.flatnonzero(rivals >= tops - margins)
         if len(unsure):
-            scores[rows, best] = np.inf
-            contenders = scores[unsure] >= floors[unsure, None]
+            scores[rows, best], rivals[unsure] = tops, tops[unsure]
+            contenders = scores[unsure] >= (tops - margins)[unsure, None]
             best[unsure] = _closest(points[block][unsure], centers, contenders, metric)
         positions[block], found[block] = best, distances(points[block], centers[best], metric)
-    return positions, found
+        clear_squares[block] = point_squares - 2 * (rivals + margins)
+    return positions, found, extent * np.sqrt(np.maximum(clear_squares, 0.0))
 
 
 def _single_precision(

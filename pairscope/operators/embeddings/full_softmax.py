@@ -79,7 +79,7 @@ def input_losses(
     means = label_means(pairs, parameters, dim, "input_id").join(input_rows(parameters), "input_id")
     mean_score = dot("input_vector", "mean_vector", dim) + F.col("mean_bias")
     loss = log_total("input_vector") - mean_score
-    return _in_many_tasks(means, "input_id").select("input_id", "n_pairs", loss.alias("loss"))
+    return _in_many_tasks(means).select("input_id", "n_pairs", loss.alias("loss"))
 
 
 def fold_in(
@@ -107,26 +107,27 @@ def fold_in(
             solved[block] = _descend(targets[block], ridges[block], *panel.value, iterations)
         return to_vectors(solved)
 
-    means = _in_many_tasks(label_means(pairs, parameters, dim, by), by)
+    means = _in_many_tasks(label_means(pairs, parameters, dim, by))
     return means.select(by, "n_pairs", solve("mean_vector", "n_pairs").alias("vector"))
 
 
-def _in_many_tasks(rows: DataFrame, key: str) -> DataFrame:
+def _in_many_tasks(rows: DataFrame) -> DataFrame:
     """Keep Spark from merging partitions that are small in bytes but costly per row."""
-    return rows.repartition(shuffle_tasks(rows.sparkSession), key)
+    return rows.repartition(shuffle_tasks(rows.sparkSession))
 
 
 def _descend(
     targets: np.ndarray, ridges: np.ndarray, labels: np.ndarray, offsets: np.ndarray, iterations: int
 ) -> np.ndarray:
     """Newton steps with the curvature at zero; a row halves its step whenever one fails."""
+    labels, offsets = labels.astype(np.float32), offsets.astype(np.float32)
 
     def evaluate(inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        shares, log_totals = softmax_rows(inputs @ labels.T + offsets)
+        shares, log_totals = softmax_rows(inputs.astype(np.float32) @ labels.T + offsets)
         losses = log_totals + row_dots(inputs, 0.5 * ridges * inputs - targets)
         return losses, shares @ labels - targets + ridges * inputs
 
-    [prior], _ = softmax_rows(offsets[None, :])
+    [prior], _ = softmax_rows(offsets[None, :].astype(np.float64))
     centered = labels - prior @ labels
     spreads, axes = np.linalg.eigh((centered.T * prior) @ centered)
 

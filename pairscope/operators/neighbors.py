@@ -91,7 +91,9 @@ def best_matches(
     schema = f"query {queries.schema['query'].dataType.simpleString()}, matches array<{match}>"
 
     # Equal vectors score alike, so `top` of them answer every query as well as all of them do.
-    items = checkpoint(top_per_group(items, ["vector"], ["item"], top).drop("rank"))
+    # The hash spares the sort from comparing vectors that differ.
+    copies = [F.xxhash64("vector"), "vector"]
+    items = checkpoint(top_per_group(items, copies, ["item"], top).drop("rank"))
     trial = _some_vectors(queries, "query", "vector", _TRIAL_QUERIES, dim, seed)
     n_items = items.count()
     if n_items == 0 or len(trial) == 0:

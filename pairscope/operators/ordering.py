@@ -52,7 +52,7 @@ def number_rows(
 
 
 def top_per_group(
-    rows: DataFrame, within: Sequence[str], order: Sequence[Column | str], limit: int
+    rows: DataFrame, within: Sequence[Column | str], order: Sequence[Column | str], limit: int
 ) -> DataFrame:
     """The first ``limit`` rows of each group, with their ``rank`` from 1.
 

@@ -11,6 +11,8 @@ from pairscope.runtime.folders import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_AS_THEY_ARE = {"compression": "none", "parquet.enable.dictionary": "false"}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the cluster names it.
@@ -56,10 +58,13 @@ class Scratch:
     def __exit__(self, *_: object) -> None:
         self._remove(self._root)
 
-    def keep(self, rows: DataFrame, *partition_by: str) -> DataFrame:
-        """Write ``rows`` as a table and return it, so later steps don't compute them again."""
-        path = f"{self._root}/{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(path)
+    def keep(self, rows: DataFrame, *partition_by: str, packed: bool = False) -> DataFrame:
+        """Write ``rows`` as a table and return it, so later steps don't compute them again.
+
+        ``packed`` says that they are mostly the bytes of floats, which no encoding shrinks.
+        """
+        path, options = f"{self._root}/{uuid.uuid4().hex}", _AS_THEY_ARE if packed else {}
+        rows.write.options(**options).partitionBy(*partition_by).parquet(path)
         table = self._spark.read.schema(rows.schema).parquet(path)
         self._paths[table] = path
         return table

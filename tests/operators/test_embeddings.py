@@ -58,10 +58,14 @@ def random_batch(random, n_ids, n_labels, size=8):
 
 def train(spark, placed, start, objective):
     """The model and the reports after one leg on batches keyed by lane, shard and number."""
-    rows = [(*at, *map(list, zip(*b["pairs"], strict=True)), b["negatives"], b["draws"]) for at, b in placed.items()]
+    rows = [
+        (*at, *map(list, zip(*batch["pairs"], strict=True)), batch["negatives"], batch["draws"])
+        for at, batch in placed.items()
+    ]
+    batches, n_lanes = spark.createDataFrame(rows, BATCHES), len({at[0] for at in placed})
     packed = None if objective.grow else pack_rows(start, objective.dim)
     with session_settings(spark, {ARROW_BATCH_ROWS: "3"}):
-        outcome = run_leg(spark.createDataFrame(rows, BATCHES), packed, objective, 2).toArrow()
+        outcome = run_leg(batches, packed, objective, n_lanes).toArrow()
     packed = spark.createDataFrame(outcome.drop_columns("report").drop_null())
     trained = unpack_rows(start.select("side", "id"), packed, objective.dim, objective.seed)
     return Embeddings(trained.toArrow()), outcome["report"].drop_null().to_pylist()
