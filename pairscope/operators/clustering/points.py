@@ -109,8 +109,8 @@ class PointSet:
     ) -> Iterator[DataFrame]:
         """The rows that ``task`` makes of each partition's blocks, within a ``with`` block.
 
-        ``argument`` is broadcast to the tasks, so its size must have been checked. ``blocks`` may
-        be a stored copy of this set's blocks with further binary columns.
+        ``argument`` is broadcast to the tasks, so it must be of a checked size and hold only plain
+        Python and NumPy values. ``blocks`` may be a copy of the blocks with more binary columns.
         """
         shared, columns = self.spark.sparkContext.broadcast(argument), StructType.fromDDL(schema)
         dim, metric, dtype, fields = self.dim, self.metric, self._dtype, to_arrow_schema(columns)

@@ -11,7 +11,12 @@ from pairscope.runtime.folders import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_AS_THEY_ARE = {"compression": "none", "parquet.enable.dictionary": "false"}
+_AS_THEY_ARE = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    # Rows may be megabytes each, so the writer must not wait for a hundred before it flushes.
+    "parquet.page.size.row.check.min": "1",
+}
 
 
 def shared_root(spark: SparkSession) -> str:

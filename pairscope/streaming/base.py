@@ -63,8 +63,8 @@ class StreamJob(ABC):
     def _process_cached(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            self.process(batch, batch_id)
-            batch.write.format("noop").mode("append").save()
+            if batch.count():
+                self.process(batch, batch_id)
         finally:
             batch.unpersist()
 
