@@ -7,6 +7,8 @@ others stands for many. The estimate is unbiased, and exact if the panel has roo
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
@@ -42,15 +44,15 @@ def label_panel(parameters: DataFrame, dim: int, seed: int, size: int = PANEL_SI
     return parameters.sparkSession.sparkContext.broadcast(panel)
 
 
-def label_means(pairs: DataFrame, parameters: DataFrame, dim: int, by: str) -> DataFrame:
-    """Per ``by`` value: ``n_pairs`` with a known label, their ``mean_vector`` and ``mean_bias``.
+def label_means(pairs: DataFrame, parameters: DataFrame, dim: int, *by: str) -> DataFrame:
+    """Per ``by`` group: ``n_pairs`` with a known label, their ``mean_vector`` and ``mean_bias``.
 
     A score is linear in its label, so these are all that the loss needs to know of the pairs.
     """
-    counts = pairs.groupBy(by, "label_id").agg(F.count("*").alias("n"))
+    counts = pairs.groupBy(*by, "label_id").agg(F.count("*").alias("n"))
     return (
         look_up(counts, count_in=pairs, label_id=label_rows(parameters))
-        .groupBy(by)
+        .groupBy(*by)
         .agg(
             F.sum("n").alias("n_pairs"),
             vector_sum("label_vector", dim, weight="n").alias("total"),
@@ -62,9 +64,17 @@ def label_means(pairs: DataFrame, parameters: DataFrame, dim: int, by: str) -> D
 
 
 def input_losses(
-    pairs: DataFrame, parameters: DataFrame, dim: int, seed: int = 0, panel_size: int = PANEL_SIZE
+    pairs: DataFrame,
+    parameters: DataFrame,
+    dim: int,
+    seed: int = 0,
+    panel_size: int = PANEL_SIZE,
+    within: Sequence[str] = (),
 ) -> DataFrame:
-    """Per ``input_id``: its ``n_pairs`` known to the model and their mean cross-entropy, ``loss``."""
+    """Per ``input_id``: its ``n_pairs`` known to the model and their mean cross-entropy, ``loss``.
+
+    Pairs that differ in the columns ``within`` are reported apart.
+    """
     panel = label_panel(parameters, dim, seed, panel_size)
 
     @F.arrow_udf("double")
@@ -76,10 +86,11 @@ def input_losses(
             _, totals[block] = softmax_rows(inputs[block] @ labels.T + offsets)
         return pa.array(totals)
 
-    means = label_means(pairs, parameters, dim, "input_id").join(input_rows(parameters), "input_id")
+    keys = [*within, "input_id"]
+    means = label_means(pairs, parameters, dim, *keys).join(input_rows(parameters), "input_id")
     mean_score = dot("input_vector", "mean_vector", dim) + F.col("mean_bias")
     loss = log_total("input_vector") - mean_score
-    return _in_many_tasks(means).select("input_id", "n_pairs", loss.alias("loss"))
+    return _in_many_tasks(means).select(*keys, "n_pairs", loss.alias("loss"))
 
 
 def fold_in(

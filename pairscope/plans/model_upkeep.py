@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pairscope.functions.vectors import is_complete
 from pairscope.operators.embeddings.dictionaries import (
     count_names,
+    decode_pairs,
     encode_pairs,
     extend_model,
     number_names,
@@ -65,6 +66,18 @@ FROM impressions JOIN ip_vectors USING (ip) JOIN site_vectors USING (site)
 """
 
 
+def decode_id_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every training pair with the address and site that its ids stand for, to trace it back."""
+    pairs = read_table(spark, data_dir, "id_pairs").select("pair_id", "input_id", "label_id")
+    return decode_pairs(pairs, stored_model(spark, data_dir)).select(*pairs.columns, "ip", "site")
+
+
+DECODED_PAIRS_SQL = """
+SELECT pair_id, input_id, label_id, ip, site
+FROM id_pairs LEFT JOIN ip_vectors USING (input_id) LEFT JOIN site_vectors USING (label_id)
+"""
+
+
 def init_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Starting parameters of 400 values for every id of the stored model."""
     return initial_rows(use_all_cores(stored_model(spark, data_dir).select("side", "id")), seed=SEED)

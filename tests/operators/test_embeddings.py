@@ -4,14 +4,16 @@ import math
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from pairscope.functions.matrices import to_vectors
+from pairscope.operators.embeddings import lanes
 from pairscope.operators.embeddings.dictionaries import extend_model
 from pairscope.operators.embeddings.full_softmax import input_losses
 from pairscope.operators.embeddings.lanes import run_leg
-from pairscope.operators.embeddings.local_sgd import Objective
+from pairscope.operators.embeddings.local_sgd import Objective, train_lane
 from pairscope.operators.embeddings.monitoring import norm_histogram
 from pairscope.operators.embeddings.packed import pack_rows, unpack_rows
 from pairscope.operators.embeddings.parameters import (
@@ -130,6 +132,19 @@ def test_merged_lanes_come_close_to_running_them_in_turn(spark):
     assert before - merged.losses(pairs).mean() >= 0.9 * (before - in_turn.losses(pairs).mean()) > 0
 
 
+@pytest.mark.parametrize("grow", [True, False], ids=["new model", "stored model"])
+def test_every_lane_gets_a_task_of_its_own(spark, monkeypatch, grow):
+    def report_task_as_worker(batches, *rest):
+        tasks = pa.repeat(TaskContext.get().taskAttemptId(), len(batches))
+        return train_lane(batches.drop_columns("shard").append_column("shard", tasks), *rest)
+
+    monkeypatch.setattr(lanes, "train_lane", report_task_as_worker)
+    random, objective = np.random.default_rng(3), Objective(5, 6, 1.0, 0, grow, report_every=9)
+    placed = {(lane, 0, 0): random_batch(random, 6, 6) for lane in range(7)}
+    _, reports = train(spark, placed, random_model(spark, 6, 6, 5), objective)
+    assert len({report["task_index"] for report in reports}) == 7
+
+
 def test_starting_vectors_differ_by_seed_side_and_id():
     ids = np.arange(-2, 50)
     vectors = [

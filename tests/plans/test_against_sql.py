@@ -57,6 +57,7 @@ STATED_IN_SQL = {
     loads.upsert_scores: loads.CURRENT_SCORES_SQL,
     model_upkeep.build_id_dictionaries: model_upkeep.ID_DICTIONARIES_SQL,
     model_upkeep.encode_impression_pairs: model_upkeep.ENCODED_VIEWS_SQL,
+    model_upkeep.decode_id_pairs: model_upkeep.DECODED_PAIRS_SQL,
     model_upkeep.embedding_lookup: model_upkeep.PAIRS_WITH_VECTORS_SQL,
     model_upkeep.embedding_norms: model_upkeep.VECTOR_NORMS_SQL,
     model_upkeep.embedding_norm_summary: model_upkeep.NORM_HISTOGRAM_SQL,
@@ -64,6 +65,8 @@ STATED_IN_SQL = {
     scores.score_pairs: scores.PAIR_SCORES_SQL,
     scores.lowest_scoring_pairs: scores.LEAST_EXPECTED_VISITORS_SQL,
     scores.site_anomaly_scores: scores.SITE_FIT_SQL,
+    scores.network_anomaly_scores: scores.NETWORK_FIT_SQL,
+    scores.daily_site_score_shifts: scores.DAILY_SHIFTS_SQL,
     streams.stream_hourly_hot_sites: streams.HOURLY_HOT_SITES_SQL,
     streams.stream_skew_join: streams.VIEWS_WITH_CATEGORIES_SQL,
     streams.stream_score_pairs: streams.DATED_PAIR_SCORES_SQL,
