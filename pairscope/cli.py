@@ -119,6 +119,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--max-bad-lines", type=int, default=0, help="bad lines allowed per delivery")
     option("--by-folder", action="store_true", help="each numbered folder is its own delivery")
     option("--quarantine", help="folder for the bad lines")
+    option("--skip-loaded", action="store_true", help="leave out deliveries that the table has")
 
     option = command("compact", _compact, "glob", "output")
     option("--shrink-by", type=int, default=10)
@@ -193,6 +194,7 @@ def _load(spark: SparkSession, args: Arguments) -> None:
         args.max_bad_lines,
         args.skip_leading_lines,
         args.quarantine,
+        args.skip_loaded,
     ).raise_if_rejected()
 
 

@@ -42,8 +42,8 @@ def from_packed(packed: pa.Array | pa.ChunkedArray, width: int, dtype=np.float64
     if isinstance(packed, pa.ChunkedArray):
         packed = packed.combine_chunks()
     _, offsets, data = packed.buffers()
-    start, end = np.frombuffer(offsets, dtype=np.int64)[[packed.offset, packed.offset + len(packed)]]
-    return np.frombuffer(data[start:end], dtype=dtype).reshape(-1, width)
+    ends = np.frombuffer(offsets, dtype=np.int64)[packed.offset :]
+    return np.frombuffer(data[ends[0] : ends[len(packed)]], dtype=dtype).reshape(-1, width)
 
 
 def row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:

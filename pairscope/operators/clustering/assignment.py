@@ -57,7 +57,9 @@ def assign_points(rows: DataFrame, model: Centers, vector: str = "vector") -> Da
     return assign_clusters(rows.where(usable), model, vector)
 
 
-def cluster_loads(rows: DataFrame, models: Mapping[int, Centers], vector: str = "vector") -> DataFrame:
+def cluster_loads(
+    rows: DataFrame, models: Mapping[int, Centers], vector: str = "vector"
+) -> DataFrame:
     """``n_points`` and their summed distance, ``cost``, for every ``cluster`` of every model ``k``.
 
     All models are served by one pass, and must agree in dimension and metric. A centre without

@@ -128,7 +128,11 @@ def _in_many_tasks(rows: DataFrame) -> DataFrame:
 
 
 def _descend(
-    targets: np.ndarray, ridges: np.ndarray, labels: np.ndarray, offsets: np.ndarray, iterations: int
+    targets: np.ndarray,
+    ridges: np.ndarray,
+    labels: np.ndarray,
+    offsets: np.ndarray,
+    iterations: int,
 ) -> np.ndarray:
     """Newton steps with the curvature at zero; a row halves its step whenever one fails."""
     labels, offsets = labels.astype(np.float32), offsets.astype(np.float32)

@@ -31,7 +31,10 @@ _SPLITMIX_MIXERS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
 def stack_sides(ip_vectors: DataFrame, site_vectors: DataFrame) -> DataFrame:
     """A stored model's two tables as parameter rows, each with its ``name``."""
     inputs = ip_vectors.select(
-        F.lit(INPUT).alias("side"), F.col("input_id").alias("id"), F.col("ip").alias("name"), "vector"
+        F.lit(INPUT).alias("side"),
+        F.col("input_id").alias("id"),
+        F.col("ip").alias("name"),
+        "vector",
     )
     labels = site_vectors.select(
         F.lit(LABEL).alias("side"),
@@ -117,7 +120,11 @@ def save_model(
 ) -> Snapshot:
     """Save a model as one table per side, together with any other ``tables``."""
     return save_snapshot(
-        parameters.sparkSession, path, {PARAMETERS: parameters, **tables}, details, {PARAMETERS: "side"}
+        parameters.sparkSession,
+        path,
+        {PARAMETERS: parameters, **tables},
+        details,
+        {PARAMETERS: "side"},
     )
 
 

@@ -71,7 +71,7 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
 def key_loads(
     left: DataFrame, right: DataFrame | None, keys: Sequence[str], left_weight: int = 1
 ) -> DataFrame:
-    """Every key of either side with its ``left_rows``, times ``left_weight``, and ``right_rows``."""
+    """Every key with its ``left_rows``, times ``left_weight``, and its ``right_rows``."""
     on_left = F.col("_on_left")
     sides = left.select(*keys, F.lit(True).alias("_on_left"))
     if right is not None:

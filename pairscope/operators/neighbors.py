@@ -28,7 +28,7 @@ from pairscope.operators.clustering.centers import EUCLIDEAN, Centers, max_cente
 from pairscope.operators.clustering.lloyd import refine
 from pairscope.operators.clustering.points import PointSet
 from pairscope.operators.ordering import top_per_group
-from pairscope.runtime.sizing import use_all_cores
+from pairscope.runtime.sizing import tasks_for, use_all_cores
 from pairscope.runtime.workspace import checkpoint
 
 log = logging.getLogger(__name__)
@@ -114,7 +114,9 @@ def ranked_matches(matches: DataFrame) -> DataFrame:
     return flat.select("query", (F.col("place") + 1).alias("rank"), "match.item", "match.score")
 
 
-def _some_vectors(rows: DataFrame, key: str, vector: str, n: int, dim: int, seed: int) -> np.ndarray:
+def _some_vectors(
+    rows: DataFrame, key: str, vector: str, n: int, dim: int, seed: int
+) -> np.ndarray:
     drawn = rows.orderBy(seeded_hash(seed, key), key).limit(n)
     return to_matrix(drawn.select(vector).toArrow()[vector], dim)
 
@@ -159,7 +161,9 @@ def _probes_needed(cells: _Cells, items: DataFrame, trial: np.ndarray, recall: f
     return int(np.quantile(needed, recall, method="higher"))
 
 
-def _search_broadcast(queries: DataFrame, items: DataFrame, cells: _Cells, schema: str) -> DataFrame:
+def _search_broadcast(
+    queries: DataFrame, items: DataFrame, cells: _Cells, schema: str
+) -> DataFrame:
     shard = queries.sparkSession.sparkContext.broadcast(items.toArrow().combine_chunks())
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,7 +176,12 @@ def _search_broadcast(queries: DataFrame, items: DataFrame, cells: _Cells, schem
 
 
 def _search_shards(
-    queries: DataFrame, items: DataFrame, cells: _Cells, trial: np.ndarray, capacity: int, schema: str
+    queries: DataFrame,
+    items: DataFrame,
+    cells: _Cells,
+    trial: np.ndarray,
+    capacity: int,
+    schema: str,
 ) -> DataFrame:
     """Score each shard's items against the queries that probe it, both in bounded blocks.
 
@@ -199,7 +208,8 @@ def _search_shards(
 
     def search(block: pa.Table, stored: pa.Table) -> pa.Table:
         vectors, cutoffs = to_matrix(block["vector"], dim), block["cutoff"].to_numpy()
-        return pa.table({"query": block["query"], "matches": _search(vectors, cutoffs, stored, cells)})
+        matches = _search(vectors, cutoffs, stored, cells)
+        return pa.table({"query": block["query"], "matches": matches})
 
     # Three more than were seen is a safe bound for a shard that the trial queries seldom probe.
     demand = np.minimum((probed_shards(trial)[0].sum(axis=0) + 3) / len(trial), 1.0)
@@ -219,7 +229,8 @@ def _search_shards(
         .withColumn("slice", F.pmod(F.xxhash64("item"), slices))
         .withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
     )
-    keys, n_tasks = ("shard", "block", "slice"), int((n_blocks * n_slices).sum())
+    keys = ("shard", "block", "slice")
+    n_tasks = tasks_for(queries.sparkSession, int((n_blocks * n_slices).sum()))
     partial = (
         asking.repartition(n_tasks, *keys)
         .groupBy(*keys)
@@ -242,7 +253,8 @@ def _search(queries: np.ndarray, cutoffs: np.ndarray, items: pa.Table, cells: _C
     counts, scores, found = best.result()
     names = items["item"].take(found).combine_chunks()
     offsets = np.append(0, np.cumsum(counts)).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([scores, names], ["score", "item"]))
+    matches = pa.StructArray.from_arrays([scores, names], ["score", "item"])
+    return pa.ListArray.from_arrays(offsets, matches)
 
 
 class _Best:
@@ -252,7 +264,9 @@ class _Best:
         self._scores = np.full((n_queries, top), -np.inf)
         self._tags = np.full((n_queries, top), -1)
 
-    def offer(self, rows: np.ndarray, queries: np.ndarray, items: np.ndarray, tags: np.ndarray) -> None:
+    def offer(
+        self, rows: np.ndarray, queries: np.ndarray, items: np.ndarray, tags: np.ndarray
+    ) -> None:
         """Score the queries in ``rows`` against some tagged items, and keep the best."""
         top = self._scores.shape[1]
         for block in row_blocks(len(rows), len(items)):

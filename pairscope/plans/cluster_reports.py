@@ -73,7 +73,8 @@ def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLUSTER_PROFILES_SQL = f"""
-SELECT cluster_no AS cluster, count(distance) AS n_members, coalesce(sum(num), 0)::BIGINT AS total_num,
+SELECT cluster_no AS cluster, count(distance) AS n_members,
+       coalesce(sum(num), 0)::BIGINT AS total_num,
        avg(distance) AS mean_distance, max(distance) AS max_distance,
        first(site ORDER BY num DESC, site) FILTER (site IS NOT NULL AND num IS NOT NULL) AS top_site
 FROM {centers_sql(EUCLIDEAN, 50)} LEFT JOIN {_MEMBERS_SQL} m ON m.cluster = cluster_no
@@ -95,7 +96,8 @@ def cluster_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLUSTER_OUTLIERS_SQL = f"""
-SELECT cluster, row_number() OVER (PARTITION BY cluster ORDER BY distance DESC, input_id)::INT AS rank,
+SELECT cluster,
+       row_number() OVER (PARTITION BY cluster ORDER BY distance DESC, input_id)::INT AS rank,
        input_id, ip, distance, avg(distance) OVER (PARTITION BY cluster) AS mean_distance
 FROM {nearest_sql("ip_vectors", "input_id", COSINE, 50)}
 QUALIFY rank <= {OUTLIERS_PER_CLUSTER}
@@ -122,7 +124,8 @@ def cluster_traffic_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TRAFFIC_MATRIX_SQL = f"""
 SELECT *, n_rows::DOUBLE * sum(n_rows) OVER () / sum(n_rows) OVER (PARTITION BY ip_cluster)
-                                               / sum(n_rows) OVER (PARTITION BY site_cluster) AS lift
+                                               / sum(n_rows) OVER (PARTITION BY site_cluster)
+                                               AS lift
 FROM (
     SELECT a.cluster AS ip_cluster, s.cluster AS site_cluster, count(*) AS n_rows
     FROM impressions
@@ -220,7 +223,9 @@ GROUP BY k
 
 def clustering_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far Euclidean and cosine assignment of the addresses agree, for each set of centres."""
-    centers = read_table(spark, data_dir, "start_centers").where(has_direction("center", STORED_DIM))
+    centers = read_table(spark, data_dir, "start_centers").where(
+        has_direction("center", STORED_DIM)
+    )
     models = collect_models(centers, STORED_DIM, EUCLIDEAN)
     return metric_agreement(read_table(spark, data_dir, "ip_vectors"), models, STORED_DIM)
 
@@ -281,4 +286,6 @@ def _members(valid_lines: DataFrame, model: Centers) -> DataFrame:
 
 def _clustered(spark: SparkSession, data_dir: str, table: str, k: int) -> DataFrame:
     """The rows of a vector table that have a cluster among ``k`` supplied spherical centres."""
-    return assign_points(read_table(spark, data_dir, table), start_model(spark, data_dir, k, COSINE))
+    return assign_points(
+        read_table(spark, data_dir, table), start_model(spark, data_dir, k, COSINE)
+    )

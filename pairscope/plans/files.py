@@ -50,7 +50,8 @@ def scan_vectors_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PARSED_VECTORS_SQL = f"""
-SELECT file_name, site, meta, {complete_sql("p.vector")} AS valid, if(valid, p.vector, NULL) AS vector
+SELECT file_name, site, meta, {complete_sql("p.vector")} AS valid,
+       if(valid, p.vector, NULL) AS vector
 FROM {PARSED_VECTOR_LINES_SQL} p
 """
 
@@ -126,7 +127,8 @@ FROM pair_lines
 
 def export_embeddings_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the site vectors with their view counts as embedding files, and read them back."""
-    views = read_table(spark, data_dir, "impressions").groupBy("site").agg(F.count("*").alias("num"))
+    traffic = read_table(spark, data_dir, "impressions")
+    views = traffic.groupBy("site").agg(F.count("*").alias("num"))
     sites = read_table(spark, data_dir, "site_vectors").join(views, "site", "left")
     folder = new_folder(spark, "site-embeddings")
     write_vector_files(sites.fillna({"num": 0}), folder, STORED_DIM)

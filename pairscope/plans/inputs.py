@@ -78,7 +78,8 @@ def decimal_sql(text: str) -> str:
     """SQL: a text's value as a finite decimal number, or null."""
     value = f"try_cast(trim({text}) AS DOUBLE)"
     pattern = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value}) THEN {value} END"
+    readable = f"regexp_full_match({text}, '{pattern}') AND isfinite({value})"
+    return f"CASE WHEN {readable} THEN {value} END"
 
 
 def points_sql(source: str, metric: str, vector: str = "vector") -> str:
@@ -89,7 +90,9 @@ def points_sql(source: str, metric: str, vector: str = "vector") -> str:
         return f"({rows})"
     return f"""(
         SELECT * REPLACE (list_transform(point, lambda x: x / norm) AS point)
-        FROM (SELECT *, sqrt(list_sum(list_transform(point, lambda x: x * x))) AS norm FROM ({rows}))
+        FROM (
+            SELECT *, sqrt(list_sum(list_transform(point, lambda x: x * x))) AS norm FROM ({rows})
+        )
         WHERE norm > 0
     )"""
 
@@ -101,7 +104,7 @@ def centers_sql(metric: str, k: int | None = None) -> str:
 
 
 def nearest_sql(source: str, key: str, metric: str, k: int | None = None) -> str:
-    """SQL: each point of ``source`` with ``k``, ``cluster`` and ``distance``, by trying all centres."""
+    """SQL: each point of ``source`` with ``k``, ``cluster`` and ``distance``, by brute force."""
     distance = (
         "1 - list_dot_product(p.point, c.point)"
         if metric == COSINE

@@ -66,7 +66,9 @@ HAVING count(*) > {HEAVY_SHARE} * (SELECT count(*) FROM impressions)
 def salt_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each view with the sub-key that spreads it if its site is hot."""
     views = read_table(spark, data_dir, "impressions").select("imp_id", "site")
-    return skew.salt_hot_keys(views, _frequent_sites(spark, data_dir), salt_by=["imp_id"], seed=SEED)
+    return skew.salt_hot_keys(
+        views, _frequent_sites(spark, data_dir), salt_by=["imp_id"], seed=SEED
+    )
 
 
 def replicate_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,7 +80,9 @@ FROM id_pairs LEFT JOIN ip_vectors USING (input_id) LEFT JOIN site_vectors USING
 
 def init_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Starting parameters of 400 values for every id of the stored model."""
-    return initial_rows(use_all_cores(stored_model(spark, data_dir).select("side", "id")), seed=SEED)
+    return initial_rows(
+        use_all_cores(stored_model(spark, data_dir).select("side", "id")), seed=SEED
+    )
 
 
 def extend_embedding_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +93,7 @@ def extend_embedding_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embed_new_ips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vectors for the addresses that the stored model lacks, learned from their views, as stored."""
+    """Vectors learned from the views of the addresses that the stored model lacks, as stored."""
     known = read_table(spark, data_dir, "ip_vectors").where(is_complete("vector", STORED_DIM))
     labelled = look_up(
         read_table(spark, data_dir, "impressions").select("ip", "site").dropna(),

@@ -49,7 +49,7 @@ def top_sites_per_ip_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     addresses = read_table(spark, data_dir, "ip_vectors").where(complete)
     sites = read_table(spark, data_dir, "site_vectors").where(complete & is_finite("bias"))
     matches = best_matches(
-        addresses.select("ip", F.array_append("vector", F.lit(1).cast("float"))).toDF("query", "vector"),
+        addresses.select("ip", F.expr("array_append(vector, 1F)")).toDF("query", "vector"),
         sites.select("site", F.array_append("vector", F.col("bias"))).toDF("item", "vector"),
         STORED_DIM + 1,
         LIKELY_SITES,

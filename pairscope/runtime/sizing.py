@@ -12,6 +12,7 @@ from pairscope.runtime.workspace import checkpoint
 
 _SMALL_INPUT_BYTES = 256 << 20
 _ROW_OVERHEAD_BYTES = 32
+_TASKS_PER_CORE = 4
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -24,6 +25,12 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, n_pieces: int) -> int:
+    """One task per piece of work, unless that is far more than the cluster's shuffles have."""
+    most = max(shuffle_tasks(spark), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    return max(1, min(n_pieces, most))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which starts from the sizes of the files read."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -63,8 +63,9 @@ class RunningCenters(StreamJob):
         sums, sizes = vectors * sizes[:, None] + arrived.sums, sizes + arrived.sizes
         vectors[grown] = sums[grown] / sizes[grown, None]
 
+        centers = replace(model, vectors=vectors).to_frame(self.spark, n_points=sizes)
         tables = {
-            "centers": replace(model, vectors=vectors).to_frame(self.spark, n_points=sizes).coalesce(1),
+            "centers": centers.coalesce(1),
             "set_aside": parsed.where("NOT valid").select("file_name", "line"),
         }
         saved = save_snapshot(self.spark, f"{self.output}/model/batch={batch_id}", tables)
@@ -79,7 +80,9 @@ class RunningCenters(StreamJob):
 
     def _latest(self) -> tuple[int, Centers, np.ndarray]:
         """The last batch in the saved model, its centres and their numbers of points."""
-        batch_id, saved = next(newest_first(self.spark, f"{self.output}/model", "batch"), (-1, None))
+        batch_id, saved = next(
+            newest_first(self.spark, f"{self.output}/model", "batch"), (-1, None)
+        )
         if saved is None:
             return batch_id, self._start, np.zeros(len(self._start), dtype=np.int64)
         rows = saved.table("centers").toArrow().sort_by("cluster")

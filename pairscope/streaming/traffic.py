@@ -25,7 +25,9 @@ class HotSites(StreamJob):
     output_mode = "update"
     stateful = True
 
-    def __init__(self, spark: SparkSession, output: str, threshold: int = FREQUENT_THRESHOLD) -> None:
+    def __init__(
+        self, spark: SparkSession, output: str, threshold: int = FREQUENT_THRESHOLD
+    ) -> None:
         super().__init__(spark, output)
         self._threshold = threshold
         self._hot = KeyedTable(
@@ -75,7 +77,8 @@ class HourlyHotSites(StreamJob):
         self._hours = KeyedTable(
             spark,
             f"{output}/hours",
-            "hour_start timestamp, hour_views bigint, hot array<struct<site:string,n_views:bigint>>",
+            "hour_start timestamp, hour_views bigint,"
+            " hot array<struct<site: string, n_views: bigint>>",
             lambda rows: rows.groupBy("hour_start").agg(
                 F.max("hour_views").alias("hour_views"), F.max_by("hot", "hour_views").alias("hot")
             ),
@@ -145,7 +148,12 @@ class ScoredPairs(StreamJob):
     """Keep each address and site pair's count, latest view and score under a static model."""
 
     def __init__(
-        self, spark: SparkSession, output: str, ip_vectors: DataFrame, site_vectors: DataFrame, dim: int
+        self,
+        spark: SparkSession,
+        output: str,
+        ip_vectors: DataFrame,
+        site_vectors: DataFrame,
+        dim: int,
     ) -> None:
         super().__init__(spark, output)
         self._model = (ip_vectors, site_vectors, dim)
@@ -154,7 +162,9 @@ class ScoredPairs(StreamJob):
             f"{output}/pairs",
             "ip string, site string, num bigint, dot double, last_ts timestamp",
             lambda rows: rows.groupBy("ip", "site").agg(
-                F.sum("num").alias("num"), F.max("dot").alias("dot"), F.max("last_ts").alias("last_ts")
+                F.sum("num").alias("num"),
+                F.max("dot").alias("dot"),
+                F.max("last_ts").alias("last_ts"),
             ),
         )
 

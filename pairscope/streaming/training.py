@@ -14,10 +14,9 @@ from pairscope.operators.embeddings.parameters import PARAMETERS, label_space, s
 from pairscope.operators.embeddings.training import (
     SHARDED,
     TrainingSettings,
-    TrainingState,
     count_ids,
     deal_examples,
-    sharded_legs,
+    train_sharded,
 )
 from pairscope.operators.ordering import top_per_group
 from pairscope.operators.progress import (
@@ -100,7 +99,9 @@ class ContinuousTraining(StreamJob):
     as you would a checkpoint interval.
     """
 
-    def __init__(self, spark: SparkSession, output: str, settings: TrainingSettings = SHARDED) -> None:
+    def __init__(
+        self, spark: SparkSession, output: str, settings: TrainingSettings = SHARDED
+    ) -> None:
         super().__init__(spark, output)
         self._settings = replace(settings, epochs=1, max_steps=None, min_legs=1)
 
@@ -120,8 +121,9 @@ class ContinuousTraining(StreamJob):
         settings = replace(self._settings, draw=batch_id)
         examples, available, waiting = _fill_batches(counted, settings)
         with Scratch(self.spark, "training") as scratch:
-            start = TrainingState(packed)
-            *_, state = start, *sharded_legs(examples, available, n_labels, settings, scratch, start)
+            state = train_sharded(
+                examples, n_labels, settings, scratch, packed, available=available
+            )
             save_model(
                 no_rows(self.spark, PACKED) if state.packed is None else state.packed,
                 f"{self.output}/checkpoints/batch={batch_id}",

@@ -30,7 +30,8 @@ def cost_after_a_step(
     weights = np.ones(len(points)) if weights is None else weights
     clusters = (labels == label for label in np.unique(labels))
     means = np.array([np.average(points[own], axis=0, weights=weights[own]) for own in clusters])
-    return all_distances(points, unit(means) if spherical else means, spherical).min(axis=1) @ weights
+    centers = unit(means) if spherical else means
+    return all_distances(points, centers, spherical).min(axis=1) @ weights
 
 
 def lloyd(
@@ -71,7 +72,8 @@ class Embeddings:
             if row["side"] == "input":
                 self.inputs[row["id"]] = np.array(row["vector"])
             else:
-                self.labels[row["id"]], self.biases[row["id"]] = np.array(row["vector"]), row["bias"]
+                self.labels[row["id"]] = np.array(row["vector"])
+                self.biases[row["id"]] = row["bias"]
 
     def losses(self, pairs: Sequence[tuple[int, int]]) -> np.ndarray:
         """Each pair's cross-entropy over all labels."""

@@ -16,7 +16,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     # Started elsewhere, Python workers cannot import the package, just as on a cluster.
     with pytest.MonkeyPatch.context() as patch:
         patch.chdir(tmp_path_factory.mktemp("session"))
-        session = create_session("tests", local_cores=4)
+        session = create_session("tests", 4, {"spark.stage.maxConsecutiveAttempts": "20"})
     session.sparkContext.setLogLevel("OFF")
     return session
 

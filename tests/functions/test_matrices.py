@@ -20,7 +20,8 @@ ROWS = np.arange(12.0).reshape(4, 3)
 def test_sliced_chunked_and_empty_columns_read_back(encode, decode):
     column = encode(ROWS)
     assert decode(column[1:3], 3).tolist() == ROWS[1:3].tolist()
-    assert decode(pa.chunked_array([column[2:], column[:1]]), 3).tolist() == ROWS[[2, 3, 0]].tolist()
+    chunked = pa.chunked_array([column[2:], column[:1]])
+    assert decode(chunked, 3).tolist() == ROWS[[2, 3, 0]].tolist()
     assert decode(encode(ROWS[:, :2]), 2).tolist() == ROWS[:, :2].tolist()
     assert decode(encode(ROWS[:0]), 3).shape == (0, 3)
 

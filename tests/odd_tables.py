@@ -32,7 +32,9 @@ _ODD_PAIRS = [
     *("", "\t", "3\t", "\t4", " \t4", "1\t2\t3", "7", "1.0\t2", " +007\t-0 ", "5\t-1", "x\t1"),
     *("2147483648\t1", "-2147483648\t1", "1\t\N{FULLWIDTH DIGIT TWO}", "1\t2\x85", '"1"\t2'),
 ]
-_ODD_NUMBERS = ["", " 1e-3 ", "+.5", "5.", "1E+2", "nan", "inf", "1d", "1e999", "0,25", "1e", "0x1p3"]
+_ODD_NUMBERS = [
+    "", " 1e-3 ", "+.5", "5.", "1E+2", "nan", "inf", "1d", "1e999", "0,25", "1e", "0x1p3"
+]
 _LOADABLE_SCORES = [
     *("", "\t\t\t", 'a\t"b\tc"\t1\t0', '"a"\t"say ""hi"""\t"2"\t" 1e-2 "', '""\tNULL\t\t-.5'),
     *('a\\\tb"c\t +3 \t1.', " a \tb\t-9223372036854775808\t", "a\tb\t\t2", "a\tb\t1\t"),
@@ -46,7 +48,7 @@ _BAD_MEMBERS = ["site\tnum\tcluster", 'a\t"1"\t2', "a\t1", "a\t1\t2\t", '"a\tb"\
 
 
 def write_odd_tables(folder: Path) -> str:
-    """Write all tables. One site, one file and one copied view each hold about a third of theirs."""
+    """Write all tables. One site, one file and one copied view each hold a third of theirs."""
     chance = random.Random(7)
     tables = {
         "impressions": _views(chance),
@@ -139,7 +141,9 @@ def _site_vectors(chance: random.Random) -> Iterator[tuple]:
 def _id_pairs(chance: random.Random) -> Iterator[tuple]:
     for number in range(1500):
         input_id = chance.choice([*range(0, 80, 2), 1, -1, None])
-        yield number**3 - 50, _skewed(chance, FILES), input_id, _skewed(chance, [*range(40), -1, None])
+        yield number**3 - 50, _skewed(chance, FILES), input_id, _skewed(
+            chance, [*range(40), -1, None]
+        )
 
 
 def _step_log(chance: random.Random) -> Iterator[tuple]:

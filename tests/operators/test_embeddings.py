@@ -6,7 +6,6 @@ import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from pairscope.functions.matrices import to_vectors
 from pairscope.operators.embeddings import lanes
@@ -95,7 +94,9 @@ def test_a_step_worked_by_hand(spark):
         *[[1.107821, -0.120114, 0], [-0.046401, 1.030934, 0], [-0.022928, 0.045331, -0.277597]],
         *[[0.589398, -0.1, 0.289398], [-0.366470, 0.554669, -0.011801], [0, 0, 0]],
     ]
-    np.testing.assert_allclose([[*row.vector, row.bias or 0] for row in stepped], expected, atol=1e-6)
+    np.testing.assert_allclose(
+        [[*row.vector, row.bias or 0] for row in stepped], expected, atol=1e-6
+    )
     assert [row.touched for row in stepped] == [True] * 5 + [False]
 
 
@@ -120,7 +121,9 @@ def test_one_lane_is_exact_sgd(spark, grow, replicas):
 
 def test_merged_lanes_come_close_to_running_them_in_turn(spark):
     random, objective = np.random.default_rng(2), Objective(5, 12, 1.0, 0, False, report_every=99)
-    placed = {(lane, lane, n): random_batch(random, 12, 12, 32) for lane in range(12) for n in range(15)}
+    placed = {
+        (lane, lane, n): random_batch(random, 12, 12, 32) for lane in range(12) for n in range(15)
+    }
     pairs = [pair for batch in placed.values() for pair in batch["pairs"]]
     start = random_model(spark, 12, 12, 5)
 
@@ -179,7 +182,9 @@ def test_extending_twice_adds_nothing(spark):
 
 
 def test_the_latest_checkpoint_returns_damaged_values_unchanged(spark, tmp_path):
-    rows = [("input", 0, None, None), ("label", 0, [None, math.inf], math.nan), ("label", 1, [], 1.0)]
+    rows = [
+        ("input", 0, None, None), ("label", 0, [None, math.inf], math.nan), ("label", 1, [], 1.0)
+    ]
     model = spark.createDataFrame(rows, MODEL)
     assert latest_checkpoint(spark, str(tmp_path)) is None
     save_checkpoint(model, str(tmp_path), 1000)

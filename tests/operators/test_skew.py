@@ -25,7 +25,9 @@ keyed_rows = st.lists(
 
 @pytest.fixture
 def many_tasks(spark, no_broadcast):
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "16", MERGE_SMALL_TASKS: "false"}):
+    with session_settings(
+        spark, {"spark.sql.shuffle.partitions": "16", MERGE_SMALL_TASKS: "false"}
+    ):
         yield spark
 
 
@@ -56,10 +58,14 @@ def test_join_equals_nested_loops(spark, left, right, threshold, spread, null_sa
 
 
 def test_left_join_with_maps_and_unequal_key_types(spark):
-    left = spark.createDataFrame([(1, {"k": 1}), (1, {}), (2, None), (2, {})], "key int, m map<string,int>")
+    left = spark.createDataFrame(
+        [(1, {"k": 1}), (1, {}), (2, None), (2, {})], "key int, m map<string,int>"
+    )
     right = spark.createDataFrame([(1, [1.5])], "key bigint, xs array<double>")
     joined = skew.salted_join(left, right, hot_keys.find_hot_keys(left, ["key"], 1), 3, how="left")
-    assert sorted(map(repr, joined.collect())) == sorted(map(repr, left.join(right, "key", "left").collect()))
+    assert sorted(map(repr, joined.collect())) == sorted(
+        map(repr, left.join(right, "key", "left").collect())
+    )
 
 
 @pytest.mark.parametrize("hot_side", ["left", "right"])
@@ -94,7 +100,9 @@ def test_an_estimate_finds_the_keys_far_above_the_threshold(spark):
 
 def test_lookups_spread_hot_keys_and_keep_unmatched_rows(many_tasks, monkeypatch):
     monkeypatch.setattr(skew, "HOT_THRESHOLD", 100)
-    rows = many_tasks.range(3000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END key")
+    rows = many_tasks.range(3000).selectExpr(
+        "id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END key"
+    )
     table = many_tasks.range(1500).selectExpr("id key", "-id value")
     found = skew.look_up(rows, "left", key=table)
     assert bag(found) == bag(rows.join(table, "key", "left").select(found.columns))
@@ -109,6 +117,10 @@ def test_a_small_right_side_leaves_the_left_unshuffled(spark, capsys):
 
 def test_frequent_values_survive_a_long_tail_of_rare_ones(spark):
     number = F.col("id")
-    value = F.when(number < 201, "early").when(number < 401, "at the limit").when(number % 50 != 0, number.cast("string"))
-    found = hot_keys.frequent_values(spark.range(20_000).select(value.alias("v")), ["v"], share=0.01)
+    value = F.when(number < 201, "early").when(number < 401, "at the limit").when(
+        number % 50 != 0, number.cast("string")
+    )
+    found = hot_keys.frequent_values(
+        spark.range(20_000).select(value.alias("v")), ["v"], share=0.01
+    )
     assert bag(found) == {("v", "early", 201): 1, ("v", None, 391): 1}

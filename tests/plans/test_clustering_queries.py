@@ -43,7 +43,9 @@ def test_fit_from_supplied_centers_equals_brute_force(spark, folder, query, metr
     per_center = rows[rows.pos == 0]
     assert list(per_center[number]) == list(expected)
     assert rows.value.to_numpy() == pytest.approx(centers.ravel())
-    assert list(per_center.n_points) == list(np.bincount(distances.argmin(1), minlength=len(centers)))
+    assert list(per_center.n_points) == list(
+        np.bincount(distances.argmin(1), minlength=len(centers))
+    )
     assert set(rows.iterations) == {iterations}
     assert rows[cost].to_numpy() == pytest.approx(distances.min(axis=1).sum())
 
@@ -55,7 +57,8 @@ def test_random_start_settles_near_the_supplied_start(spark, data_dir):
 
     assert set(rows.cluster) <= set(range(50))
     total = rows.distance.sum()
-    assert cost_after_a_step(points, rows.cluster.to_numpy(), False) == pytest.approx(total, rel=1e-3)
+    after_a_step = cost_after_a_step(points, rows.cluster.to_numpy(), False)
+    assert after_a_step == pytest.approx(total, rel=1e-3)
     assert total <= 1.25 * all_distances(points, np.array(list(warm.values())), False).min(1).sum()
 
 

@@ -60,11 +60,14 @@ def test_likely_sites(spark, folder):
 
 
 def test_score_quantiles(spark, folder):
-    sql = f"SELECT site, list(dot) AS dots FROM {scores.SCORED_VIEWS_SQL} WHERE dot NOTNULL GROUP BY 1"
+    scored = f"{scores.SCORED_VIEWS_SQL} WHERE dot NOTNULL"
+    sql = f"SELECT site, list(dot) AS dots FROM {scored} GROUP BY site"
     expected = {row["site"]: np.array(row["dots"]) for row in run_sql(folder, sql).to_pylist()}
 
     rows = scores.score_quantiles_approx(spark, folder).collect()
-    assert {row.site: row.n_scored for row in rows} == {s: len(dots) for s, dots in expected.items()}
+    assert {row.site: row.n_scored for row in rows} == {
+        s: len(dots) for s, dots in expected.items()
+    }
     for row in rows:
         dots = expected[row.site]
         assert row.p05 <= row.p50 <= row.p95
@@ -87,7 +90,9 @@ def test_full_softmax_loss(spark, folder):
 
     rows = training.full_softmax_loss_approx(spark, folder).collect()
     assert {row.input_id: row.n_pairs for row in rows} == {x: len(v) for x, v in expected.items()}
-    assert [row.loss for row in rows] == pytest.approx([np.mean(expected[r.input_id]) for r in rows])
+    assert [row.loss for row in rows] == pytest.approx(
+        [np.mean(expected[r.input_id]) for r in rows]
+    )
 
 
 def test_new_addresses_get_vectors_that_explain_their_views(spark, folder):

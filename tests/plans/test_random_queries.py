@@ -61,7 +61,9 @@ def test_extension_keeps_stored_rows_and_numbers_new_names(spark, folder):
         SELECT side, name, row_number() OVER (PARTITION BY side ORDER BY count(*) DESC, name)
                            + (SELECT max(id) FROM {STORED_MODEL_SQL} m WHERE m.side = n.side) AS id,
                if(side = 'label', 0, NULL)::FLOAT AS bias
-        FROM (SELECT unnest(['input', 'label']) AS side, unnest([ip, site]) AS name FROM impressions) n
+        FROM (
+            SELECT unnest(['input', 'label']) AS side, unnest([ip, site]) AS name FROM impressions
+        ) n
         ANTI JOIN {STORED_MODEL_SQL} USING (side, name)
         WHERE name IS NOT NULL
         GROUP BY side, name

@@ -55,7 +55,9 @@ def test_upserts_merge_fold_and_ignore_replays(spark, tmp_path):
     table = counts_table(spark, tmp_path, fold_every=3)
     assert table.read().collect() == []
     for version in (0, 1, 1, 2, 3, 3, 4):
-        table.upsert(spark.createDataFrame([(None, 1), (None, 1), (str(version), 5)], COUNTS), version)
+        table.upsert(
+            spark.createDataFrame([(None, 1), (None, 1), (str(version), 5)], COUNTS), version
+        )
     assert bag(table.read()) == {(None, 10): 1, **{(str(version), 5): 1 for version in range(5)}}
     assert not any("version=2" in path for path in table.read().inputFiles())
 

@@ -98,7 +98,9 @@ def test_labelled_vectors(spark, odd_dir, tmp_path, table):
 
 
 def test_running_centers(spark, odd_dir, tmp_path, table):
-    job = dying_once(RunningCenters(spark, str(tmp_path), start_model(spark, odd_dir, 50, EUCLIDEAN)))
+    job = dying_once(
+        RunningCenters(spark, str(tmp_path), start_model(spark, odd_dir, 50, EUCLIDEAN))
+    )
     centers = replay_files(job, table("vector_lines"), waves=2).collect()
     n_valid = len(run_sql(odd_dir, f"FROM ({files.PARSED_VECTORS_SQL}) WHERE valid"))
     assert job.restarted and sum(center.n_points for center in centers) == n_valid
