@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -26,6 +26,18 @@ def max_centers(dim: int) -> int:
     return MAX_CENTER_BYTES // (8 * dim)
 
 
+def in_waves(ks: Iterable[int], dim: int) -> Iterator[list[int]]:
+    """Split values of K into rising groups whose centres may be sent to the tasks together."""
+    wave: list[int] = []
+    for k in sorted(set(ks)):
+        if wave and sum(wave) + k > max_centers(dim):
+            yield wave
+            wave = []
+        wave.append(k)
+    if wave:
+        yield wave
+
+
 def is_point(vector: str, dim: int, metric: str) -> Column:
     """Whether a vector has a distance under ``metric``."""
     if metric not in (EUCLIDEAN, COSINE):

@@ -95,14 +95,15 @@ def best_matches(
     copies = [F.xxhash64("vector"), "vector"]
     items = checkpoint(top_per_group(items, copies, ["item"], top).drop("rank"))
     trial = _some_vectors(queries, "query", "vector", _TRIAL_QUERIES, dim, seed)
-    n_items = items.count()
+    key_bytes = F.octet_length(F.col("item").cast("string"))
+    n_items, mean_key_bytes = items.agg(F.count("*"), F.avg(key_bytes)).first()
     if n_items == 0 or len(trial) == 0:
         return queries.sparkSession.createDataFrame([], schema)
 
     cells, items = _form_cells(items, n_items, trial, top, seed)
     cells = replace(cells, probes=_probes_needed(cells, items, trial, recall))
     log.info("probing %d of %d cells per query", cells.probes, len(cells.sizes))
-    capacity = max(1, shard_bytes // (8 * dim))
+    capacity = max(1, shard_bytes // (8 * dim + math.ceil(mean_key_bytes)))
     if n_items <= capacity:
         return _search_broadcast(queries, items, cells, schema)
     return _search_shards(queries, items, cells, trial, capacity, schema)

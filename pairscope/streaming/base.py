@@ -19,7 +19,10 @@ def stream_table(
 
 
 def stream_lines(spark: SparkSession, glob: str, max_files: int | None = None) -> DataFrame:
-    """The lines of text files as they arrive, with the columns of ``scan_lines``."""
+    """The lines of text files as they arrive, with the columns of ``scan_lines``.
+
+    ``max_files`` counts pieces, so leave it out if a file in pieces must come in one batch.
+    """
     return scan_lines(_reader(spark, max_files), glob)
 
 
