@@ -13,10 +13,13 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows planning fivefold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every leg of training and every micro-batch needs the same few hundred generated classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 _LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # A local disk lists thousands of folders in less time than a listing job takes to start.

@@ -20,11 +20,15 @@ WAVES = 3
 
 
 def replay_table(job: StreamJob, rows: DataFrame, arrival: str, waves: int = WAVES) -> DataFrame:
-    """Feed ``rows`` to ``job`` in equal spans of the timestamp ``arrival``; return its result."""
+    """Feed ``rows`` to ``job`` by their timestamp ``arrival``, in waves of about equal size.
+
+    Rows without an arrival come last. Returns the job's result.
+    """
     spark, folder = rows.sparkSession, new_folder(rows.sparkSession, "replay")
-    seconds = F.unix_seconds(arrival)
-    first, last = (bound or 0 for bound in rows.agg(F.min(seconds), F.max(seconds)).first())
-    wave = F.floor((F.coalesce(seconds, F.lit(last)) - first) * waves / (last - first + 1))
+    seconds, shares = F.unix_seconds(arrival), [done / waves for done in range(1, waves + 1)]
+    ends = rows.agg(F.percentile_approx(seconds, shares, accuracy=100)).first()[0] or []
+    passed = sum(((seconds > end).cast("int") for end in ends[:-1]), F.lit(0))
+    wave = F.coalesce(passed, F.lit(waves - 1))
     rows.withColumn("wave", wave).write.partitionBy("wave").parquet(f"{folder}/waiting")
     make_folder(spark, f"{folder}/inbox")
     return _feed(job, stream_table(spark, f"{folder}/inbox", rows.schema), folder, waves)

@@ -85,10 +85,14 @@ class HourlyHotSites(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        delay = int(self._max_delay.total_seconds())
+        # A watermark starts in 1970, and would silently drop a view with an unset log time.
+        arrival = F.greatest("logged_at", F.timestamp_seconds(F.lit(delay + 1))).alias("arrival")
         return (
-            stream.select("imp_id", "ts", "logged_at", "site")
-            .withWatermark("logged_at", f"{int(self._max_delay.total_seconds())} seconds")
-            .dropDuplicates(["imp_id", "logged_at"])
+            stream.select("imp_id", "ts", "logged_at", "site", arrival)
+            .withWatermark("arrival", f"{delay} seconds")
+            .dropDuplicates(["imp_id", "arrival"])
+            .drop("arrival")
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
