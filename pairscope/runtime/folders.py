@@ -56,13 +56,13 @@ def read_document(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_document(spark: SparkSession, path: str, text: str) -> None:
+def publish_document(spark: SparkSession, path: str, content: str | bytes) -> None:
     """Create a small file that readers see either whole or not at all."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     system, location = locate(spark, draft)
     stream = system.create(location, False)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(content.encode("utf-8") if isinstance(content, str) else content)
     finally:
         stream.close()
     rename(spark, draft, path)
