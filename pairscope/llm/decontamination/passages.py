@@ -157,7 +157,7 @@ def _joined(
     """Join the ranges of words that overlap or touch within one text."""
     firsts, ends = np.sort(firsts), np.sort(ends)
     apart = np.ones(len(firsts) + 1, dtype=bool)
-    apart[1:-1] = (firsts[1:] > ends[:-1]) | np.isin(firsts[1:], text_starts)
+    apart[1:-1] = firsts[1:] + np.isin(firsts[1:], text_starts) > ends[:-1]
     return firsts[apart[:-1]], ends[apart[1:]]
 
 
