@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pairscope.llm.batches import (
     apply_kernel,
     as_binary,
+    as_lists,
     clean_text,
     join_lists,
     offsets_of,
@@ -28,14 +29,13 @@ from pairscope.llm.batches import (
     utf8,
 )
 from pairscope.llm.bpe.lexicon import Lexicon, compile_lexicon
-from pairscope.llm.bpe.merging import MERGED_AWAY, Memo, merge_in_place
+from pairscope.llm.bpe.merging import MERGED_AWAY, MergeTable, merge_in_place
 from pairscope.llm.bpe.splitting import WordSplitter
 from pairscope.llm.bpe.vocabulary import Vocabulary, byte_alphabet, read_vocabulary
 from pairscope.runtime.folders import publish_document
 from pairscope.runtime.workspace import new_folder
 
-_LONGEST_ENTRY_BYTES = 32
-_REMEMBERED = 1 << 17
+_SHORT_WORD_BYTES = 30
 _COUNTS_HELD = 1 << 19
 
 
@@ -54,7 +54,7 @@ def build_lexicon(
     tokenizer. ``folder`` defaults to a new one under the shared folder.
     """
     spark, vocabulary = docs.sparkSession, _read_plain_vocabulary(tokenizer_file)
-    splitter, merger = WordSplitter(vocabulary.special_pattern), _WordMerger(vocabulary)
+    splitter = WordSplitter(vocabulary.special_pattern)
     frequent = (
         docs.select(clean_text(text))
         .mapInArrow(lambda batches: _count_words(batches, splitter), "word binary, n long")
@@ -64,7 +64,8 @@ def build_lexicon(
         .orderBy(F.desc("n"), "word")
         .limit(max_words)
     )
-    entries = {word: merger.ids_of(word) for word in frequent.toArrow()["word"].to_pylist()}
+    words = frequent.toArrow()["word"].combine_chunks()
+    entries = dict(zip(words.to_pylist(), WordMerger(vocabulary).ids_of(words).to_pylist()))
     path = f"{folder or new_folder(spark, 'lexicon')}/lexicon-{uuid.uuid4().hex}.bin"
     publish_document(spark, path, compile_lexicon(entries))
     return path
@@ -108,17 +109,15 @@ class Encoder:
     def __init__(self, tokenizer_file: str) -> None:
         vocabulary = _read_plain_vocabulary(tokenizer_file)
         self._splitter = WordSplitter(vocabulary.special_pattern)
-        self._merged = Memo(_WordMerger(vocabulary).ids_of, _REMEMBERED)
+        self._merger = WordMerger(vocabulary)
 
     def encode(self, texts: pa.Array, lexicon: Lexicon) -> pa.Array:
         words, offsets = self._splitter.split(texts)
         coded = words.dictionary_encode()
         listed, known = lexicon.look_up(coded.dictionary)
-        unseen = coded.dictionary.filter(~known).to_numpy(zero_copy_only=False)
-        merged = pa.array([self._merged[word] for word in unseen], listed.type)
-        places = np.where(known, np.arange(len(known)), len(known) + np.cumsum(~known) - 1)
-        word_ids = pa.concat_arrays([listed, merged]).take(places[coded.indices.to_numpy()])
-        return join_lists(word_ids, offsets)
+        merged = self._merger.ids_of(coded.dictionary.filter(~known))
+        word_ids = _interleaved(known, listed.filter(known), merged)
+        return join_lists(word_ids.take(coded.indices), offsets)
 
 
 class Decoder:
@@ -144,18 +143,41 @@ class Decoder:
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
 
-class _WordMerger:
+class WordMerger:
+    """Merges words from their bytes: the short ones side by side, and each long one by itself."""
+
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self._merges = vocabulary.merges
-        self._byte_ids = [vocabulary.ids[character] for character in byte_alphabet()]
+        self._merges, self._table = vocabulary.merges, MergeTable(vocabulary.merges)
+        self._byte_ids = np.array([vocabulary.ids[c] for c in byte_alphabet()], dtype=np.int32)
         self._special_ids = {text.encode(): i for text, i in vocabulary.special_ids.items()}
 
-    def ids_of(self, word: bytes) -> tuple[int, ...]:
+    def ids_of(self, words: pa.Array) -> pa.ListArray:
+        is_special = pc.is_in(words, pa.array(self._special_ids, words.type))
+        is_short = pc.binary_length(words).to_numpy() <= _SHORT_WORD_BYTES
+        usual = is_short & ~is_special.to_numpy(zero_copy_only=False)
+
+        data, offsets = utf8(words.filter(usual))
+        filled = np.arange(_SHORT_WORD_BYTES) < np.diff(offsets)[:, None]
+        symbols = np.full(filled.shape, MERGED_AWAY, dtype=np.int32)
+        symbols[filled] = self._byte_ids[np.frombuffer(data, np.uint8)]
+        merged = self._table.merge(symbols)
+        left = merged != MERGED_AWAY
+        short = as_lists(offsets_of(left.sum(axis=1)), merged[left])
+        others = [self._merge_alone(word) for word in words.filter(~usual).to_pylist()]
+        return _interleaved(usual, short, pa.array(others, short.type))
+
+    def _merge_alone(self, word: bytes) -> list[int]:
         if word in self._special_ids:
-            return (self._special_ids[word],)
-        symbols = [self._byte_ids[byte] for byte in word]
+            return [self._special_ids[word]]
+        symbols = self._byte_ids[np.frombuffer(word, np.uint8)].tolist()
         merge_in_place(symbols, self._merges)
-        return tuple(symbol for symbol in symbols if symbol != MERGED_AWAY)
+        return [symbol for symbol in symbols if symbol != MERGED_AWAY]
+
+
+def _interleaved(mask: np.ndarray, marked: pa.Array, unmarked: pa.Array) -> pa.Array:
+    """The values of ``marked`` in the places where ``mask`` holds, and the others in between."""
+    places = np.where(mask, np.cumsum(mask), len(marked) + np.cumsum(~mask)) - 1
+    return pa.concat_arrays([marked, unmarked]).take(places)
 
 
 def _read_plain_vocabulary(path: str) -> Vocabulary:
@@ -183,7 +205,7 @@ def _count_words(
     for batch in batches:
         for texts in slices(batch[0]):
             words, counts = splitter.split(texts)[0].value_counts().flatten()
-            short = pc.less_equal(pc.binary_length(words), _LONGEST_ENTRY_BYTES)
+            short = pc.less_equal(pc.binary_length(words), _SHORT_WORD_BYTES)
             held.append(pa.table({"word": words, "n": counts}).filter(short))
             if sum(map(len, held)) > _COUNTS_HELD:
                 yield from summed(held).to_batches()

@@ -1,10 +1,12 @@
-"""Byte-pair merging of one word, with a heap of pairs over a linked list of symbols."""
+"""Byte-pair merging over a linked list of symbols: the lowest rank first, and then the leftmost."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sized
 from heapq import heapify, heappop, heappush
 
+import numpy as np
+
 # For each pair of symbols that merges: its rank, and the symbol that it becomes.
 Merges = dict[tuple[int, int], tuple[int, int]]
 
@@ -12,7 +14,7 @@ MERGED_AWAY = -1
 
 
 def merge_in_place(symbols: list[int], merges: Merges) -> int:
-    """Merge the pair of lowest rank, leftmost first, until none is left; return how many merged.
+    """Pop the pairs of one word from a heap and merge them; return how many merged.
 
     The left symbol of a pair becomes the merged one and the right becomes ``MERGED_AWAY``. A word
     of n symbols takes n log n steps, so even a text without a single space is merged whole.
@@ -38,6 +40,43 @@ def merge_in_place(symbols: list[int], merges: Merges) -> int:
     return n_merges
 
 
+class MergeTable:
+    """The same merging for many short words at once, as the rows of a matrix."""
+
+    def __init__(self, merges: Merges) -> None:
+        rules = np.array([(*pair, *rule) for pair, rule in sorted(merges.items())], dtype=np.int64)
+        left, right, ranks, results = rules.reshape(-1, 4).T
+        self._never = int(ranks.max(initial=0)) + 1
+        self._pairs = np.append(left << 32 | right, np.iinfo(np.int64).max)
+        self._ranks = np.append(ranks, self._never).astype(np.int32)
+        self._results = np.zeros(self._never, dtype=np.int32)
+        self._results[ranks] = results
+
+    def merge(self, words: np.ndarray) -> np.ndarray:
+        """The merged rows. ``MERGED_AWAY`` fills up the given ones, and the gaps in the result."""
+        padded = np.pad(words, ((0, 0), (1, 1)), constant_values=MERGED_AWAY)
+        symbols, width = padded.reshape(-1), padded.shape[1]
+        before, after = np.arange(-1, symbols.size - 1), np.arange(1, symbols.size + 1)
+        ranks = np.full(symbols.size, self._never, dtype=np.int32)
+        rows, changed = np.arange(len(words)), np.flatnonzero(symbols != MERGED_AWAY)
+        while len(rows):
+            ranks[changed] = self._rank(symbols[changed], symbols[after[changed]])
+            left = rows * width + ranks.reshape(-1, width)[rows].argmin(axis=1)
+            going = ranks[left] != self._never
+            rows, left = rows[going], left[going]
+            right = after[left]
+            symbols[left] = self._results[ranks[left]]
+            symbols[right], ranks[right] = MERGED_AWAY, self._never
+            after[left], before[after[right]] = after[right], left
+            changed = np.concatenate([before[left], left])
+        return padded[:, 1:-1]
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        wanted = left.astype(np.int64) << 32 | right
+        places = np.searchsorted(self._pairs, wanted)
+        return np.where(self._pairs[places] == wanted, self._ranks[places], self._never)
+
+
 class Memo(dict):
     """Remembers what ``compute`` gives for short words, and starts afresh when it is full."""
 
