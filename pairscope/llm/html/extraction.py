@@ -19,13 +19,15 @@ from pairscope.llm.html.parsing import Block, Step, parse_blocks
 
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
 _ARTICLE_TAGS = ("article", "main")
+_BOX_TAGS = ("article", "center", "div", "section")
 
 # The weight of a path outside the headline's article element, and outside its parent element.
 _OUTSIDE_ARTICLE, _OUTSIDE_OTHER = 0.01, 0.3
-# The share of a score that smoothing carries up to an element other than an article, and down
-# into an element. All tags but these structure running text, and pass the whole score down.
-_UPWARD = 0.3
-_DOWNWARD = {"div": 0.2, "center": 0.2, "section": 0.2, "article": 0.2, "h1": 2.0}
+# The factor for each of the first two boxes that a path enters from there. Comments lie deeper.
+_INSIDE_BOX, _BOXES_COUNTED = 0.6, 2
+# The share of a score that smoothing carries up out of an element other than into an article, down
+# into a box, and down to a headline. All other tags structure running text and pass on everything.
+_UPWARD, _INTO_BOX, _TO_HEADLINE = 0.3, 0.2, 2.0
 # A path with a larger share of its text in links is a menu.
 _MAX_LINK_SHARE = 0.6
 
@@ -60,7 +62,8 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     fused = [0.0] * len(paths)
     for path, found in on_path.items():
         fused[path] = _fused_ratios(found) * weights[path]
-    smoothed, least = _smoothed(paths, fused), threshold * max(fused)
+    least = min(threshold, 1.0) * max(fused)
+    smoothed = _smoothed(paths, fused, _chapters(paths, fused, least))
     return "\n".join(b.text for b in blocks if fused[b.path] and smoothed[b.path] >= least)
 
 
@@ -78,21 +81,44 @@ def _fused_ratios(blocks: list[Block]) -> float:
     return ((chars - linked) / nodes * marks / nodes) ** 0.5
 
 
-def _smoothed(paths: list[Step], fused: list[float]) -> list[float]:
+def _smoothed(paths: list[Step], fused: list[float], chapters: set[int]) -> list[float]:
     """Raise each score to the best one that reaches it through the tree of paths."""
-    held = [0.0] * len(paths)
+    held = list(fused)
     for path in range(len(paths) - 1, 0, -1):
         parent = paths[path].parent
-        upward = 1.0 if paths[parent].tag == "article" else _UPWARD
+        upward = 1.0 if path in chapters or paths[parent].tag == "article" else _UPWARD
         held[parent] = max(held[parent], fused[path], upward * held[path])
-    smoothed = [max(fused[0], _UPWARD * held[0])]
-    held[0] = max(held[0], fused[0])
     for path, step in enumerate(paths[1:], 1):
-        is_chapter = step.tag == "section" and paths[step.parent].tag == "article"
-        downward = 1.0 if is_chapter else _DOWNWARD.get(step.tag, 1.0)
-        held[path] = max(held[path], fused[path], downward * held[step.parent])
-        smoothed.append(held[path])
-    return smoothed
+        is_box = step.tag in _BOX_TAGS and path not in chapters
+        downward = _INTO_BOX if is_box else _TO_HEADLINE if step.tag == "h1" else 1.0
+        held[path] = max(held[path], downward * held[step.parent])
+    # Loose text in the body is near every path, and has to stand on its own.
+    return [fused[0], *held[1:]]
+
+
+def _chapters(paths: list[Step], fused: list[float], least: float) -> set[int]:
+    """The boxes that continue an article instead of interrupting it.
+
+    These are the sections of an article element, and the boxes in one or beside a headline that
+    hold their text under the same tags as the best path. Without an article element, the last box
+    with enough text of its own is the last chapter.
+    """
+    articles = {path for path, step in enumerate(paths) if step.tag == "article"}
+    homes = articles | {step.parent for step in paths if step.tag == "h1" and step.parent}
+    last = max(path for path, score in enumerate(fused) if score >= least)
+
+    def box_of(path: int) -> int:
+        return path if paths[path].parent in homes else paths[path].parent
+
+    def form(path: int) -> tuple:
+        box = paths[box_of(path)]
+        return box.parent, box.tag, box is paths[path], paths[path].tag
+
+    home, *_ = best_form = form(fused.index(max(fused)))
+    alike = (path for path, score in enumerate(fused) if score and form(path) == best_form)
+    boxes = {box_of(path) for path in alike if home in articles or (home in homes and path <= last)}
+    sections = (path for path, step in enumerate(paths) if step.tag == "section")
+    return boxes | {path for path in sections if paths[path].parent in articles}
 
 
 def _marked_as_surrounding(paths: list[Step], blocks: list[Block]) -> list[bool]:
@@ -133,7 +159,8 @@ def _nearness_to_headline(paths: list[Step], with_text: list[int]) -> list[float
         around[path] = weight
         weight *= _OUTSIDE_ARTICLE if paths[path].tag in _ARTICLE_TAGS else 1.0
         weight, path = min(weight, _OUTSIDE_OTHER), paths[path].parent
-    weights = [weight]
+    weights, boxes = [weight], [0]
     for path, step in enumerate(paths[1:], 1):
         weights.append(around.get(path, weights[step.parent]))
-    return weights
+        boxes.append(0 if path in around else boxes[step.parent] + (step.tag in _BOX_TAGS))
+    return [w * _INSIDE_BOX ** min(n, _BOXES_COUNTED) for w, n in zip(weights, boxes)]

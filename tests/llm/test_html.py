@@ -32,6 +32,14 @@ LAYOUTS = {
         <div class=h>&copy; The Paper. All rights reserved.</div>""",
     "headline above the body": f"""
         <div><h1>Flood</h1><div class=x>{BODY}</div></div><div class=y><p>{ASIDE}</p></div>""",
+    "comments in the same box": f"""
+        <div><h1>Flood</h1>{BODY}<div>{f"<div><p>{ASIDE}</p></div>" * 9}</div></div>""",
+    "boxes as paragraphs": f"""
+        <div id=a>{ASIDE}</div><div><h1>Flood</h1>
+        <div id=b>{FIRST}</div><div id=c>Yes.</div><div id=d>{SECOND}</div></div>""",
+    "body in several boxes": f"""
+        <div><h1>Flood</h1><div id=a><p>{FIRST}</div><div id=b>Buy now!</div>
+        <div id=c><p>Yes.</div><div id=d><p>{SECOND}</div></div>""",
     "layout table": f"""
         <table><tr><td class=l>{MENU}<td class=m><h1>Flood</h1>{BODY}<td class=r>{ASIDE}</table>""",
     "a form around everything": f"""
