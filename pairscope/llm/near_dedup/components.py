@@ -31,7 +31,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     # Joining before the first shuffle leaves a node with many links only one of them per task.
     links, previous = links.mapInArrow(_join_locally, _STARS), None
     while True:
-        dealt = links.select("node", "root").repartition("node")
+        dealt = links.select("node", "root").repartition("node").sortWithinPartitions("node")
         stars = scratch.keep(dealt.mapInArrow(_join_locally, _STARS))
         scratch.discard(previous)
         if _is_settled(stars):

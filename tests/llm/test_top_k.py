@@ -50,7 +50,7 @@ def test_damaged_vectors_take_no_part_and_short_ones_count_as_padded(spark):
 
 def test_scores_stay_exact_beyond_doubles_and_saturate_beyond_longs(spark):
     big = 2**31 + 1
-    rows = table(spark, [(0, [big, 1]), (1, [big, 1]), (2, [big, 2]), (3, [2**62]), (4, [-(2**62)])])
+    rows = table(spark, enumerate([[big, 1], [big, 1], [big, 2], [2**62], [-(2**62)]]))
     found = sorted(search_top_k(rows.where("vec_id = 0"), rows).collect())
     expected = [(3, 2**63 - 1), (2, big * big + 2), (1, big * big + 1), (4, -(2**63))]
     assert [(row.vec_id, row.score) for row in found] == expected
