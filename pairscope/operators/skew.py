@@ -10,6 +10,7 @@ from __future__ import annotations
 import operator
 from collections.abc import Sequence
 from functools import reduce
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,6 +73,7 @@ def salted_join(
     if how != "inner" and hot.two_sided:
         raise ValueError("only an inner join can spread keys that are hot on the right")
     if hot.count == 0:
+        right = F.broadcast(right) if fits_broadcast(right) else right.hint("merge")
         return _equi_join(left, right, hot.keys, how, null_safe)
     if spread is None:
         spread = max(SPREAD, _SALTS_PER_TASK * shuffle_tasks(left.sparkSession))
@@ -112,7 +114,8 @@ def look_up(
     that find nothing. A table is broadcast if it is within the session's limit, and joined with
     its hot keys salted if not. ``count_in`` is that of ``skew_join``.
     """
-    small = {key: table for key, table in tables.items() if fits_broadcast(table)}
+    fitting = side_by_side(rows.sparkSession, fits_broadcast, tables.values())
+    small = dict(compress(tables.items(), fitting))
     large = [key for key in tables if key not in small]
     counted = rows if count_in is None else count_in
 

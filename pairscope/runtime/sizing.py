@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType
 
 from pairscope.runtime.workspace import checkpoint
 
@@ -37,8 +38,16 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the files behind ``rows`` are within the session's broadcast limit."""
-    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
+    """Whether ``rows``, unpacked, are within the session's broadcast limit.
+
+    Compressed files can hold thousands of times their size. So a table that looks small is also
+    weighed, in a job that stops reading once it has more rows than could fit.
+    """
+    limit = broadcast_limit(rows.sparkSession)
+    if estimated_bytes(rows) > limit:
+        return False
+    sizes = rows.select(_row_bytes(rows).alias("size")).limit(limit // _ROW_OVERHEAD_BYTES + 1)
+    return (sizes.agg(F.sum("size")).first()[0] or 0) <= limit
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
@@ -66,8 +75,7 @@ class Measured:
 
 def measure(rows: DataFrame) -> Measured:
     """Checkpoint ``rows`` and weigh them on the way, for results that no estimate can size."""
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
-    seen = Observation()
+    row_bytes, seen = _row_bytes(rows), Observation()
     table = checkpoint(rows.observe(seen, F.count("*").alias("n"), F.sum(row_bytes).alias("size")))
     totals = seen.get
     small = (totals["size"] or 0) <= broadcast_limit(rows.sparkSession)
@@ -79,3 +87,22 @@ def count_while(rows: DataFrame, action: Callable[[DataFrame], object]) -> int:
     seen = Observation()
     action(rows.observe(seen, F.count("*").alias("n")))
     return seen.get["n"]
+
+
+def _row_bytes(rows: DataFrame) -> Column:
+    sizes = (_value_bytes(rows[place], field.dataType) for place, field in enumerate(rows.schema))
+    fixed = _ROW_OVERHEAD_BYTES + 8 * len(rows.columns)
+    return sum((F.coalesce(size, F.lit(0)) for size in sizes), F.lit(fixed).cast("long"))
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    """About what a value takes beyond the eight bytes that every field has."""
+    if isinstance(kind, NumericType):
+        return F.lit(0)
+    if isinstance(kind, StringType | BinaryType):
+        return F.octet_length(value)
+    if not isinstance(kind, ArrayType):
+        return F.octet_length(value.cast("string"))
+    slots = 8 * F.array_size(value).cast("long")
+    is_flat = isinstance(kind.elementType, NumericType)
+    return slots if is_flat else slots + F.octet_length(value.cast("string"))

@@ -6,6 +6,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pairscope.operators import hot_keys, skew
+from pairscope.plans import joins
+from pairscope.sources.tables import table_path, write_table
 from tests.helpers import (
     BROADCAST_LIMIT,
     MERGE_SMALL_TASKS,
@@ -115,6 +117,28 @@ def test_a_small_right_side_leaves_the_left_unshuffled(spark, capsys):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+@pytest.mark.parametrize(("n_rows", "width"), [(3_000_000, 9), (300, 100_000)])
+def test_a_small_file_that_unpacks_to_much_is_not_broadcast(spark, tmp_path, capsys, n_rows, width):
+    repetitive = spark.range(n_rows).selectExpr("0L key", f"repeat('x', {width}) v")
+    packed, keys = write_table(repetitive, f"{tmp_path}/t"), spark.range(9).toDF("key")
+    assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 1 << 20
+    skew.skew_join(keys, packed, ["key"]).explain()
+    skew.look_up(keys, key=packed).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("SortMergeJoin") == 2 and "Inner, BuildRight" not in plans
+
+
+def test_the_join_job_spreads_a_key_above_its_default_threshold(many_tasks, tmp_path):
+    views = many_tasks.range(330_000).selectExpr("id imp_id", "if(id % 3 = 0, 0, id % 999) site")
+    records = many_tasks.range(999).toDF("site")
+    for name, rows in (("impressions", views), ("site_records", records)):
+        named = rows.withColumn("site", F.col("site").cast("string"))
+        named.write.parquet(table_path(str(tmp_path), name))
+    joined = joins.skew_inner_join(many_tasks, str(tmp_path))
+    per_task = bag(joined.where("site = '0'").select(F.input_file_name()))
+    assert joined.count() == 330_000 and max(per_task.values()) < per_task.total() / 3
+
+
 def test_frequent_values_survive_a_long_tail_of_rare_ones(spark):
     number = F.col("id")
     value = F.when(number < 201, "early").when(number < 401, "at the limit").when(
