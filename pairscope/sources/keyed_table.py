@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pairscope.sources.snapshots import Snapshot, newest_first, save_snapshot
+from pairscope.sources.snapshots import Snapshot, SnapshotSeries, newest_first
 
 
 @dataclass(frozen=True)
@@ -16,7 +17,8 @@ class KeyedTable:
 
     An upsert writes only its own rows, so its cost doesn't grow with the table; reading merges
     them with the earlier ones. Every ``fold_every`` versions the merged table is written whole,
-    after which the older versions are no longer read. A version counts only once it is
+    after which the older versions are no longer read. Those that this object wrote are removed
+    ``keep_folds`` folds later, which gives running readers time. A version counts only once it is
     complete, so an interrupted upsert leaves the earlier table readable.
 
     ``merge`` must be an associative aggregation that returns the columns of ``schema``. The
@@ -28,6 +30,7 @@ class KeyedTable:
     schema: str
     merge: Callable[[DataFrame], DataFrame]
     fold_every: int = 16
+    keep_folds: int = 1
 
     def read(self) -> DataFrame:
         """The current row of every key. A filter on key columns reaches the files."""
@@ -50,8 +53,12 @@ class KeyedTable:
         fold = len(live) >= self.fold_every
         if fold:
             rows = rows.unionByName(self._scan(live))
-        path = f"{self.path}/version={version}"
-        save_snapshot(self.spark, path, {"rows": self.merge(rows)}, {"whole": fold or not live})
+        path, whole = f"{self.path}/version={version}", fold or not live
+        self._series.save(path, {"rows": self.merge(rows)}, {"whole": whole}, supersedes=whole)
+
+    @cached_property
+    def _series(self) -> SnapshotSeries:
+        return SnapshotSeries(self.spark, generations=1 + self.keep_folds)
 
     def _live_versions(self) -> dict[int, Snapshot]:
         live = {}

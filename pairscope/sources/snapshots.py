@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections import deque
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from typing import Any
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pairscope.runtime.concurrency import side_by_side
-from pairscope.runtime.folders import exists, names_in, publish_document, read_document
+from pairscope.runtime.folders import exists, locate, names_in, publish_document, read_document
 
 _MANIFEST = "_manifest.json"
 
@@ -82,6 +83,41 @@ def save_snapshot(
     return Snapshot(spark, path, **manifest)
 
 
+class SnapshotSeries:
+    """Saves snapshots that supersede one another, and keeps only the latest ``generations``.
+
+    A generation is a snapshot together with the later ones that add to it. Only snapshots that this
+    object saved are ever removed, so each restart of a job leaves its last generations behind.
+    """
+
+    def __init__(self, spark: SparkSession, generations: int = 3) -> None:
+        if generations < 1:
+            raise ValueError("one generation or more must be kept")
+        self._spark, self._generations = spark, generations
+        self._made: deque[list[str]] = deque([[]])
+
+    def save(
+        self,
+        path: str,
+        tables: Mapping[str, DataFrame],
+        details: Mapping[str, Any] | None = None,
+        supersedes: bool = True,
+    ) -> Snapshot:
+        """Save a snapshot. Unless it ``supersedes`` those before it, it joins their generation."""
+        is_new_folder = not exists(self._spark, path)
+        snapshot = save_snapshot(self._spark, path, tables, details)
+        if supersedes:
+            self._made.append([])
+        # The manifest goes first, so that no reader finds a snapshot without its tables.
+        folder = path if is_new_folder else f"{path}/{snapshot.attempt}"
+        self._made[-1] += [f"{path}/{_MANIFEST}", folder]
+        while len(self._made) > self._generations:
+            for made in self._made.popleft():
+                system, location = locate(self._spark, made)
+                system.delete(location, True)
+        return snapshot
+
+
 def find_snapshot(spark: SparkSession, path: str) -> Snapshot | None:
     """The snapshot at ``path``, or None if it is missing or unfinished."""
     if not exists(spark, f"{path}/{_MANIFEST}"):

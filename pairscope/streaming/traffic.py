@@ -16,6 +16,7 @@ from pairscope.operators.skew import skew_join
 from pairscope.runtime.sizing import measure
 from pairscope.sources.batch_table import BatchTable
 from pairscope.sources.keyed_table import KeyedTable
+from pairscope.sources.snapshots import SnapshotSeries, find_snapshot, newest_first
 from pairscope.streaming.base import StreamJob
 
 
@@ -50,10 +51,12 @@ class HotSites(StreamJob):
 class HourlyHotSites(StreamJob):
     """Keep a table of the sites that hold more than ``share`` of a UTC hour's views.
 
-    Views must arrive in ``logged_at`` order, give or take ``max_delay``. Each ``imp_id`` counts
-    once. A view without a time, or logged more than ``max_delay`` after it, goes to ``set_aside``.
-    An hour is published at once and corrected when late views come, so no result waits for the
-    watermark, which only bounds the ids that are remembered.
+    Each ``imp_id`` counts once. An hour is published at once and corrected when late views come,
+    so no result waits for the watermark, which only bounds the ids that are remembered.
+
+    A view without a time, or logged more than ``max_delay`` after it, goes to ``set_aside``. So
+    does one that arrives after a view logged ``max_delay`` later, since its id may have been
+    forgotten by then. The column ``reason`` tells the two apart.
     """
 
     stateful = True
@@ -68,6 +71,7 @@ class HourlyHotSites(StreamJob):
         super().__init__(spark, output)
         self._share, self._max_delay = share, max_delay
         self._set_aside = BatchTable(spark, f"{output}/set_aside")
+        self._marks = SnapshotSeries(spark)
         self._counts = KeyedTable(
             spark,
             f"{output}/site_hours",
@@ -88,22 +92,34 @@ class HourlyHotSites(StreamJob):
         delay = int(self._max_delay.total_seconds())
         # A watermark starts in 1970, and would silently drop a view with an unset log time.
         arrival = F.greatest("logged_at", F.timestamp_seconds(F.lit(delay + 1))).alias("arrival")
-        return (
-            stream.select("imp_id", "ts", "logged_at", "site", arrival)
-            .withWatermark("arrival", f"{delay} seconds")
-            .dropDuplicates(["imp_id", "arrival"])
-            .drop("arrival")
-        )
+        views = stream.select("imp_id", "ts", "logged_at", "site", arrival)
+        watched = views.withWatermark("arrival", f"{delay} seconds")
+        new = watched.dropDuplicates(["imp_id", "arrival"])
+        # Spark drops the rows behind the watermark, so all rows are passed on beside the new ones.
+        return new.withColumn("is_new", F.lit(True)).union(views.withColumn("is_new", F.lit(False)))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        allowed, arrival = self._max_delay // timedelta(microseconds=1), F.unix_micros("arrival")
+        marks = newest_first(self.spark, f"{self.output}/marks", "batch")
+        mark = next((saved.details["arrival"] for number, saved in marks if number < batch_id), 0)
+        behind, is_new = arrival <= mark - allowed, F.col("is_new")
         delay = F.unix_micros("logged_at") - F.unix_micros("ts")
-        in_time = F.coalesce(delay <= self._max_delay // timedelta(microseconds=1), F.lit(False))
-        self._set_aside.append(batch.where(~in_time), batch_id)
-        views = batch.where(in_time).select(
+        in_time = F.coalesce(delay <= allowed, F.lit(False))
+        counts = is_new & ~behind & in_time
+
+        reason = F.when(behind, "arrived out of order").otherwise("logged late or without a time")
+        unusable = batch.where(F.when(behind, ~is_new).otherwise(is_new & ~in_time))
+        unusable = unusable.withColumn("reason", reason).drop("arrival", "is_new")
+        self._set_aside.append(unusable, batch_id)
+        views = batch.where(counts).select(
             utc_hour("ts").alias("hour_start"), "site", F.lit(1).cast("bigint").alias("n_views")
         )
         self._counts.upsert(views, batch_id)
-        earliest = views.agg(F.min(F.unix_micros("hour_start"))).first()[0]
+
+        hour = F.when(counts, F.unix_micros(utc_hour("ts")))
+        earliest, latest = batch.agg(F.min(hour), F.max(arrival)).first()
+        if find_snapshot(self.spark, path := f"{self.output}/marks/batch={batch_id}") is None:
+            self._marks.save(path, {}, {"arrival": max(mark, latest)})
         if earliest is not None:
             changed = F.col("hour_start") >= F.timestamp_micros(F.lit(earliest))
             self._hours.upsert(self._rank_hours(self._counts.read().where(changed)), batch_id)

@@ -62,6 +62,16 @@ def test_upserts_merge_fold_and_ignore_replays(spark, tmp_path):
     assert not any("version=2" in path for path in table.read().inputFiles())
 
 
+def test_only_versions_that_this_run_has_superseded_are_removed(spark, tmp_path):
+    rows = spark.createDataFrame([("a", 1)], COUNTS)
+    counts_table(spark, tmp_path).upsert(rows)
+    table = counts_table(spark, tmp_path, fold_every=2, keep_folds=1)
+    for _ in range(6):
+        table.upsert(rows)
+    assert [version for version, _ in newest_first(spark, str(tmp_path), "version")] == [6, 5, 4, 0]
+    assert len(list(tmp_path.glob("*/attempt-*"))) == 4 and table.read().collect() == [("a", 7)]
+
+
 def test_an_interrupted_upsert_leaves_the_earlier_table(spark, tmp_path):
     table, rows = counts_table(spark, tmp_path), spark.createDataFrame([("a", 1)], COUNTS)
     table.upsert(rows)
