@@ -8,9 +8,30 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The constants of the SplitMix64 generator (Steele, Lea and Flood, 2014).
+SPLITMIX_STEP = np.uint64(0x9E3779B97F4A7C15)
+_SPLITMIX_MIXERS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
+
+
+def scrambled(state: np.ndarray) -> np.ndarray:
+    """The next output of SplitMix64 for each unsigned 64-bit state."""
+    bits = state + SPLITMIX_STEP
+    for shift, multiplier in _SPLITMIX_MIXERS:
+        bits ^= bits >> np.uint64(shift)
+        bits *= np.uint64(multiplier)
+    return bits ^ (bits >> np.uint64(31))
+
+
+def row_uniforms(matrix: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """For each row, a value strictly between 0 and 1 that its values and the generator fix."""
+    keys = random.integers(1 << 64, size=matrix.shape[1], dtype=np.uint64)
+    digests = scrambled(matrix.astype(np.float64).view(np.uint64) ^ keys).sum(axis=1)
+    return ((digests >> np.uint64(12)) + 0.5) / (1 << 52)
+
 
 def seeded_hash(seed: int, *identity: Column | str) -> Column:
     """A 64-bit hash of the seed and the given columns."""

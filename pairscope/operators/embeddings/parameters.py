@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairscope.functions.matrices import row_blocks, to_vectors
+from pairscope.functions.sampling import SPLITMIX_STEP, scrambled
 from pairscope.functions.vectors import is_complete, is_finite
 from pairscope.sources.snapshots import Snapshot, newest_first, save_snapshot
 
@@ -23,10 +24,6 @@ EMBEDDING_DIM = 400
 # Starting values are uniform between minus and plus this.
 INITIAL_RANGE = 0.05
 
-# The constants of the SplitMix64 generator (Steele, Lea and Flood, 2014).
-_SPLITMIX_STEP = np.uint64(0x9E3779B97F4A7C15)
-_SPLITMIX_MIXERS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
-
 
 def stack_sides(ip_vectors: DataFrame, site_vectors: DataFrame) -> DataFrame:
     """A stored model's two tables as parameter rows, each with its ``name``."""
@@ -93,13 +90,13 @@ def initial_vectors(is_label: np.ndarray, ids: np.ndarray, dim: int, seed: int)
     A vector depends on the seed, the side and the id alone, so it is the same whenever and
     wherever the row is first needed.
     """
-    streams = _scrambled(np.uint64(2 * seed % (1 << 64)) + is_label.astype(np.uint64))
-    keys = _scrambled(streams + ids.astype(np.uint64))
-    steps = np.arange((dim + 1) // 2, dtype=np.uint64) * _SPLITMIX_STEP
+    streams = scrambled(np.uint64(2 * seed % (1 << 64)) + is_label.astype(np.uint64))
+    keys = scrambled(streams + ids.astype(np.uint64))
+    steps = np.arange((dim + 1) // 2, dtype=np.uint64) * SPLITMIX_STEP
     vectors = np.empty((len(ids), dim), dtype=np.float32)
     for block in row_blocks(len(ids), 16 * dim):
         # Each 64-bit word gives two signed 32-bit values.
-        vectors[block] = _scrambled(keys[block, None] + steps).view(np.int32)[:, :dim]
+        vectors[block] = scrambled(keys[block, None] + steps).view(np.int32)[:, :dim]
     vectors *= INITIAL_RANGE / (1 << 31)
     return vectors
 
@@ -148,12 +145,3 @@ def save_checkpoint(
 def latest_checkpoint(spark: SparkSession, folder: str) -> Snapshot | None:
     """The complete checkpoint with the highest step. Unfinished ones are passed over."""
     return next((snapshot for _, snapshot in newest_first(spark, folder, "step")), None)
-
-
-def _scrambled(state: np.ndarray) -> np.ndarray:
-    """The next output of SplitMix64 for each state."""
-    bits = state + _SPLITMIX_STEP
-    for shift, multiplier in _SPLITMIX_MIXERS:
-        bits ^= bits >> np.uint64(shift)
-        bits *= np.uint64(multiplier)
-    return bits ^ (bits >> np.uint64(31))

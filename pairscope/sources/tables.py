@@ -31,6 +31,7 @@ SCHEMAS = {
         "run_id bigint, task_index bigint, counter bigint, n_steps int, loss_sum double,"
         " elapsed_s double, ts timestamp"
     ),
+    "audits": "audit_id bigint, side string, name string, is_automated boolean",
     "start_centers": "k bigint, cluster_no bigint, center array<double>",
     "events": "event_id bigint, user_id bigint, event_type string, value double",
     "customer": "c_custkey bigint, c_name string, c_mktsegment string",
