@@ -1,37 +1,37 @@
 """The softmax over all labels, at a cost per input that doesn't grow with their number.
 
-The sum over all labels is estimated from a *panel* of fixed size, chosen by priority sampling
-(Duffield, Lund and Thorup, 2007): labels that can score high are always in it, and each of the
-others stands for many. The estimate is unbiased, and exact if the panel has room for all labels.
+The sum over all labels is estimated without bias from a weighted *panel* of them: labels that can
+score high are always in it, and each of the others stands for many. To measure a loss, panels are
+drawn by priority sampling (Duffield, Lund and Thorup, 2007), and several of them show the error. To
+learn vectors, every label is dealt to at least one of many panels.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairscope.functions.matrices import row_blocks, row_dots, softmax_rows, to_matrix, to_vectors
-from pairscope.functions.sampling import uniform
+from pairscope.functions.sampling import seeded_hash, uniform
 from pairscope.functions.vectors import dot, norm, vector_sum
 from pairscope.operators.embeddings.parameters import input_rows, label_rows
 from pairscope.operators.skew import look_up
-from pairscope.runtime.sizing import shuffle_tasks
+from pairscope.runtime.sizing import shuffle_tasks, tasks_for
+from pairscope.runtime.workspace import checkpoint
 
 PANEL_SIZE = 4096
+# So many new vectors are learned against the same panel.
+INPUTS_PER_PANEL = 256
 
 
 def label_panel(parameters: DataFrame, dim: int, seed: int, size: int = PANEL_SIZE) -> Broadcast:
     """Broadcast at most ``size`` label vectors, and each one's bias plus its log weight."""
-    # The log of a label's weight is the highest score that an input of length 1 can give it.
-    reach = F.col("bias") + norm("label_vector", dim)
     rows = (
         label_rows(parameters)
-        .withColumn("reach", reach)
+        .withColumn("reach", _reach(dim))
         .withColumn("priority", F.col("reach") - F.log(uniform(seed, "label_id")))
         .orderBy(F.desc("priority"), "label_id")
         .limit(size + 1)
@@ -64,33 +64,44 @@ def label_means(pairs: DataFrame, parameters: DataFrame, dim: int, *by: str) ->
 
 
 def input_losses(
+    pairs: DataFrame, parameters: DataFrame, dim: int, seed: int = 0, panel_size: int = PANEL_SIZE
+) -> DataFrame:
+    """Per ``input_id``: its ``n_pairs`` known to the model, and an estimate of their mean ``loss``.
+
+    The loss is the cross-entropy over all labels.
+    """
+    loss = _estimated_loss(label_panel(parameters, dim, seed, panel_size), dim)
+    return _scored_inputs(pairs, parameters, dim).select("input_id", "n_pairs", loss.alias("loss"))
+
+
+def mean_losses(
     pairs: DataFrame,
     parameters: DataFrame,
     dim: int,
+    by: str,
     seed: int = 0,
     panel_size: int = PANEL_SIZE,
-    within: Sequence[str] = (),
+    n_panels: int = 8,
 ) -> DataFrame:
-    """Per ``input_id``: its ``n_pairs`` known to the model and their mean cross-entropy, ``loss``.
+    """Per ``by`` value: ``n_pairs``, their ``estimated_loss``, and its ``standard_error``.
 
-    Pairs that differ in the columns ``within`` are reported apart.
+    The estimate is the mean over independent panels, and the error comes from their spread.
     """
-    panel = label_panel(parameters, dim, seed, panel_size)
-
-    @F.arrow_udf("double")
-    def log_total(vectors: pa.Array) -> pa.Array:
-        labels, offsets = panel.value
-        inputs = to_matrix(vectors, dim)
-        totals = np.empty(len(inputs))
-        for block in row_blocks(len(inputs), len(labels)):
-            _, totals[block] = softmax_rows(inputs[block] @ labels.T + offsets)
-        return pa.array(totals)
-
-    keys = [*within, "input_id"]
-    means = label_means(pairs, parameters, dim, *keys).join(input_rows(parameters), "input_id")
-    mean_score = dot("input_vector", "mean_vector", dim) + F.col("mean_bias")
-    loss = log_total("input_vector") - mean_score
-    return _in_many_tasks(means).select(*keys, "n_pairs", loss.alias("loss"))
+    seeds = range(seed * n_panels, (seed + 1) * n_panels)
+    panels = (label_panel(parameters, dim, own_seed, panel_size) for own_seed in seeds)
+    mean = F.sum(F.col("loss") * F.col("n_pairs")) / F.sum("n_pairs")
+    estimates = F.array(*(_estimated_loss(panel, dim) for panel in panels))
+    return (
+        _scored_inputs(pairs, parameters, dim, by)
+        .select(by, "n_pairs", F.posexplode(estimates).alias("panel", "loss"))
+        .groupBy(by, "panel")
+        .agg(F.sum("n_pairs").alias("n_pairs"), mean.alias("loss"))
+        .groupBy(by, "n_pairs")
+        .agg(
+            F.avg("loss").alias("estimated_loss"),
+            (F.stddev("loss") / n_panels**0.5).alias("standard_error"),
+        )
+    )
 
 
 def fold_in(
@@ -106,25 +117,83 @@ def fold_in(
     """Learn an input ``vector`` for each ``by`` value from its ``n_pairs``, with labels frozen.
 
     Each vector minimises its pairs' summed cross-entropy plus ``ridge`` times half its squared
-    length, which keeps a vector learned from one or two pairs finite.
+    length, which keeps a vector learned from one or two pairs finite. Its negatives are one of the
+    panels of ``deal_panels``.
     """
-    panel = label_panel(parameters, dim, seed, panel_size)
+    means = checkpoint(label_means(pairs, parameters, dim, by).drop("mean_bias"))
+    panels, n_panels = deal_panels(
+        parameters, dim, -(-means.count() // INPUTS_PER_PANEL), panel_size, seed
+    )
 
-    @F.arrow_udf("array<float>")
-    def solve(mean_vectors: pa.Array, counts: pa.Array) -> pa.Array:
-        targets, ridges = to_matrix(mean_vectors, dim), ridge / counts.to_numpy()[:, None]
+    def solve(inputs: pa.Table, panel: pa.Table) -> pa.Table:
+        targets = to_matrix(inputs["mean_vector"], dim)
+        ridges = ridge / inputs["n_pairs"].to_numpy()[:, None]
+        labels, offsets = to_matrix(panel["label_vector"], dim), panel["offset"].to_numpy()
         solved = np.empty(targets.shape, dtype=np.float32)
-        for block in row_blocks(len(targets), len(panel.value[0])):
-            solved[block] = _descend(targets[block], ridges[block], *panel.value, iterations)
-        return to_vectors(solved)
+        for block in row_blocks(len(targets), len(labels)):
+            solved[block] = _descend(targets[block], ridges[block], labels, offsets, iterations)
+        return inputs.select([by, "n_pairs"]).append_column("vector", to_vectors(solved))
+
+    inputs = means.withColumn("panel", F.pmod(seeded_hash(seed, by), n_panels).cast("int"))
+    n_tasks = tasks_for(pairs.sparkSession, n_panels)
+    left, right = (t.repartitionById(n_tasks, "panel").groupBy("panel") for t in (inputs, panels))
+    schema = f"{means.select(by, 'n_pairs').schema.toNullable().toDDL()}, vector array<float>"
+    return left.cogroup(right).applyInArrow(solve, schema)
+
 
-    means = _in_many_tasks(label_means(pairs, parameters, dim, by))
-    return means.select(by, "n_pairs", solve("mean_vector", "n_pairs").alias("vector"))
+def deal_panels(
+    parameters: DataFrame, dim: int, min_panels: int, size: int, seed: int
+) -> tuple[DataFrame, int]:
+    """Rows of ``panel``, ``label_id``, ``label_vector`` and ``offset``, and the number of panels.
 
+    Every label joins a share of the panels in proportion to its weight, and at least one. Its
+    offset is its bias less the log of that share. A panel holds about ``2 * size`` labels at most.
+    """
+    labels = label_rows(parameters).withColumn("reach", _reach(dim))
+    n_labels, highest = labels.agg(F.count("*"), F.max("reach")).first()
+    weight = F.exp(F.col("reach") - (highest or 0.0))
+    total = labels.agg(F.sum(weight)).first()[0] or 1.0
+    n_panels = max(1, min_panels, -(-n_labels // size))
+
+    wanted = F.ceil(n_panels * F.least(size * weight / total, F.lit(1.0)))
+    first = F.pmod(seeded_hash(seed, "label_id"), n_panels)
+    panels = (
+        labels.withColumn("copies", F.greatest(wanted, F.lit(1)))
+        .withColumn("seat", F.explode(F.sequence(first, first + F.col("copies") - 1)))
+        .select(
+            (F.col("seat") % n_panels).cast("int").alias("panel"),
+            "label_id",
+            "label_vector",
+            (F.col("bias") - F.log(F.col("copies") / n_panels)).alias("offset"),
+        )
+    )
+    return panels, n_panels
+
+
+def _reach(dim: int) -> Column:
+    """The log of a label's weight: the highest score that an input of length 1 can give it."""
+    return F.col("bias") + norm("label_vector", dim)
+
+
+def _scored_inputs(pairs: DataFrame, parameters: DataFrame, dim: int, *by: str) -> DataFrame:
+    means = label_means(pairs, parameters, dim, *by, "input_id")
+    rows = means.join(input_rows(parameters), "input_id")
+    mean_score = dot("input_vector", "mean_vector", dim) + F.col("mean_bias")
+    # Spark would merge these partitions, which are small in bytes but costly per row.
+    return rows.withColumn("mean_score", mean_score).repartition(shuffle_tasks(rows.sparkSession))
+
+
+def _estimated_loss(panel: Broadcast, dim: int) -> Column:
+    @F.arrow_udf("double")
+    def log_total(vectors: pa.Array) -> pa.Array:
+        labels, offsets = panel.value
+        inputs = to_matrix(vectors, dim)
+        totals = np.empty(len(inputs))
+        for block in row_blocks(len(inputs), len(labels)):
+            _, totals[block] = softmax_rows(inputs[block] @ labels.T + offsets)
+        return pa.array(totals)
 
-def _in_many_tasks(rows: DataFrame) -> DataFrame:
-    """Keep Spark from merging partitions that are small in bytes but costly per row."""
-    return rows.repartition(shuffle_tasks(rows.sparkSession))
+    return log_total("input_vector") - F.col("mean_score")
 
 
 def _descend(

@@ -8,15 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairscope.functions.sampling import seeded_hash
-from pairscope.jobs.training import split_usable
+from pairscope.jobs.training import PairRules
 from pairscope.operators.embeddings.packed import PACKED, unpack_rows
-from pairscope.operators.embeddings.parameters import PARAMETERS, label_space, save_model
+from pairscope.operators.embeddings.parameters import PARAMETERS, label_space
 from pairscope.operators.embeddings.training import (
     SHARDED,
+    Trainer,
     TrainingSettings,
     count_ids,
     deal_examples,
-    train_sharded,
 )
 from pairscope.operators.ordering import top_per_group
 from pairscope.operators.progress import (
@@ -28,9 +28,10 @@ from pairscope.operators.progress import (
     steps_per_block,
 )
 from pairscope.runtime.workspace import Scratch, checkpoint
+from pairscope.sources.batch_table import BatchTable
 from pairscope.sources.keyed_table import KeyedTable
 from pairscope.sources.pair_files import parse_pair_lines
-from pairscope.sources.snapshots import Snapshot, newest_first
+from pairscope.sources.snapshots import Snapshot, SnapshotSeries, newest_first
 from pairscope.sources.tables import no_rows
 from pairscope.streaming.base import StreamJob
 
@@ -93,24 +94,32 @@ class LiveProgress(StreamJob):
 class ContinuousTraining(StreamJob):
     """Train on pair files as they arrive, adding rows for ids never seen before.
 
-    Each batch of files ends in one checkpoint, ``checkpoints/batch=<id>``, with the model, the
-    lines set aside, and the pairs that didn't fill a training batch. Those are trained on with the
-    next files, so no pair is lost. A checkpoint holds the whole model: choose the trigger interval
-    as you would a checkpoint interval.
+    Each batch of files ends in one checkpoint, ``checkpoints/batch=<id>``, with the model and the
+    pairs that didn't fill a training batch. Those are trained on with the next files, so no pair is
+    lost. Unusable lines go to ``set_aside``. A checkpoint holds the whole model: choose the trigger
+    interval as you would a checkpoint interval. A run keeps its last ``keep_checkpoints``.
     """
 
     def __init__(
-        self, spark: SparkSession, output: str, settings: TrainingSettings = SHARDED
+        self,
+        spark: SparkSession,
+        output: str,
+        settings: TrainingSettings = SHARDED,
+        keep_checkpoints: int = 3,
     ) -> None:
         super().__init__(spark, output)
         self._settings = replace(settings, epochs=1, max_steps=None, min_legs=1)
+        self._checkpoints = SnapshotSeries(spark, keep_checkpoints)
+        self._set_aside = BatchTable(spark, f"{output}/set_aside")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         last_batch, saved = self._latest()
         if last_batch >= batch_id:
             return
-        pairs, unusable = split_usable(parse_pair_lines(batch))
-        counted = checkpoint(pairs.groupBy("input_id", "label_id").count())
+        parsed = parse_pair_lines(batch).withColumn("reason", PairRules().fault())
+        unusable = parsed.where("reason IS NOT NULL").select("file_name", "line", "reason")
+        self._set_aside.append(unusable, batch_id)
+        counted = checkpoint(parsed.where("reason IS NULL").groupBy("input_id", "label_id").count())
         ids, n_labels, step, packed = count_ids(counted, "count"), label_space(counted), 0, None
         if saved is not None:
             ids, packed = ids.union(saved.table("ids")), saved.table(PARAMETERS)
@@ -121,17 +130,15 @@ class ContinuousTraining(StreamJob):
         settings = replace(self._settings, draw=batch_id)
         examples, available, waiting = _fill_batches(counted, settings)
         with Scratch(self.spark, "training") as scratch:
-            state = train_sharded(
-                examples, n_labels, settings, scratch, packed, available=available
-            )
-            save_model(
-                no_rows(self.spark, PACKED) if state.packed is None else state.packed,
-                f"{self.output}/checkpoints/batch={batch_id}",
-                {"step": step + state.step, "n_labels": n_labels},
-                ids=ids.groupBy("side", "id").agg(F.sum("n_pairs").alias("n_pairs")),
-                waiting=waiting,
-                set_aside=unusable,
-            )
+            trainer = Trainer(settings, n_labels, scratch, packed)
+            trainer.train(examples, available)
+            tables = {
+                PARAMETERS: trainer.packed if trainer.layers else no_rows(self.spark, PACKED),
+                "ids": ids.groupBy("side", "id").agg(F.sum("n_pairs").alias("n_pairs")),
+                "waiting": waiting,
+            }
+            details = {"step": step + trainer.step, "n_labels": n_labels}
+            self._checkpoints.save(f"{self.output}/checkpoints/batch={batch_id}", tables, details)
 
     def result(self) -> DataFrame:
         """One row per id seen in the pairs, with the model's ``n_steps``."""

@@ -1,5 +1,6 @@
 import itertools
 import math
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -7,14 +8,20 @@ import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
-from pairscope.functions.matrices import to_vectors
+from pairscope.functions.matrices import sum_runs, to_vectors
 from pairscope.operators.embeddings import lanes
 from pairscope.operators.embeddings.dictionaries import extend_model
-from pairscope.operators.embeddings.full_softmax import input_losses
+from pairscope.operators.embeddings.full_softmax import (
+    PANEL_SIZE,
+    deal_panels,
+    fold_in,
+    input_losses,
+    mean_losses,
+)
 from pairscope.operators.embeddings.lanes import run_leg
 from pairscope.operators.embeddings.local_sgd import Objective, train_lane
 from pairscope.operators.embeddings.monitoring import norm_histogram
-from pairscope.operators.embeddings.packed import pack_rows, unpack_rows
+from pairscope.operators.embeddings.packed import latest_rows, pack_rows, unpack_rows
 from pairscope.operators.embeddings.parameters import (
     PARAMETERS,
     initial_rows,
@@ -29,6 +36,7 @@ from pairscope.operators.embeddings.softmax import (
     lowest_labels,
     pair_losses,
 )
+from pairscope.runtime.workspace import checkpoint
 from tests.brute_force import Embeddings
 from tests.comparison import assert_same_rows
 from tests.helpers import ARROW_BATCH_ROWS, session_settings
@@ -57,17 +65,23 @@ def random_batch(random, n_ids, n_labels, size=8):
     return {"pairs": pairs, "negatives": random.permutation(n_labels)[:3].tolist(), "draws": 4}
 
 
-def train(spark, placed, start, objective):
-    """The model and the reports after one leg on batches keyed by lane, shard and number."""
+def leg(spark, placed, layers, objective):
+    """The outcome of one leg on batches keyed by lane, shard and number."""
     rows = [
         (*at, *map(list, zip(*batch["pairs"], strict=True)), batch["negatives"], batch["draws"])
         for at, batch in placed.items()
     ]
     batches, n_lanes = spark.createDataFrame(rows, BATCHES), len({at[0] for at in placed})
-    packed = None if objective.grow else pack_rows(start, objective.dim)
+    return run_leg(batches, layers, objective, n_lanes, max_ids=99 * len(rows))
+
+
+def train(spark, placed, start, objective):
+    """The model and the reports after such a leg."""
+    layers = [] if objective.grow else [pack_rows(start, objective.dim)]
     with session_settings(spark, {ARROW_BATCH_ROWS: "3"}):
-        outcome = run_leg(batches, packed, objective, n_lanes).toArrow()
-    packed = spark.createDataFrame(outcome.drop_columns("report").drop_null())
+        outcome = leg(spark, placed, layers, objective).toArrow()
+    changed = spark.createDataFrame(outcome.drop_columns("report").drop_null())
+    packed = latest_rows([*layers, changed])
     trained = unpack_rows(start.select("side", "id"), packed, objective.dim, objective.seed)
     return Embeddings(trained.toArrow()), outcome["report"].drop_null().to_pylist()
 
@@ -101,24 +115,53 @@ def test_a_step_worked_by_hand(spark):
 
 
 @pytest.mark.parametrize("grow", [True, False], ids=["new model", "stored model"])
-@pytest.mark.parametrize("replicas", [1, 2])
-def test_one_lane_is_exact_sgd(spark, grow, replicas):
+def test_one_lane_is_exact_sgd(spark, grow):
     random, objective = np.random.default_rng(1), Objective(5, 8, 1.0, 3, grow, report_every=4)
-    placed = {(0, r, n): random_batch(random, 6, 8) for n in range(10) for r in range(replicas)}
+    placed = {(0, 1, n): random_batch(random, 6, 8) for n in range(10)}
     start = random_model(spark, 7, 8 if grow else 7, 5)
     if grow:
         start = initial_rows(start.select("side", "id"), 5, seed=3)
 
     expected = Embeddings(start.toArrow())
-    for number in range(10):
-        expected.step([placed[0, replica, number] for replica in range(replicas)], 8, 1.0)
+    for batch in placed.values():
+        expected.step([batch], 8, 1.0)
     found, reports = train(spark, placed, start, objective)
     assert_same_model(found, expected)
     assert sorted((r["task_index"], r["counter"], r["n_steps"]) for r in reports) == [
-        (replica, *block) for replica in range(replicas) for block in [(4, 4), (8, 4), (10, 2)]
+        (1, *block) for block in [(4, 4), (8, 4), (10, 2)]
     ]
 
 
+def test_a_hot_row_is_merged_in_stages_and_no_task_gets_every_lane(spark, monkeypatch):
+    def refuse_long_runs(matrix, starts):
+        assert np.diff(starts, append=len(matrix)).max() <= 4
+        return sum_runs(matrix, starts)
+
+    monkeypatch.setattr(lanes, "FAN_IN", 3)
+    monkeypatch.setattr(lanes, "BROADCAST_IDS", 0)
+    monkeypatch.setattr(lanes, "sum_runs", refuse_long_runs)
+    random, objective = np.random.default_rng(4), Objective(5, 8, 1.0, 0, False, 9, damped=False)
+    placed = {(lane, lane, 0): random_batch(random, 2, 8) for lane in range(11)}
+    start = random_model(spark, 7, 8, 5)
+
+    expected = Embeddings(start.toArrow())
+    expected.step(placed.values(), 8, 1.0)
+    found, reports = train(spark, placed, start, objective)
+    assert_same_model(found, expected)
+    assert len(reports) == 11
+
+
+def test_a_leg_neither_returns_nor_shuffles_the_rows_that_it_does_not_touch(spark):
+    random, objective = np.random.default_rng(5), Objective(5, 6, 1.0, 0, False, report_every=9)
+    placed = {(lane, 0, n): random_batch(random, 6, 6) for lane in range(2) for n in range(9)}
+    layer = checkpoint(pack_rows(random_model(spark, 5000, 5000, 5), 5))
+    outcome = leg(spark, placed, [layer], objective)
+    assert sum(row.report is None for row in outcome.collect()) == 6 + 6
+
+    plan = outcome._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert len(re.findall("BroadcastHashJoin.*LeftSemi", plan)) == 1
+
+
 def test_merged_lanes_come_close_to_running_them_in_turn(spark):
     random, objective = np.random.default_rng(2), Objective(5, 12, 1.0, 0, False, report_every=99)
     placed = {
@@ -165,6 +208,41 @@ def test_a_small_panel_estimates_the_full_softmax(spark):
     assert 0 < np.abs(errors).mean() <= 0.05 and np.abs(errors).max() <= 0.5
 
 
+def test_a_mean_loss_over_many_labels_lies_within_its_stated_error(spark):
+    model = random_model(spark, 100, 3 * PANEL_SIZE, 16)
+    pairs = [(x, 7 * x) for x in range(100)] + [(0, 1)] * 50
+    rows = spark.createDataFrame(pairs, ["input_id", "label_id"]).selectExpr("*", "0 AS part")
+    [found] = mean_losses(rows, model, 16, "part").collect()
+    error = abs(found.estimated_loss - Embeddings(model.toArrow()).losses(pairs).mean())
+    assert found.n_pairs == 150 and 0 < error < 4 * found.standard_error < 0.03
+
+
+def test_every_label_is_in_some_panel_and_the_panels_are_unbiased(spark):
+    model = random_model(spark, 0, 3000, 4)
+    panels, n_panels = deal_panels(model, 4, min_panels=3, size=200, seed=0)
+    rows = panels.toPandas().assign(weight=lambda table: np.exp(table.offset) / n_panels)
+    biases = model.toPandas().sort_values("id").bias
+    assert list(rows.groupby("label_id").weight.sum()) == pytest.approx(list(np.exp(biases)))
+    assert n_panels == rows.panel.nunique() == 15 and rows.groupby("panel").size().max() < 2 * 200
+
+
+def test_new_vectors_learned_among_many_labels_come_close_to_the_full_softmax(spark):
+    model, random = random_model(spark, 30, 3 * PANEL_SIZE, 8), np.random.default_rng(6)
+    truth = Embeddings(model.toArrow())
+    labels, biases = (np.array(list(part.values())) for part in (truth.labels, truth.biases))
+    scores = np.array(list(truth.inputs.values())) @ labels.T + biases
+    visits = np.array([(scores + random.gumbel(size=scores.shape)).argmax(1) for _ in range(40)]).T
+    pairs = [(x, int(y)) for x, visited in enumerate(visits) for y in visited]
+
+    best, targets = np.zeros((30, 8)), labels[visits].mean(axis=1)
+    for _ in range(100):
+        shares = np.exp(best @ labels.T + biases)
+        best += targets - shares @ labels / shares.sum(axis=1, keepdims=True) - 0.5 / 40 * best
+    rows = spark.createDataFrame(pairs, ["input_id", "label_id"])
+    learned = [row.vector for row in sorted(fold_in(rows, model, 8, "input_id").collect())]
+    assert np.linalg.norm(learned - best) < 0.1 * np.linalg.norm(best)
+
+
 def test_an_unknown_id_can_fail_the_lookup(spark):
     table = spark.createDataFrame([(0, None), (1, [1.0])], "id bigint, vector array<float>")
     assert fetch_vectors(spark.range(2), table, "id", fail_on_unknown=True).count() == 2

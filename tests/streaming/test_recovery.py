@@ -107,12 +107,13 @@ def test_running_centers(spark, odd_dir, tmp_path, table):
 
 
 def test_continuous_training_uses_or_holds_every_pair(spark, odd_dir, tmp_path, table):
-    job = dying_once(ContinuousTraining(spark, str(tmp_path), replace(SHARDED, dim=4, workers=3)))
+    settings = replace(SHARDED, dim=4, workers=3)
+    job = dying_once(ContinuousTraining(spark, str(tmp_path), settings, keep_checkpoints=1))
     model = replay_files(job, table("pair_lines"), waves=2).where("side = 'input'").collect()
     usable = f"FROM ({files.STRICT_PAIRS_SQL}) WHERE input_id >= 0 AND label_id >= 0"
     n_pairs = len(run_sql(odd_dir, usable))
 
-    _, saved = next(newest_first(spark, f"{tmp_path}/checkpoints", "batch"))
+    [(_, saved)] = newest_first(spark, f"{tmp_path}/checkpoints", "batch")
     n_waiting = saved.table("waiting").count()
     assert job.restarted and sum(row.n_pairs for row in model) == n_pairs
     assert 64 * model[0].n_steps + n_waiting == n_pairs and n_waiting < 3 * 64
