@@ -6,7 +6,6 @@ import argparse
 import logging
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,17 +13,19 @@ from pairscope.jobs.end_to_end import SITE_CLUSTERS, run_end_to_end
 from pairscope.jobs.join import JoinInput, run_join
 from pairscope.jobs.loading import RejectedDeliveryError, folder_number, load_deliveries
 from pairscope.jobs.sweep import K_GRID, run_sweep
-from pairscope.jobs.training import CHECKPOINT_SECONDS, run_lock_step_training, run_sharded_training
+from pairscope.jobs.training import CHECKPOINT_SECONDS, PairRules, run_sharded_training
 from pairscope.operators.clustering.centers import COSINE, EUCLIDEAN
 from pairscope.operators.clustering.lloyd import MAX_ITERATIONS
-from pairscope.operators.clustering.store import load_centers
-from pairscope.operators.embeddings.training import LOCK_STEP, SHARDED, TrainingSettings
+from pairscope.operators.clustering.store import load_centers, publish_model
+from pairscope.operators.embeddings.training import SHARDED, SYNCHRONOUS, TrainingSettings
 from pairscope.operators.hot_keys import HOT_THRESHOLD
 from pairscope.operators.skew import SPREAD
 from pairscope.plans.catalog import named_queries
 from pairscope.runtime.folders import read_document
+from pairscope.runtime.recipes import UsedFolderError
 from pairscope.runtime.session import create_session
 from pairscope.sources.delimited import SCORES, TableFormat
+from pairscope.sources.load_targets import ColumnMismatchError, NamedTable
 from pairscope.sources.tables import SCHEMAS, STORED_DIM, read_table
 from pairscope.sources.text import MAX_COMPACTED_FILES, compact_files
 from pairscope.streaming.base import StreamJob, stream_lines, stream_table
@@ -42,9 +43,12 @@ _TRAINING_OPTIONS = {
     "batch_size": "pairs per batch",
     "rate": "learning rate",
     "n_negatives": "negatives per batch",
-    "workers": "workers or replicas that take the files in turn",
+    "workers": "workers that take the files in turn",
+    "lanes": "tasks or replicas that train side by side; about the cores of the cluster",
+    "lane_batches": "batches that each of those takes before their changes merge",
+    "report_lines": "lines of a worker per report",
     "epochs": "passes over the pairs",
-    "max_steps": "step limit",
+    "max_steps": "limit on the batches of all workers",
     "seed": "seed of all random choices",
 }
 
@@ -69,7 +73,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         args.run(create_session(f"pairscope {args.command}", args.local), args)
-    except RejectedDeliveryError as error:
+    except (ColumnMismatchError, RejectedDeliveryError, UsedFolderError) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -103,12 +107,14 @@ def build_parser() -> argparse.ArgumentParser:
     option("--dim", type=int, help="values per vector; default: the commonest number")
     option("--max-iterations", type=int, default=MAX_ITERATIONS)
 
-    option = command("train-sharded", _train_sharded, "glob", "output")
-    _add_training_options(option, SHARDED)
-    option("--checkpoint-seconds", type=float, default=CHECKPOINT_SECONDS)
-    option("--time-limit", type=float, default=math.inf, help="seconds after which to stop cleanly")
-
-    _add_training_options(command("train-lock-step", _train_lock_step, "glob", "output"), LOCK_STEP)
+    for name, defaults in (("train-sharded", SHARDED), ("train-lock-step", SYNCHRONOUS)):
+        option = command(name, _train, "glob", "output")
+        _add_training_options(option, defaults)
+        option("--default-id", type=int, help="the id that an empty field stands for")
+        option("--n-inputs", type=int, help="size of the input id space")
+        option("--n-labels", type=int, help="size of the label id space")
+        option("--checkpoint-seconds", type=float, default=CHECKPOINT_SECONDS)
+        option("--time-limit", type=float, default=math.inf, help="seconds after which to stop")
 
     option = command("load", _load, "table", "glob")
     option("schema", help="a .json schema file, or a list such as site:string,num:integer")
@@ -119,7 +125,10 @@ def build_parser() -> argparse.ArgumentParser:
     option("--max-bad-lines", type=int, default=0, help="bad lines allowed per delivery")
     option("--by-folder", action="store_true", help="each numbered folder is its own delivery")
     option("--quarantine", help="folder for the bad lines")
-    option("--skip-loaded", action="store_true", help="leave out deliveries that the table has")
+    option("--skip-loaded", action="store_true", help="leave out the files that the table has")
+    option("--named", action="store_true", help="the table is a name in the catalogue")
+
+    command("publish", _publish, "model", "output")
 
     option = command("compact", _compact, "glob", "output")
     option("--shrink-by", type=int, default=10)
@@ -162,22 +171,26 @@ def _sweep(spark: SparkSession, args: Arguments) -> None:
     result.report.show(len(args.k), truncate=False)
 
 
-def _train_sharded(spark: SparkSession, args: Arguments) -> None:
-    """Learn embeddings with independent workers, going on from the latest checkpoint."""
-    settings = _training_settings(args, SHARDED)
+def _publish(spark: SparkSession, args: Arguments) -> None:
+    """Save a Euclidean model in Spark's own format, at <output>/<centres>/model."""
+    model = load_centers(spark, args.model)
+    log.info("published %s", publish_model(spark, model, args.output, len(model)))
+
+
+def _train(spark: SparkSession, args: Arguments) -> None:
+    """Learn embeddings from pair files, going on from the latest checkpoint."""
     result = run_sharded_training(
-        spark, args.glob, args.output, settings, args.checkpoint_seconds, args.time_limit
+        spark,
+        args.glob,
+        args.output,
+        _training_settings(args),
+        PairRules(args.default_id, args.n_inputs, args.n_labels),
+        checkpoint_seconds=args.checkpoint_seconds,
+        time_limit=args.time_limit,
     )
     log.info("%s at step %d", "finished" if result.model else "stopped", result.step)
 
 
-def _train_lock_step(spark: SparkSession, args: Arguments) -> None:
-    """Learn embeddings with replicas in lock step."""
-    settings = _training_settings(args, LOCK_STEP)
-    result = run_lock_step_training(spark, args.glob, args.output, settings)
-    log.info("finished at step %d", result.step)
-
-
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Append delimited files to a typed table, each delivery whole or not at all."""
     style = dict(delimiter=args.delimiter, quote=args.quote or None, null_marker=args.null_marker)
@@ -187,7 +200,7 @@ def _load(spark: SparkSession, args: Arguments) -> None:
         table_format = TableFormat.from_inline(args.schema, **style)
     load_deliveries(
         spark,
-        args.table,
+        NamedTable(spark, args.table) if args.named else args.table,
         args.glob,
         table_format,
         folder_number() if args.by_folder else None,
@@ -205,7 +218,7 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
 
 def _end_to_end(spark: SparkSession, args: Arguments) -> None:
     """Go from raw traffic to loaded tables of pair scores and site clusters."""
-    settings = _training_settings(args, SHARDED)
+    settings = _training_settings(args)
     inputs = (args.impressions, args.site_records)
     run_end_to_end(spark, *inputs, args.output, settings.seed, args.k, settings)
 
@@ -266,5 +279,5 @@ def _add_training_options(option: Callable[..., object], defaults: TrainingSetti
         option(f"--{name.replace('_', '-')}", type=kind, default=default, help=meaning)
 
 
-def _training_settings(args: Arguments, defaults: TrainingSettings) -> TrainingSettings:
-    return replace(defaults, **{name: getattr(args, name) for name in _TRAINING_OPTIONS})
+def _training_settings(args: Arguments) -> TrainingSettings:
+    return TrainingSettings(**{name: getattr(args, name) for name in _TRAINING_OPTIONS})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 from pairscope.jobs.current_scores import current_scores, merge_deliveries
 from pairscope.jobs.loading import folder_number, load_deliveries, load_with_schema_file
 from pairscope.plans.inputs import decimal_sql, delivered_files, integer_sql
+from pairscope.runtime.concurrency import side_by_side
 from pairscope.runtime.workspace import new_folder
 from pairscope.sources.delimited import MEMBERSHIP, SCORES, SCORES_SCHEMA_FILE
+from pairscope.sources.load_targets import NamedTable
 from pairscope.sources.tables import read_table
 
 TOLERATED_BAD_LINES = 10
@@ -111,6 +114,61 @@ GROUP BY delivery_id
 """
 
 
+def load_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load scores and members into a new namespace of the catalogue, and describe each delivery.
+
+    The counts and totals are of the rows as they are read back by the table's name.
+    """
+    namespace, location = f"results_{uuid.uuid4().hex}", new_folder(spark, "namespace")
+    quoted = location.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE NAMESPACE {namespace} LOCATION '{quoted}'")
+    sources = {"scores": ("score_lines", SCORES), "members": ("member_lines", MEMBERSHIP)}
+
+    def load(name: str) -> DataFrame:
+        (source, table_format), table = sources[name], NamedTable(spark, f"{namespace}.{name}")
+        glob = delivered_files(spark, data_dir, source)
+        verdicts = load_deliveries(spark, table, glob, table_format, folder_number()).verdicts
+        totals = {
+            "n_rows": F.count("*"),
+            "n_sites": F.count_distinct("site"),
+            "total_num": F.sum(F.col("num").cast("decimal(38, 0)")),
+        }
+        loaded = spark.table(table.name).groupBy("delivery_id")
+        return (
+            read_table(spark, data_dir, source)
+            .select("delivery_id")
+            .distinct()
+            .join(verdicts, "delivery_id", "left")
+            .join(loaded.agg(*totals.values()).toDF("delivery_id", *totals), "delivery_id", "left")
+            .select(F.lit(name).alias("table_name"), "delivery_id", "accepted", *totals)
+            .fillna({"accepted": True, **dict.fromkeys(totals, 0)})
+        )
+
+    scores, members = side_by_side(spark, load, sources)
+    return scores.union(members)
+
+
+def _named_table_sql(name: str, source: str, loaded: str) -> str:
+    return f"""
+    SELECT '{name}' AS table_name, delivery_id, count(loaded.delivery_id) = n_lines AS accepted,
+           count(loaded.delivery_id) AS n_rows, count(DISTINCT site) AS n_sites,
+           coalesce(sum(num), 0)::DECIMAL(38, 0) AS total_num
+    FROM (
+        SELECT delivery_id, count(*) FILTER (file_name LIKE 'part-%' AND line <> '') AS n_lines
+        FROM {source}
+        GROUP BY delivery_id
+    )
+    LEFT JOIN ({loaded}) loaded USING (delivery_id)
+    GROUP BY delivery_id, n_lines"""
+
+
+NAMED_TABLE_REPORT_SQL = f"""
+{_named_table_sql("scores", "score_lines", LOADED_SCORES_SQL)}
+UNION ALL
+{_named_table_sql("members", "member_lines", LOADED_MEMBERSHIP_SQL)}
+"""
+
+
 def upsert_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's current score, after merging the later deliveries into the earlier ones."""
     loaded = load_table_strict(spark, data_dir)

@@ -49,12 +49,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 class Scratch:
     """Working tables of one job, removed when the ``with`` block ends.
 
-    The folder is always a new one, so nothing but this object's own tables can be removed.
+    The folder is always a new one, so nothing but this object's own tables can be removed. It lies
+    under the shared folder, or ``within`` another one under a name that Spark's readers pass over.
     """
 
-    def __init__(self, spark: SparkSession, purpose: str) -> None:
+    def __init__(self, spark: SparkSession, purpose: str, within: str | None = None) -> None:
         self._spark = spark
-        self._root = new_folder(spark, purpose)
+        hidden_name = f"_{purpose}-{uuid.uuid4().hex}"
+        self._root = new_folder(spark, purpose) if within is None else f"{within}/{hidden_name}"
         self._paths: dict[DataFrame, str] = {}
 
     def __enter__(self) -> Scratch:
@@ -74,6 +76,10 @@ class Scratch:
         self._paths[table] = path
         return table
 
+    def location(self, table: DataFrame) -> str:
+        """The folder of a table that ``keep`` returned."""
+        return self._paths[table]
+
     def discard(self, table: DataFrame) -> None:
         """Free a table that ``keep`` returned. Any other table is left alone."""
         if table in self._paths:

@@ -3,6 +3,7 @@
 import pytest
 
 from pairscope.plans import (
+    anomalies,
     cluster_reports,
     files,
     joins,
@@ -18,6 +19,7 @@ from tests.comparison import assert_matches_sql
 from tests.helpers import session_settings
 
 STATED_IN_SQL = {
+    anomalies.anomaly_precision_recall: anomalies.PRECISION_AND_RECALL_SQL,
     cluster_reports.site_cluster_membership: cluster_reports.SITE_MEMBERSHIP_SQL,
     cluster_reports.cluster_profile: cluster_reports.CLUSTER_PROFILES_SQL,
     cluster_reports.cluster_outliers: cluster_reports.CLUSTER_OUTLIERS_SQL,
@@ -51,6 +53,8 @@ STATED_IN_SQL = {
     kmeans.spherical_cost: kmeans.SPHERICAL_COSTS_SQL,
     kmeans.kmeans_model_io: kmeans.EUCLIDEAN_CENTER_LOADS_SQL,
     kmeans.spherical_model_io: kmeans.SPHERICAL_CENTER_LOADS_SQL,
+    kmeans.publish_kmeans_models: kmeans.PUBLISHED_MODELS_SQL,
+    loads.load_named_tables: loads.NAMED_TABLE_REPORT_SQL,
     loads.load_table_strict: loads.LOADED_SCORES_SQL,
     loads.load_table_unquoted: loads.LOADED_MEMBERSHIP_SQL,
     loads.load_table_tolerant: loads.DELIVERY_REPORT_SQL,
