@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from pairscope.functions.matrices import from_packed
 from pairscope.llm.batches import run_edges, slices
+from pairscope.llm.near_dedup.components import smallest_reachable
 from pairscope.llm.near_dedup.shingles import SKETCH_WORDS, Similarity
 
 Comparison = Callable[[pa.Table, Similarity], pa.Table]
@@ -56,42 +57,35 @@ def closest_partners(cells: pa.Table, similarity: Similarity) -> pa.Table:
 
 def undecided_rows(cells: pa.Table, similarity: Similarity) -> pa.Table:
     """The rows with a possible link to another component on the other side of their cell."""
-    undecided = np.zeros(len(cells), dtype=bool)
-    for left, right, bounds in _open_pairs(cells, similarity):
-        undecided[left], undecided[right] = bounds.any(axis=1), bounds.any(axis=0)
+    undecided, roots = np.zeros(len(cells), dtype=bool), cells["root"].to_numpy()
+    sizes, sketches = _sketches(cells)
+    for left, right in _sides(cells):
+        possible = similarity.closeness(sizes, sketches, left, right) > 0
+        possible &= roots[left, None] != roots[right]
+        undecided[left], undecided[right] = possible.any(axis=1), possible.any(axis=0)
     return cells.select(["cell", "side", "doc_id", "root"]).filter(undecided)
 
 
 def confirmed_links(cells: pa.Table, similarity: Similarity) -> pa.Table:
-    """Links that connect all components of a cell which its full sets show to be connected.
-
-    A pair is not tested once its components have been joined.
-    """
-    texts, roots, links = cells["text"].combine_chunks(), cells["root"].to_numpy().copy(), []
-    for left, right, bounds in _open_pairs(cells, similarity):
-        cell, n_left = slice(left.start, right.stop), len(bounds)
+    """For each cell, a spanning forest of the components that its full sets show to be linked."""
+    texts, roots, forests = cells["text"].combine_chunks(), cells["root"].to_numpy(), []
+    for left, right in _sides(cells):
+        cell, n_left = slice(left.start, right.stop), left.stop - left.start
         sets = [s for part in slices(texts[cell]) for s in similarity.shingle_sets(part)]
-        joined = roots[cell]
-        for i, row in enumerate(bounds):
-            for j in n_left + np.flatnonzero((row > 0) & (joined[n_left:] != joined[i])):
-                if joined[i] != joined[j] and similarity.links(sets[i], sets[j]):
-                    links.append((joined[i], joined[j]))
-                    joined[joined == joined[j]] = joined[i]
-    return pa.table(list(np.array(links, dtype=np.int64).reshape(-1, 2).T), ["node", "root"])
+        rows, columns = np.nonzero(similarity.link_matrix(sets[:n_left], sets[n_left:]))
+        ids, slots = np.unique(roots[cell], return_inverse=True)
+        joined = ids[smallest_reachable(len(ids), slots[rows], slots[n_left + columns])]
+        forests.append(np.stack([ids, joined])[:, ids != joined])
+    return pa.table(list(np.hstack(forests)), ["node", "root"])
 
 
 def _sketches(cells: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return cells["n_shingles"].to_numpy(), from_packed(cells["sketch"], SKETCH_WORDS, np.uint64)
 
 
-def _open_pairs(
-    cells: pa.Table, similarity: Similarity
-) -> Iterator[tuple[slice, slice, np.ndarray]]:
-    """The two sides of each cell, and the bounds between them; 0 within a component."""
-    sizes, sketches = _sketches(cells)
-    sides, roots = cells["side"].to_numpy(), cells["root"].to_numpy()
+def _sides(cells: pa.Table) -> Iterator[tuple[slice, slice]]:
+    """The rows of each cell whose ``side`` is 0, and those whose side is 1."""
+    sides = cells["side"].to_numpy()
     for start, end in pairwise(run_edges(cells["cell"].to_numpy()).tolist()):
         middle = end - int(sides[start:end].sum())
-        left, right = slice(start, middle), slice(middle, end)
-        bounds = similarity.closeness(sizes, sketches, left, right)
-        yield left, right, bounds * (roots[left, None] != roots[right])
+        yield slice(start, middle), slice(middle, end)

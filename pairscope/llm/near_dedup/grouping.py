@@ -111,10 +111,21 @@ def _equal_sets(profiles: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _shared_buckets(profiles: DataFrame, copies: DataFrame, scratch: Scratch) -> DataFrame:
-    """The bucket, its size and the id for each member of a bucket with several distinct sets."""
+    """The bucket, its size and the id for each member of a bucket with several distinct sets.
+
+    Close copies meet in most bands, so of the buckets with the same members only one goes on.
+    """
     distinct = profiles.join(copies, ["doc_id", "fingerprint"], "anti")
     entries = scratch.keep(distinct.select("doc_id", F.explode("buckets").alias("bucket")))
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = F.struct(F.min("doc_id"), F.sum(F.hash("doc_id")))
+    sizes = (
+        entries.groupBy("bucket")
+        .agg(F.count("*").alias("size"), members.alias("members"))
+        .where("size > 1")
+        .groupBy("size", "members")
+        .agg(F.min("bucket").alias("bucket"))
+        .drop("members")
+    )
     return scratch.keep(entries.join(scratch.keep(sizes), "bucket"))
 
 
@@ -211,8 +222,8 @@ def _remaining_links(
     right_seats = F.transform(left_blocks, lambda block: seat(1, block, _own_block(n_right)))
     seats = F.when(F.col("root") == F.col("largest"), right_seats)
     seated = (
-        rooted.join(suspects.drop("text").hint("merge"), "doc_id")
-        .join(scratch.keep(divided), "bucket")
+        rooted.join(scratch.keep(divided), "bucket")
+        .join(suspects.drop("text").hint("merge"), "doc_id")
         .select(
             F.inline(seats.otherwise(F.concat(left_seats, right_seats))),
             *("doc_id", "root", "n_shingles", "sketch"),

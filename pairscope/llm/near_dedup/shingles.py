@@ -14,6 +14,7 @@ from pairscope.llm.columns import WHITE_SPACE
 SKETCH_WORDS = 32
 
 _SKETCH_PAIRS_PER_STEP = 1 << 12
+_MATRIX_CELLS_PER_STEP = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -91,6 +92,12 @@ class Similarity:
         union = len(run_edges(np.sort(np.concatenate([left, right]), kind="stable"))) - 1
         return union > 0 and 100 * (len(left) + len(right) - union) >= self.percent * union
 
+    def link_matrix(self, left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+        """``links`` for each non-empty set on the left with each on the right."""
+        shared = _intersection_sizes(left, right)
+        totals = np.add.outer([*map(len, left)], [*map(len, right)])
+        return 100 * shared >= self.percent * (totals - shared)
+
     def closeness(
         self, sizes: np.ndarray, sketches: np.ndarray, rows: slice, columns: slice
     ) -> np.ndarray:
@@ -115,8 +122,27 @@ def parity_sketches(sets: list[np.ndarray]) -> np.ndarray:
     """For each set, ``SKETCH_WORDS`` words in which every shingle flips one bit.
 
     Two sketches differ in at most as many bits as their sets differ in shingles. So they can rule
-    a pair out, and never wrongly (Sandes et al., 2020, "Bitmap Filter").
+    a pair out, and never wrongly (Sandes et al., 2020, "Bitmap Filter"). The longer two texts are,
+    the more they must differ for that.
     """
     n_bits = 64 * SKETCH_WORDS
     counts = [np.bincount((members % n_bits).astype(np.intp), minlength=n_bits) for members in sets]
     return np.array([np.packbits(count % 2 == 1) for count in counts]).view(np.uint64)
+
+
+def _intersection_sizes(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """The product of two 0-1 matrices with a column for each shingle that both sides have."""
+    sizes = np.zeros((len(left), len(right)), dtype=np.int64)
+    values, offsets = np.concatenate(left + right), offsets_of([*map(len, left + right)])
+    order = np.argsort(values, kind="stable")
+    rows, runs = owners(offsets, np.int32)[order], run_edges(values[order])
+    on_both_sides = (rows[runs[:-1]] < len(left)) & (rows[runs[1:] - 1] >= len(left))
+    rows, runs = rows[on_both_sides.repeat(np.diff(runs))], offsets_of(np.diff(runs)[on_both_sides])
+
+    step = max(1, _MATRIX_CELLS_PER_STEP // len(offsets))
+    for first in range(0, len(runs) - 1, step):
+        part = runs[first : first + step + 1]
+        matrix = np.zeros((len(offsets) - 1, len(part) - 1), dtype=np.float32)
+        matrix[rows[part[0] : part[-1]], owners(part)] = 1
+        sizes += (matrix[: len(left)] @ matrix[len(left) :].T).astype(np.int64)
+    return sizes

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pairscope.llm import columns
-from pairscope.llm.near_dedup import grouping
+from pairscope.llm.near_dedup import grouping, shingles
 from pairscope.llm.near_dedup.components import connected_components
 from pairscope.llm.near_dedup.grouping import drop_near_duplicates, group_near_duplicates
 from pairscope.llm.near_dedup.shingles import Similarity, parity_sketches
@@ -85,14 +85,17 @@ def test_minima_and_maxima_both_estimate_the_similarity_and_bands_follow_it():
 
 
 @pytest.mark.parametrize("size", [30, 3000])
-def test_sketches_never_rule_out_a_link(size):
+def test_sketches_never_rule_out_a_link_and_blocks_confirm_them_all(size, monkeypatch):
     similarity, words = Similarity(), random_words(0, size)
     texts = [edited(words, seed % (2 + size // 30), seed) for seed in range(40)]
-    sets = similarity.shingle_sets(pa.array(texts))
+    sets = similarity.shingle_sets(pa.array([*texts, " ".join(random_words(1, size))]))
     sizes, everything = np.array(list(map(len, sets))), slice(None)
     possible = similarity.closeness(sizes, parity_sketches(sets), everything, everything) > 0
     linked = np.array([[similarity.links(a, b) for b in sets] for a in sets])
-    assert possible[linked].all() and not possible.all()
+    assert possible[linked].all() and not possible[-1, :-1].any()
+
+    monkeypatch.setattr(shingles, "_MATRIX_CELLS_PER_STEP", 500)
+    assert np.array_equal(similarity.link_matrix(sets[:9], sets[9:]), linked[:9, 9:])
 
 
 def test_components_of_a_chain_and_of_stars_across_many_tasks(spark):
