@@ -1,12 +1,13 @@
 """Scanning documents for windows of benchmark items, and placing the hits in the original text.
 
-The windows of all items go into one automaton, which is broadcast. Documents are scanned where
-they lie and are never shuffled.
+The windows of all items go into one automaton, which is broadcast, and documents are scanned where
+they lie.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -56,7 +57,8 @@ def find_benchmark_passages(
     ``item_id`` that were found, as sorted strings.
 
     Null and empty texts have no words, on either side. An item with a null id marks words but is
-    not listed. Repeated items count once, and items that share a window are all listed.
+    not listed. Repeated items count once, and items that share a window are all listed. Every row
+    is scanned whole, repeated or not, and keeps all columns but those of these four names.
 
     An automaton takes about 30 bytes for each byte of item text. Beyond ``automaton_bytes`` of
     text, the items are dealt to several, which scan one after another with the same result.
@@ -68,16 +70,37 @@ def find_benchmark_passages(
     n_bytes = texts.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
     n_parts = max(1, -(-(n_bytes or 0) // automaton_bytes))
 
-    found = unused_name(docs, "found")
-    scanned = docs.withColumn(found, F.lit(None).cast(f"struct<{_FINDINGS}>"))
-    for part in range(n_parts):
-        dealt = texts.where(F.pmod(F.xxhash64("item_id", "text"), n_parts) == part)
-        earlier = checkpoint(scanned) if part else scanned
-        scanned = earlier.withColumn(found, _scan(dealt, window, clean_text(text), F.col(found)))
-    return with_fields(scanned, F.col(found)).drop(found)
+    part = F.pmod(F.xxhash64("item_id", "text"), n_parts)
+    last, *others = (texts.where(part == number) for number in range(n_parts))
+    whole = clean_text(text)
+    if not others:
+        return with_fields(docs, _scan(last, window, whole))
 
+    digest, earlier = unused_name(docs, "digest"), unused_name(docs, "earlier")
+    findings = _findings_by_digest(docs, others, window, whole).toDF(digest, earlier)
+    joined = docs.join(findings.hint("merge"), F.md5(whole) == F.col(digest), "left")
+    return with_fields(joined, _scan(last, window, whole, F.col(earlier))).drop(digest, earlier)
 
-def _scan(items: DataFrame, window: int, text: Column, earlier: Column) -> Column:
+
+def _findings_by_digest(
+    docs: DataFrame, parts: Sequence[DataFrame], window: int, text: Column
+) -> DataFrame:
+    """Scan once for each part, and store only the items and spans of the texts with a hit."""
+
+    def hits(items: DataFrame) -> DataFrame:
+        # Spark would compute the scan again for a filter, but pushes none through a generator.
+        fields = F.inline(F.array(_scan(items, window, text)))
+        found = docs.select(F.md5(text).alias("digest"), fields)
+        return checkpoint(found.where("n_hit > 0").distinct())
+
+    item_ids, spans = (F.flatten(F.collect_list(name)) for name in ("item_ids", "spans"))
+    item_ids = F.sort_array(F.array_distinct(item_ids))
+    pooled = F.struct(item_ids.alias("item_ids"), spans.alias("spans"))
+    return checkpoint(reduce(DataFrame.union, map(hits, parts)).groupBy("digest").agg(pooled))
+
+
+def _scan(items: DataFrame, window: int, text: Column, earlier: Column | None = None) -> Column:
+    earlier = F.lit(None).cast(f"struct<{_FINDINGS}>") if earlier is None else earlier
     scanner = share(items.sparkSession, PassageScanner(items.toArrow(), window))
     known = (earlier[name].alias(name) for name in ("item_ids", "spans"))
     inputs = F.struct(text.alias("text"), *known)
