@@ -162,10 +162,3 @@ def split_words(texts: pa.Array, separators: str, fold_case: bool = True) -> Wor
     letters = (data.lower() if fold_case else data).translate(None, gaps)
     values = as_binary(offsets_of(ends - starts), letters)
     return Words(values, np.searchsorted(starts, edges), starts, ends)
-
-
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble unsigned 64-bit values one to one, by the finaliser of SplitMix64."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)

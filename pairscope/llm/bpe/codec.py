@@ -6,9 +6,11 @@ words up in that file and merges all others, so the ids never depend on what the
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import uuid
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -66,7 +68,8 @@ def build_lexicon(
     )
     words = frequent.toArrow()["word"].combine_chunks()
     entries = dict(zip(words.to_pylist(), WordMerger(vocabulary).ids_of(words).to_pylist()))
-    path = f"{folder or new_folder(spark, 'lexicon')}/lexicon-{uuid.uuid4().hex}.bin"
+    name = f"{_lexicon_prefix(tokenizer_file)}-{uuid.uuid4().hex}.bin"
+    path = f"{folder or new_folder(spark, 'lexicon')}/{name}"
     publish_document(spark, path, compile_lexicon(entries))
     return path
 
@@ -76,14 +79,18 @@ def encode(
 ) -> DataFrame:
     """Add ``token_ids``, the ids of each whole text, without added tokens, truncation or padding.
 
-    A special string inside a text gets its own id. A null or empty text has no ids. Without a
-    ``lexicon_file`` from ``build_lexicon``, one is built from ``docs``. Spark copies it to every
-    executor, including those that join later.
+    A special string inside a text gets its own id. A null or empty text has no ids. Every row is
+    returned, repeated or not, with all its columns but an earlier ``token_ids``.
+
+    Without a ``lexicon_file`` from ``build_lexicon``, one is built from ``docs``. Spark copies it
+    to every executor, including those that join later.
     """
     spark = docs.sparkSession
     lexicon_file = lexicon_file or build_lexicon(docs, tokenizer_file, text=text)
-    spark.sparkContext.addFile(lexicon_file)
     name = posixpath.basename(lexicon_file)
+    if not name.startswith(_lexicon_prefix(tokenizer_file)):
+        raise ValueError(f"{lexicon_file} was not built for {tokenizer_file}")
+    spark.sparkContext.addFile(lexicon_file)
     encoder = share(spark, Encoder(tokenizer_file))
 
     def to_ids(texts: pa.Array) -> pa.Array:
@@ -96,7 +103,7 @@ def decode(rows: DataFrame, tokenizer_file: str, ids: str = "token_ids") -> Data
     """Add ``decoded``, the text that each array of ids stands for, special strings included.
 
     Null and unknown ids are skipped, bytes that are no UTF-8 become U+FFFD, and a null array
-    gives "".
+    gives "". Other columns and repeated rows are treated as in ``encode``.
     """
     decoder = share(rows.sparkSession, Decoder(tokenizer_file))
     texts = apply_kernel(lambda lists: decoder.value.decode(lists), "string", F.col(ids))
@@ -180,6 +187,10 @@ def _interleaved(mask: np.ndarray, marked: pa.Array, unmarked: pa.Array) -> pa.A
     return pa.concat_arrays([marked, unmarked]).take(places)
 
 
+def _lexicon_prefix(tokenizer_file: str) -> str:
+    return f"lexicon-{hashlib.sha256(Path(tokenizer_file).read_bytes()).hexdigest()[:16]}"
+
+
 def _read_plain_vocabulary(path: str) -> Vocabulary:
     """A vocabulary whose tokenizer splits like ``WordSplitter`` and loses nothing of a text."""
     vocabulary = read_vocabulary(path)

@@ -19,7 +19,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text: str = "text") -> Da
     """Add ``n_tokens``, the length of each whole text under a byte-level BPE tokenizer.
 
     Nothing is added, truncated or padded. A special string inside a text is one token. A null or
-    empty text has none.
+    empty text has none. Every row is returned, repeated or not, with all its columns but an earlier
+    ``n_tokens``.
     """
     counter = share(docs.sparkSession, TokenCounter(tokenizer_file))
     counts = apply_kernel(lambda texts: counter.value.count(texts), "long", clean_text(text))

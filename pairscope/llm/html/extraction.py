@@ -38,7 +38,8 @@ def extract_main_text(pages: DataFrame, html: str = "html", threshold: float = 0
     Character references are decoded, white space inside a block becomes one space, and blocks are
     joined in page order by line feeds. A path is kept if its smoothed score reaches ``threshold``
     times the page's best fused score, so tied paths are kept or dropped together. Pages are read
-    whole and broken markup is mended. A null page, or one without an article, gives "".
+    whole and broken markup is mended. A null page, or one without an article, gives "". Every row
+    is returned, repeated or not, with all its columns but an earlier ``text``.
     """
 
     def extract(batch: pa.Array) -> pa.Array:

@@ -61,7 +61,8 @@ def identify_languages(docs: DataFrame, model: LanguageIdentifier, text: str = "
     """Add ``lang_pred`` and its calibrated probability ``score``, from each whole text alone.
 
     Ties go to the language that sorts first. A text that is null or has no letter gets "und" and
-    score 0, and so does every text if the model had nothing to learn from.
+    score 0, and so does every text if the model had nothing to learn from. Every row is returned,
+    repeated or not, with all its columns but earlier ones of these two names.
     """
     shared = share(docs.sparkSession, model)
     returns = "lang_pred string, score double"

@@ -29,7 +29,8 @@ def drop_common_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -
 
     A null or empty text is one empty line and stays as it is. A text that loses all its lines
     becomes empty. Rows that repeat a ``doc_id`` count as one document and are all returned. Rows
-    with a null ``doc_id`` count as no document, but do lose common lines.
+    with a null ``doc_id`` count as no document, but do lose common lines. Other columns pass
+    through, unless they have the name of one of the two counts.
     """
     with Scratch(docs.sparkSession, "lines") as scratch:
         lines = scratch.keep(_hashed_lines(docs, min_chars))

@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from pairscope.llm.batches import mix, offsets_of, owners, run_edges, split_words
+from pairscope.functions.sampling import scrambled
+from pairscope.llm.batches import offsets_of, owners, run_edges, split_words
 from pairscope.llm.columns import WHITE_SPACE
 
 SKETCH_WORDS = 32
@@ -51,7 +52,7 @@ class Similarity:
         stream[places] = hashes[coded.indices.to_numpy()]
         shingles = np.zeros(starts[-1], dtype=np.uint64)
         for step in range(self.shingle_words):
-            shingles = mix(shingles + stream[step : step + len(shingles)])
+            shingles = scrambled(shingles + stream[step : step + len(shingles)])
         ends = starts[:-1] + np.maximum(n_words - gap, n_words > 0)
         ordered = (np.sort(shingles[a:b]) for a, b in zip(starts.tolist(), ends.tolist()))
         return [values[run_edges(values)[:-1]] for values in ordered]
@@ -65,8 +66,8 @@ class Similarity:
         """
         n_values = self.bands * self.band_values
         n_permutations = -(-n_values // 2)
-        counters = np.arange(1, 2 * n_permutations + 1, dtype=np.uint64)
-        draws = mix(mix(counters) + np.uint64(self.seed)).astype(np.uint32).reshape(2, -1)
+        streams = scrambled(np.arange(2 * n_permutations, dtype=np.uint64))
+        draws = scrambled(streams + self.seed % (1 << 64)).astype(np.uint32).reshape(2, -1)
         values = np.concatenate(sets).astype(np.uint32)
         starts = offsets_of([len(members) for members in sets])[:-1]
         extremes = np.empty((2, n_permutations, len(sets)), dtype=np.uint32)
@@ -82,9 +83,9 @@ class Similarity:
         if not sets:
             return np.empty((0, self.bands), dtype=np.int64)
         banded = self.signatures(sets).reshape(len(sets), self.bands, self.band_values)
-        keys = mix(np.arange(1, self.bands + 1, dtype=np.uint64))
+        keys = scrambled(np.arange(1, self.bands + 1, dtype=np.uint64))
         for values in np.moveaxis(banded, 2, 0):
-            keys = mix(keys + values)
+            keys = scrambled(keys + values)
         return keys.astype(np.int64)
 
     def links(self, left: np.ndarray, right: np.ndarray) -> bool:

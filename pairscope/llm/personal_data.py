@@ -201,6 +201,7 @@ def find_personal_data(
     of the ``further`` recognizers is dropped if an earlier span covers it. Spans are ordered by
     start, and ties by the order of the recognizers. No context can push a core span below the
     default ``min_score``. A null or empty text has no spans, and a long one is searched whole.
+    Every row is returned, repeated or not, with all its columns but an earlier ``spans``.
     """
 
     def spans_of(whole: Column) -> Column:

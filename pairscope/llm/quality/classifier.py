@@ -58,7 +58,8 @@ def score_quality(
 ) -> DataFrame:
     """Add ``score``, the probability of label 1, computed from each whole text alone.
 
-    A null text scores as an empty one, whose measurements are all 0.
+    A null text scores as an empty one, whose measurements are all 0. A model without examples gives
+    0.5. Every row is returned, repeated or not, with all its columns but an earlier ``score``.
     """
 
     def probabilities(texts: pa.Array) -> pa.Array:

@@ -8,10 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from pairscope.functions.sampling import scrambled
 from pairscope.llm.batches import (
     CharacterTable,
     code_points,
-    mix,
     owners,
     piece_sums,
     run_edges,
@@ -75,7 +75,7 @@ def measure_texts(texts: pa.Array) -> np.ndarray:
     doubled[1:] = (ids[1:] == ids[:-1]) & (rows[1:] == rows[:-1])
     per_word = lengths, lengths <= _SHORT_WORD, lengths > _LONG_WORD, doubled
     whole = rows[2:] == rows[:-2]
-    trigrams = mix(mix(ids[:-2] << np.uint64(32) | ids[1:-1]) + ids[2:]) >> (64 - _ITEM_BITS)
+    trigrams = scrambled(scrambled(ids[:-2] << 32 | ids[1:-1]) + ids[2:]) >> (64 - _ITEM_BITS)
 
     return np.column_stack(
         [

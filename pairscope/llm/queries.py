@@ -1,11 +1,14 @@
 """Named queries that apply each corpus operator to a whole table of a data folder.
 
 Each takes ``(spark, data_dir)``. Long results, such as texts and token ids, are reported as SHA-256
-digests, so that two runs can be compared without storing either.
+digests, so that two runs can be compared without storing either. Where plain SQL can state the
+answer, a ``*_SQL`` constant beside the query does so in DuckDB's dialect.
 """
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,6 +71,29 @@ def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", digest.alias("kept_sha256"))
 
 
+LINE_REMOVAL_SQL = f"""
+WITH lines AS (
+    SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
+    FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)
+),
+judged AS (
+    SELECT *, length(key) >= 40 AND count(DISTINCT doc_id) OVER same >= 5
+              AND doc_id < max(doc_id) OVER same AS dropped
+    FROM (
+        SELECT *, regexp_replace(line, '^[[:space:]]+|[[:space:]]+$', '', 'g') AS bare,
+               translate(bare, '{ascii_uppercase}', '{ascii_lowercase}') AS key
+        FROM lines
+    )
+    WINDOW same AS (PARTITION BY key)
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), ''))
+           AS kept_sha256
+FROM judged
+GROUP BY doc_id
+"""
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and the digests of its ids and of their decoded text."""
     return encode_and_check(read_spread(spark, data_dir, "documents")).drop("token_ids")
@@ -113,6 +139,22 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_top_k(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
 
 
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)) AS vector
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+)
+SELECT query_id, row_number() OVER best_first::INT AS rank, vec_id, score
+FROM (
+    SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id % 100 = 0 AND q.vec_id <> c.vec_id
+)
+WINDOW best_first AS (PARTITION BY query_id ORDER BY score DESC, vec_id)
+QUALIFY rank <= 10
+"""
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word passages of the benchmark, and whose."""
     docs = read_spread(spark, data_dir, "documents")
@@ -145,5 +187,19 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_near_duplicates(docs, Similarity(shingle_words=4, percent=80)).drop("n_rows")
 
 
+QUERIES = (
+    personal_data_spans,
+    page_main_text,
+    common_line_removal,
+    bpe_round_trip,
+    token_counts,
+    language_predictions,
+    nearest_embeddings,
+    benchmark_contamination,
+    quality_scores,
+    near_duplicate_groups,
+)
+
+
 def _fold(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds

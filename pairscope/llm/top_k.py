@@ -51,8 +51,8 @@ def search_top_k(
     Vectors are arrays of integers; missing and null components count as 0. Ties go to the smaller
     id. Scores are exact, and one beyond the range of a long counts as the nearest long. Rows with
     a null id or vector take no part, and other columns are ignored. Repeated candidates are ranked
-    separately, while a repeated query id is asked once, with its greatest vector. A task holds
-    about ``task_rows`` rows of each side, which no result depends on.
+    separately, while a repeated query id is asked once, with its greatest vector. If either table
+    is empty, so is the result. A task holds about ``task_rows`` rows of each side.
     """
     spark = candidates.sparkSession
     columns = F.col(key).cast("long").alias("id"), F.col(vector).cast("array<long>").alias("vector")

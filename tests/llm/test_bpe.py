@@ -124,6 +124,8 @@ def test_a_lexicon_holds_the_commonest_words_and_serves_other_texts(spark, libra
 
     [row] = encode(documents(spark, [(0, "not often seen")]), BYTES, path).collect()
     assert [row.token_ids] == library_ids(library, [row.text])
+    with pytest.raises(ValueError, match="not built for"):
+        encode(corpus, WORDS, path)
 
 
 def test_null_and_unknown_ids_decode_to_nothing(spark):

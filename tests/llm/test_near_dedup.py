@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pairscope.llm import columns
-from pairscope.llm.near_dedup import grouping, shingles
+from pairscope.llm.near_dedup import cells, grouping, shingles
 from pairscope.llm.near_dedup.components import connected_components
 from pairscope.llm.near_dedup.grouping import drop_near_duplicates, group_near_duplicates
 from pairscope.llm.near_dedup.shingles import Similarity, parity_sketches
@@ -46,6 +46,15 @@ def assert_exact(spark, texts, similarity=Similarity(), **options):
 
 
 def test_groups_are_exact_when_buckets_span_blocks_and_batches(spark, no_broadcast, monkeypatch):
+    def bounded(compare):
+        def checked(table, similarity):
+            assert np.unique(table["cell"], return_counts=True)[1].max() < 40
+            return compare(table, similarity)
+
+        return checked
+
+    for name in ("closest_partners", "undecided_rows", "confirmed_links"):
+        monkeypatch.setattr(cells, name, bounded(getattr(cells, name)))
     monkeypatch.setattr(columns, "BROADCAST_IDS", 0)
     with session_settings(spark, {ARROW_BATCH_ROWS: "37"}):
         assert_exact(spark, hard_corpus(), block_rows=8)
