@@ -20,7 +20,7 @@ from pairscope.operators.clustering.search import nearest
 from pairscope.operators.clustering.totals import SLABS, ClusterTotals, Tally, totals_bytes
 from pairscope.runtime.sizing import use_all_cores
 
-BLOCKS = "points binary, weights binary"
+_BLOCKS = "points binary, weights binary"
 
 _VALUES_PER_BLOCK = 1 << 17
 
@@ -30,7 +30,7 @@ class Block(NamedTuple):
 
     points: np.ndarray
     weights: np.ndarray
-    row: dict[str, pa.Buffer]
+    row: dict[str, pa.Scalar]
 
 
 class PointSet:
@@ -65,7 +65,7 @@ class PointSet:
         weights = F.col(weight).cast("double") if weight else F.lit(1.0)
         usable = rows.where(is_point(vector, dim, metric) & (weights > 0))
         usable = use_all_cores(usable.select(vector, weights.alias("weight")))
-        self.blocks = usable.mapInArrow(pack, BLOCKS).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        self.blocks = usable.mapInArrow(pack, _BLOCKS).persist(StorageLevel.MEMORY_AND_DISK_DESER)
         extent = self.blocks.select(F.length("weights"), F.spark_partition_id()).toDF("n", "task")
         weight_bytes, last_task = extent.agg(F.sum("n"), F.max("task")).first()
         self.count: int = (weight_bytes or 0) // 8
@@ -110,7 +110,7 @@ class PointSet:
         """The rows that ``task`` makes of each partition's blocks, within a ``with`` block.
 
         ``argument`` is broadcast to the tasks, so it must be of a checked size and hold only plain
-        Python and NumPy values. ``blocks`` may be a copy of the blocks with more binary columns.
+        Python and NumPy values. ``blocks`` may be a copy of the blocks with more columns.
         """
         shared, columns = self.spark.sparkContext.broadcast(argument), StructType.fromDDL(schema)
         dim, metric, dtype, fields = self.dim, self.metric, self._dtype, to_arrow_schema(columns)
@@ -118,9 +118,10 @@ class PointSet:
         def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
             for batch in batches:
                 for at in range(len(batch)):
-                    row = {name: batch[name][at].as_buffer() for name in batch.column_names}
-                    points = np.frombuffer(row["points"], dtype).reshape(-1, dim)
-                    yield Block(scaled_for(points, metric), np.frombuffer(row["weights"]), row)
+                    row = {name: batch[name][at] for name in batch.column_names}
+                    points = np.frombuffer(row["points"].as_buffer(), dtype).reshape(-1, dim)
+                    weights = np.frombuffer(row["weights"].as_buffer())
+                    yield Block(scaled_for(points, metric), weights, row)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in task(unpack(batches), shared.value):
