@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
@@ -22,7 +24,7 @@ _AS_THEY_ARE = {
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the cluster names it.
 
-    Only a local session that names none falls back to a temporary folder.
+    Only a local session that names none falls back to a temporary folder, which goes at exit.
     """
     context = spark.sparkContext
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -30,6 +32,7 @@ def shared_root(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that executors share")
         root = tempfile.mkdtemp(prefix="pairscope-")
+        atexit.register(shutil.rmtree, root, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root.rstrip("/")

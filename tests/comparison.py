@@ -10,16 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from pairscope.sources.tables import SCHEMAS, table_path
-
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run ``sql`` with each table of the data folder as a view."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            if Path(table_path(data_dir, name)).exists():
-                connection.read_parquet(table_path(data_dir, name)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
