@@ -35,7 +35,7 @@ from pairscope.llm.bpe.merging import MERGED_AWAY, MergeTable, merge_in_place
 from pairscope.llm.bpe.splitting import WordSplitter
 from pairscope.llm.bpe.vocabulary import Vocabulary, byte_alphabet, read_vocabulary
 from pairscope.runtime.folders import publish_document
-from pairscope.runtime.workspace import new_folder
+from pairscope.runtime.workspace import Scratch, new_folder
 
 _SHORT_WORD_BYTES = 30
 _COUNTS_HELD = 1 << 19
@@ -57,16 +57,15 @@ def build_lexicon(
     """
     spark, vocabulary = docs.sparkSession, _read_plain_vocabulary(tokenizer_file)
     splitter = WordSplitter(vocabulary.special_pattern)
-    frequent = (
+    counts = (
         docs.select(clean_text(text))
         .mapInArrow(lambda batches: _count_words(batches, splitter), "word binary, n long")
         .groupBy("word")
         .agg(F.sum("n").alias("n"))
         .where(F.col("n") >= min_count)
-        .orderBy(F.desc("n"), "word")
-        .limit(max_words)
     )
-    words = frequent.toArrow()["word"].combine_chunks()
+    with Scratch(spark, "words") as scratch:
+        words = _commonest(scratch.keep(counts), max_words)
     entries = dict(zip(words.to_pylist(), WordMerger(vocabulary).ids_of(words).to_pylist()))
     name = f"{_lexicon_prefix(tokenizer_file)}-{uuid.uuid4().hex}.bin"
     path = f"{folder or new_folder(spark, 'lexicon')}/{name}"
@@ -202,6 +201,17 @@ def _read_plain_vocabulary(path: str) -> Vocabulary:
     return vocabulary
 
 
+def _commonest(counts: DataFrame, max_words: int) -> pa.Array:
+    """The top words. A histogram of the counts first rules out most, so few rows meet in a task."""
+    magnitudes = counts.groupBy(F.floor(8 * F.log2("n"))).agg(F.min("n"), F.count("*"))
+    least, n_above = 0, 0
+    for _, lowest, n_words in sorted(magnitudes.collect(), reverse=True):
+        if n_above < max_words:
+            least, n_above = lowest, n_above + n_words
+    top = counts.where(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(max_words)
+    return top.toArrow()["word"].combine_chunks()
+
+
 def _count_words(
     batches: Iterator[pa.RecordBatch], splitter: WordSplitter
 ) -> Iterator[pa.RecordBatch]:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairscope.functions.matrices import to_matrix, to_vectors
+from pairscope.functions.sampling import uniform
 from pairscope.llm.batches import apply_kernel, clean_text
 from pairscope.llm.quality.additive import AdditiveModel, fit_additive_model
 from pairscope.llm.quality.features import FEATURES, measure_texts
@@ -28,15 +29,17 @@ def train_quality_classifier(
     and only their measurements are collected. Null ids and other labels are ignored. A repeated id
     is one example, with its lowest label.
     """
-    drawn = (
+    known = (
         labels.select("doc_id", F.col(label).cast("int").alias("label"))
         .where(F.col("label").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.min("label").alias("label"))
         .join(docs.select("doc_id"), "doc_id", "semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
     )
+    # Thinning first keeps the tasks from sending that many ids each to the one that picks.
+    draw = uniform(0, "doc_id")
+    thinned = known.where(draw * known.count() < 2 * max_examples + 100)
+    drawn = thinned.orderBy(draw, "doc_id").limit(max_examples)
     features = apply_kernel(
         lambda texts: to_vectors(measure_texts(texts)), "array<double>", clean_text("text")
     )
