@@ -9,7 +9,7 @@ from __future__ import annotations
 import hashlib
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -34,6 +34,7 @@ from pairscope.llm.bpe.lexicon import Lexicon, compile_lexicon
 from pairscope.llm.bpe.merging import MERGED_AWAY, MergeTable, merge_in_place
 from pairscope.llm.bpe.splitting import WordSplitter
 from pairscope.llm.bpe.vocabulary import Vocabulary, byte_alphabet, read_vocabulary
+from pairscope.llm.columns import with_fields
 from pairscope.runtime.folders import publish_document
 from pairscope.runtime.workspace import Scratch, new_folder
 
@@ -84,17 +85,7 @@ def encode(
     Without a ``lexicon_file`` from ``build_lexicon``, one is built from ``docs``. Spark copies it
     to every executor, including those that join later.
     """
-    spark = docs.sparkSession
-    lexicon_file = lexicon_file or build_lexicon(docs, tokenizer_file, text=text)
-    name = posixpath.basename(lexicon_file)
-    if not name.startswith(_lexicon_prefix(tokenizer_file)):
-        raise ValueError(f"{lexicon_file} was not built for {tokenizer_file}")
-    spark.sparkContext.addFile(lexicon_file)
-    encoder = share(spark, Encoder(tokenizer_file))
-
-    def to_ids(texts: pa.Array) -> pa.Array:
-        return encoder.value.encode(texts, Lexicon(SparkFiles.get(name)))
-
+    to_ids = _encoding_kernel(docs, tokenizer_file, lexicon_file, text)
     return docs.withColumn("token_ids", apply_kernel(to_ids, "array<int>", clean_text(text)))
 
 
@@ -109,6 +100,34 @@ def decode(rows: DataFrame, tokenizer_file: str, ids: str = "token_ids") -> Data
     return rows.withColumn("decoded", texts)
 
 
+def round_trip(
+    docs: DataFrame, tokenizer_file: str, lexicon_file: str | None = None, text: str = "text"
+) -> DataFrame:
+    """``decode`` after ``encode``, in one Python worker per task instead of two."""
+    to_ids = _encoding_kernel(docs, tokenizer_file, lexicon_file, text)
+    decoder = share(docs.sparkSession, Decoder(tokenizer_file))
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = to_ids(texts)
+        decoded = decoder.value.decode(ids)
+        return pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
+
+    returns = "token_ids array<int>, decoded string"
+    return with_fields(docs, apply_kernel(there_and_back, returns, clean_text(text)))
+
+
+def _encoding_kernel(
+    docs: DataFrame, tokenizer_file: str, lexicon_file: str | None, text: str
+) -> Callable[[pa.Array], pa.Array]:
+    lexicon_file = lexicon_file or build_lexicon(docs, tokenizer_file, text=text)
+    name = posixpath.basename(lexicon_file)
+    if not name.startswith(_lexicon_prefix(tokenizer_file)):
+        raise ValueError(f"{lexicon_file} was not built for {tokenizer_file}")
+    docs.sparkSession.sparkContext.addFile(lexicon_file)
+    encoder = share(docs.sparkSession, Encoder(tokenizer_file))
+    return lambda texts: encoder.value.encode(texts, Lexicon(SparkFiles.get(name)))
+
+
 class Encoder:
     """Turns texts into ids, treating each distinct word of a slice once."""
 

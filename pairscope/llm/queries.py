@@ -12,7 +12,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairscope.llm.bpe.codec import decode, encode
+from pairscope.llm.bpe.codec import round_trip
 from pairscope.llm.bpe.counting import count_tokens
 from pairscope.llm.bpe.vocabulary import tokenizer_path
 from pairscope.llm.decontamination.passages import find_benchmark_passages
@@ -101,9 +101,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_and_check(docs: DataFrame) -> DataFrame:
     """The ids of each document, with the digests by which a reader can check them."""
-    tokenizer = tokenizer_path(ENCODING_TOKENIZER)
     listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return decode(encode(docs, tokenizer), tokenizer).select(
+    return round_trip(docs, tokenizer_path(ENCODING_TOKENIZER)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(listed, 256).alias("ids_sha256"),
