@@ -27,9 +27,9 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     table in ``scratch``.
     """
     a, b = links.columns
-    links = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
+    previous = scratch.keep(links.select(F.greatest(a, b), F.least(a, b)).toDF("node", "root"))
     # Joining before the first shuffle leaves a node with many links only one of them per task.
-    links, previous = links.mapInArrow(_join_locally, _STARS), None
+    links = previous.mapInArrow(_join_locally, _STARS)
     while True:
         dealt = links.select("node", "root").repartition("node").sortWithinPartitions("node")
         stars = scratch.keep(dealt.mapInArrow(_join_locally, _STARS))
