@@ -4,12 +4,17 @@ The paragraphs of an article share a path of tags, and that path carries more te
 per node than those of menus and notices (Wu et al., 2013, "Web News Extraction via Path Ratios").
 The ratios of each path are fused into one score, the scores are smoothed over the tree of paths so
 that headings and lists share in those of the paragraphs beside them, and a threshold picks paths.
+
+Ratios cannot tell a very short article from an unmarked neighbour with several times its prose.
+Both are then kept.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterable
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,13 +26,14 @@ _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
 _ARTICLE_TAGS = ("article", "main")
 _BOX_TAGS = ("article", "center", "div", "section")
 
-# The weight of a path outside the headline's article element, and outside its parent element.
-_OUTSIDE_ARTICLE, _OUTSIDE_OTHER = 0.01, 0.3
+# The weight of a path outside the headline's article element. Outside any other element around the
+# headline it is halved if that holds so much text, and falls further to the least weight.
+_OUTSIDE_ARTICLE, _HALVING_CHARS, _LEAST_WEIGHT = 0.01, 100, 0.15
 # The factor for each of the first two boxes that a path enters from there. Comments lie deeper.
 _INSIDE_BOX, _BOXES_COUNTED = 0.6, 2
-# The share of a score that smoothing carries up out of an element other than into an article, down
-# into a box, and down to a headline. All other tags structure running text and pass on everything.
-_UPWARD, _INTO_BOX, _TO_HEADLINE = 0.3, 0.2, 2.0
+# The share of a score that smoothing carries up out of an element other than into an article, and
+# down into a box. All other tags structure running text and pass on everything.
+_UPWARD, _INTO_BOX = 0.3, 0.2
 # A path with a larger share of its text in links is a menu.
 _MAX_LINK_SHARE = 0.6
 
@@ -59,12 +65,16 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     if not on_path:
         return ""
 
-    weights = _nearness_to_headline(paths, list(on_path))
+    weights = _nearness_to_headline(paths, on_path)
     fused = [0.0] * len(paths)
     for path, found in on_path.items():
         fused[path] = _fused_ratios(found) * weights[path]
     least = min(threshold, 1.0) * max(fused)
     smoothed = _smoothed(paths, fused, _chapters(paths, fused, least))
+    # Wherever it lies in the tree, a headline also shares in the score of the path that follows it.
+    for path, following in pairwise(on_path):
+        if paths[path].tag == "h1":
+            smoothed[path] = max(smoothed[path], smoothed[following])
     return "\n".join(b.text for b in blocks if fused[b.path] and smoothed[b.path] >= least)
 
 
@@ -90,8 +100,7 @@ def _smoothed(paths: list[Step], fused: list[float], chapters: set[int]) -> list
         upward = 1.0 if path in chapters or paths[parent].tag == "article" else _UPWARD
         held[parent] = max(held[parent], fused[path], upward * held[path])
     for path, step in enumerate(paths[1:], 1):
-        is_box = step.tag in _BOX_TAGS and path not in chapters
-        downward = _INTO_BOX if is_box else _TO_HEADLINE if step.tag == "h1" else 1.0
+        downward = _INTO_BOX if step.tag in _BOX_TAGS and path not in chapters else 1.0
         held[path] = max(held[path], downward * held[step.parent])
     # Loose text in the body is near every path, and has to stand on its own.
     return [fused[0], *held[1:]]
@@ -125,23 +134,16 @@ def _chapters(paths: list[Step], fused: list[float], least: float) -> set[int]:
 def _marked_as_surrounding(paths: list[Step], blocks: list[Block]) -> list[bool]:
     """Whether each path runs through an element that the page marks as menu, advert and so on.
 
-    A mark is ignored on a wrapper, which holds most of the text and a headline or main element.
+    A mark is ignored on a wrapper, which is central and holds most of the text.
     """
-    chars = [0] * len(paths)
-    for block in blocks:
-        chars[block.path] += len(block.text)
-    central = [step.tag in ("h1", "main") for step in paths]
-    for path in range(len(paths) - 1, 0, -1):
-        chars[paths[path].parent] += chars[path]
-        central[paths[path].parent] |= central[path]
-    marked = [False]
+    chars, marked = _chars_within(paths, blocks), [False]
     for path, step in enumerate(paths[1:], 1):
-        is_wrapper = central[path] and 2 * chars[path] > chars[0]
+        is_wrapper = step.central and 2 * chars[path] > chars[0]
         marked.append(marked[step.parent] or (step.surrounding and not is_wrapper))
     return marked
 
 
-def _nearness_to_headline(paths: list[Step], with_text: list[int]) -> list[float]:
+def _nearness_to_headline(paths: list[Step], on_path: dict[int, list[Block]]) -> list[float]:
     """A weight for each path that falls with its distance from the start of the article.
 
     That is the first headline in an article element, or else the first headline, or else the
@@ -150,18 +152,30 @@ def _nearness_to_headline(paths: list[Step], with_text: list[int]) -> list[float
     in_article = [False]
     for step in paths[1:]:
         in_article.append(in_article[step.parent] or step.tag in _ARTICLE_TAGS)
-    start = max(with_text, key=lambda path: (paths[path].tag == "h1", in_article[path]))
+    start = max(on_path, key=lambda path: (paths[path].tag == "h1", in_article[path]))
     if paths[start].tag != "h1" and not in_article[start]:
         return [1.0] * len(paths)
 
-    around, weight = {}, 1.0
+    prose = (block for path, found in on_path.items() if paths[path].tag != "h1" for block in found)
+    chars, around, weight = _chars_within(paths, prose), {}, 1.0
     path = start if paths[start].tag in _ARTICLE_TAGS else paths[start].parent
     while path:
         around[path] = weight
         weight *= _OUTSIDE_ARTICLE if paths[path].tag in _ARTICLE_TAGS else 1.0
-        weight, path = min(weight, _OUTSIDE_OTHER), paths[path].parent
+        outside = max(_HALVING_CHARS / (_HALVING_CHARS + chars[path]), _LEAST_WEIGHT)
+        weight, path = min(weight, outside), paths[path].parent
     weights, boxes = [weight], [0]
     for path, step in enumerate(paths[1:], 1):
         weights.append(around.get(path, weights[step.parent]))
         boxes.append(0 if path in around else boxes[step.parent] + (step.tag in _BOX_TAGS))
     return [w * _INSIDE_BOX ** min(n, _BOXES_COUNTED) for w, n in zip(weights, boxes)]
+
+
+def _chars_within(paths: list[Step], blocks: Iterable[Block]) -> list[int]:
+    """The length of the text on each path and on all paths below it."""
+    chars = [0] * len(paths)
+    for block in blocks:
+        chars[block.path] += len(block.text)
+    for path in range(len(paths) - 1, 0, -1):
+        chars[paths[path].parent] += chars[path]
+    return chars

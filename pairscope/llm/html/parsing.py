@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 # Elements that start a new block of text.
 BLOCK_TAGS = frozenset(
@@ -46,18 +47,21 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _MAX_DEPTH = 512
 
 
-@dataclass(frozen=True, slots=True)
-class Step:
-    """The last step of a tag path. ``parent`` is the number of the path above it."""
+class Step(NamedTuple):
+    """The last step of a tag path. ``parent`` is the number of the path above it.
+
+    An element is ``central`` if it is or holds a headline or a main element. That tells the box of
+    an article from its neighbours even where none has a name.
+    """
 
     parent: int
     tag: str
     name: str = ""
     surrounding: bool = False
+    central: bool = False
 
 
-@dataclass(frozen=True, slots=True)
-class Block:
+class Block(NamedTuple):
     """A run of text with single spaces, its path, and how much of it lies in links."""
 
     path: int
@@ -68,10 +72,10 @@ class Block:
 
 @dataclass(slots=True)
 class _Element:
+    """An open element, and the number of the block-level element that it is or lies in."""
+
     tag: str
-    path: int
-    serial: int
-    container: int
+    block: int
     unread: bool
 
 
@@ -82,17 +86,27 @@ def parse_blocks(html: str) -> tuple[list[Step], list[Block]]:
     parser.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<! ["))
     parser.close()
     parser.end_block()
-    return list(parser.paths), parser.blocks
+
+    elements = parser.elements
+    central = [element.tag in ("h1", "main") for element in elements]
+    for number in range(len(elements) - 1, 0, -1):
+        central[elements[number].parent] |= central[number]
+    paths, path_of = {elements[0]: 0}, [0]
+    for (parent, tag, name, surrounding, _), is_central in zip(elements[1:], central[1:]):
+        step = Step(path_of[parent], tag, name, surrounding, is_central)
+        path_of.append(paths.setdefault(step, len(paths)))
+    return list(paths), [Block(path_of[n], elements[n].parent, *text) for n, *text in parser.texts]
 
 
 class _BlockParser(HTMLParser):
+    """Lists the block-level ``elements``, and the ``texts`` with their element and link length."""
+
     def __init__(self) -> None:
         super().__init__()
-        self.paths = {Step(0, "body"): 0}
-        self.blocks: list[Block] = []
-        self._open = [_Element("body", 0, 0, 0, False)]
+        self.elements = [Step(0, "body")]
+        self.texts: list[tuple[int, str, int]] = []
+        self._open = [_Element("body", 0, False)]
         self._n_open: Counter[str] = Counter()
-        self._n_elements = 0
         self._pieces: list[str] = []
         self._link_chars = 0
 
@@ -113,14 +127,11 @@ class _BlockParser(HTMLParser):
         surrounding = self._is_surrounding(tag, values)
         unread = above.unread or tag in _UNREAD_TAGS or _is_hidden(values)
         if is_block:
-            self._n_elements += 1
             name = f"{values.get('id')} {values.get('class')}" if values and tag != "p" else ""
-            path = self.paths.setdefault(Step(above.path, tag, name, surrounding), len(self.paths))
-            element = _Element(tag, path, self._n_elements, above.serial, unread)
+            self._open.append(_Element(tag, len(self.elements), unread))
+            self.elements.append(Step(above.block, tag, name, surrounding))
         else:
-            unread = unread or surrounding
-            element = _Element(tag, above.path, above.serial, above.container, unread)
-        self._open.append(element)
+            self._open.append(_Element(tag, above.block, unread or surrounding))
         self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -136,8 +147,7 @@ class _BlockParser(HTMLParser):
     def end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                element, linked = self._open[-1], min(self._link_chars, len(text))
-                self.blocks.append(Block(element.path, element.container, text, linked))
+                self.texts.append((self._open[-1].block, text, min(self._link_chars, len(text))))
             self._pieces, self._link_chars = [], 0
 
     def _close(self, tags, limits=()) -> None:

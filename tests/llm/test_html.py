@@ -32,6 +32,11 @@ LAYOUTS = {
         <div class=h>&copy; The Paper. All rights reserved.</div>""",
     "headline above the body": f"""
         <div><h1>Flood</h1><div class=x>{BODY}</div></div><div class=y><p>{ASIDE}</p></div>""",
+    "headline in its own box": f"""
+        <div><div id=a><h1>Flood</h1></div><div id=b><div>{BODY}</div></div></div>
+        <div id=c><div><p>{ASIDE}</div></div>""",
+    "no names at all": f"""
+        <div><p>{ASIDE}</div><div><h1>Flood</h1>{BODY}</div><div><p>{ASIDE}<p>{ASIDE}</div>""",
     "comments in the same box": f"""
         <div><h1>Flood</h1>{BODY}<div>{f"<div><p>{ASIDE}</p></div>" * 9}</div></div>""",
     "boxes as paragraphs": f"""
@@ -69,6 +74,11 @@ def test_references_are_decoded_and_inline_tags_join_up():
     assert main_text(page) == "Café & bar 😀 <p> here."
 
 
+def test_a_very_short_article_survives_beside_much_unmarked_prose():
+    page = f"<div><div><h1>Flood</h1></div><div><div>{BODY}</div></div></div><div>"
+    assert main_text(page + f"<p>{ASIDE}" * 9).split("\n")[:4] == ARTICLE
+
+
 def test_tied_paths_are_both_kept():
     assert main_text(f"<div id=a>{FIRST}</div><div id=b>{FIRST}</div>") == f"{FIRST}\n{FIRST}"
 
