@@ -146,6 +146,8 @@ def build_parser() -> argparse.ArgumentParser:
     option("--model", help="folder of a saved model, for label-vectors and update-centers")
     option("--interval", help="such as '5 minutes'; default: stop once the input is used up")
     option("--max-files", type=int, help="files per batch")
+    option("--keep", type=int, default=3, help="models kept by train and update-centers")
+    _add_training_options(option, SHARDED)
 
     option = command("query", _query)
     option("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")
@@ -266,11 +268,12 @@ def _stream_job(spark: SparkSession, args: Arguments, stream: DataFrame) -> Stre
         case "label-vectors":
             return LabelledVectors(spark, args.output, given("model"))
         case "update-centers":
-            return RunningCenters(spark, args.output, load_centers(spark, given("model")))
+            start = load_centers(spark, given("model"))
+            return RunningCenters(spark, args.output, start, args.keep)
         case "load-scores":
             return ArrivingFiles(spark, args.output, SCORES)
         case _:
-            return ContinuousTraining(spark, args.output)
+            return ContinuousTraining(spark, args.output, _training_settings(args), args.keep)
 
 
 def _add_training_options(option: Callable[..., object], defaults: TrainingSettings) -> None:

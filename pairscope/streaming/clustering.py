@@ -14,7 +14,7 @@ from pairscope.operators.clustering.centers import EUCLIDEAN, Centers, is_point
 from pairscope.operators.clustering.points import PointSet
 from pairscope.operators.clustering.store import load_centers
 from pairscope.sources.batch_table import BatchTable
-from pairscope.sources.snapshots import newest_first, save_snapshot
+from pairscope.sources.snapshots import SnapshotSeries, newest_first
 from pairscope.sources.vector_files import parse_vector_lines
 from pairscope.streaming.base import StreamJob
 
@@ -45,12 +45,16 @@ class RunningCenters(StreamJob):
     """One-pass Euclidean k-means: each point joins the centre nearest when its batch began.
 
     A centre is the mean of all points that have joined it. The model is saved after each batch as
-    ``model/batch=<id>``, together with that batch's invalid lines.
+    ``model/batch=<id>``, and a run keeps its last ``keep_models``. Invalid lines go to
+    ``set_aside``.
     """
 
-    def __init__(self, spark: SparkSession, output: str, start: Centers) -> None:
+    def __init__(
+        self, spark: SparkSession, output: str, start: Centers, keep_models: int = 3
+    ) -> None:
         super().__init__(spark, output)
-        self._start = start
+        self._start, self._models = start, SnapshotSeries(spark, keep_models)
+        self._set_aside = BatchTable(spark, f"{output}/set_aside")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         last_batch, model, sizes = self._latest()
@@ -63,13 +67,10 @@ class RunningCenters(StreamJob):
         sums, sizes = vectors * sizes[:, None] + arrived.sums, sizes + arrived.sizes
         vectors[grown] = sums[grown] / sizes[grown, None]
 
+        invalid = parsed.where("NOT valid").select("file_name", "line")
+        n_invalid = self._set_aside.append(invalid, batch_id).count()
         centers = replace(model, vectors=vectors).to_frame(self.spark, n_points=sizes)
-        tables = {
-            "centers": centers.coalesce(1),
-            "set_aside": parsed.where("NOT valid").select("file_name", "line"),
-        }
-        saved = save_snapshot(self.spark, f"{self.output}/model/batch={batch_id}", tables)
-        n_invalid = saved.table("set_aside").count()
+        self._models.save(f"{self.output}/model/batch={batch_id}", {"centers": centers.coalesce(1)})
         log.info("batch %d: %d points, %d invalid lines", batch_id, points.count, n_invalid)
 
     def result(self) -> DataFrame:
