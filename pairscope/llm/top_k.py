@@ -11,7 +11,8 @@ and returns k rows per query.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from pairscope.llm.batches import run_edges
 from pairscope.runtime.sizing import tasks_for
 
 _LONG = np.iinfo(np.int64)
-_VALUES_PER_STEP = 1 << 19
-_ROWS_PER_STEP = 128
+_NO_ENTRIES = np.empty((3, 0), dtype=np.int64)
+_BOUNDS_HELD = 1 << 20
 
 
 def quantize(vectors: DataFrame, vector: str = "embedding", scale: int = 1024) -> DataFrame:
@@ -43,7 +45,7 @@ def search_top_k(
     key: str = "vec_id",
     vector: str = "embedding",
     skip_own_id: bool = True,
-    block_rows: int = 16,
+    block_rows: int = 32,
     task_rows: int = 1 << 15,
 ) -> DataFrame:
     """Each query's ``k`` best candidates, or all if fewer: query_id, rank, vec_id and score.
@@ -86,89 +88,89 @@ def search_segment(
     queries: pa.Table, segment: pa.Table, k: int, skip_own_id: bool, block_rows: int
 ) -> pa.Table:
     """Index one segment, and find the best ``k`` of its rows for each query."""
-    found = [np.empty((3, 0), dtype=np.int64)]
+    found = [_NO_ENTRIES]
     if len(queries) and len(segment):
         asked, rows = _exact_matrices(queries["vector"], segment["vector"])
-        index = BlockIndex.build(segment["id"].to_numpy(), rows, block_rows)
+        index = BlockIndex(segment["id"].to_numpy(), rows, block_rows)
         query_ids = queries["id"].to_numpy()
-        step = max(1, _VALUES_PER_STEP // (_ROWS_PER_STEP * rows.shape[1]))
+        step = max(1, _BOUNDS_HELD // max(index.n_blocks, block_rows))
         for start in range(0, len(asked), step):
             part = slice(start, start + step)
             found.append(index.search(query_ids[part], asked[part], k, skip_own_id))
     return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
 
 
-@dataclass
 class BlockIndex:
-    """Blocks of rows: their ids, their forward index, and each term's extremes in each block."""
-
-    ids: np.ndarray
-    filled: np.ndarray
-    forward: np.ndarray
-    maxima: np.ndarray
-    minima: np.ndarray
-    n_blocks_scored: int = 0
-
-    @classmethod
-    def build(cls, ids: np.ndarray, rows: np.ndarray, block_rows: int) -> BlockIndex:
-        """Rows are numbered by their strongest term, which makes the bounds of a range tight."""
+    """Ranges of rows as blocks, with each term's extremes. A block's rows are its forward index.
+
+    Rows are ordered by their strongest term, which makes the bounds of a range tight.
+    """
+
+    def __init__(self, ids: np.ndarray, rows: np.ndarray, block_rows: int) -> None:
         strongest = np.abs(rows).argmax(axis=1)
         order = np.lexsort((ids, rows[np.arange(len(rows)), strongest] > 0, strongest))
-        places = np.arange(-(-len(rows) // block_rows) * block_rows).reshape(-1, block_rows)
-        members = order[np.minimum(places, len(rows) - 1)]
-        forward = rows[members]
-        return cls(ids[members], places < len(rows), forward, forward.max(1), forward.min(1))
+        rows, starts = rows[order], np.arange(0, len(rows), block_rows)
+        self._ids, self._forward = np.split(ids[order], starts[1:]), np.split(rows, starts[1:])
+        self._maxima = np.maximum.reduceat(rows, starts).T
+        self._minima = np.minimum.reduceat(rows, starts).T
+        self.n_blocks, self.n_blocks_scored = len(starts), 0
 
     def search(
         self, query_ids: np.ndarray, queries: np.ndarray, k: int, skip_own_id: bool
     ) -> np.ndarray:
-        """Query ids, row ids and scores of the best rows. Queries advance side by side."""
-        bounds = _as_long(
-            np.maximum(queries, 0) @ self.maxima.T + np.minimum(queries, 0) @ self.minima.T
-        )
-        order = np.argsort(~bounds, axis=1)
-        best, step = _Best(len(queries), k), max(1, _ROWS_PER_STEP // self.ids.shape[1])
-        active = np.arange(len(queries))
-        for turn in range(0, order.shape[1], step):
+        """Query ids, row ids and scores of the best rows.
+
+        Queries advance side by side, each in its own order of blocks, by steps that double. All
+        queries that reach a block in the same step score it in one product.
+        """
+        bounds = _as_long(queries.clip(min=0) @ self._maxima + queries.clip(max=0) @ self._minima)
+        order, best = np.argsort(~bounds, axis=1), _Best(len(queries), k)
+        for step in range(self.n_blocks.bit_length()):
+            due = order[:, (1 << step) - 1 : (2 << step) - 1]
             # A bound equal to the k-th score may still hide a tie with a smaller id.
-            active = active[bounds[active, order[active, turn]] >= best.scores[active, -1]]
-            if len(active) == 0:
+            promising = np.take_along_axis(bounds, due, axis=1) >= best.last_scores[:, None]
+            if not promising.any():
                 break
-            blocks = order[active, turn : turn + step]
-            self.n_blocks_scored += blocks.size
-            scores = np.einsum("qbrd,qd->qbr", self.forward[blocks], queries[active])
-            ids, usable = self.ids[blocks], self.filled[blocks]
-            if skip_own_id:
-                usable &= ids != query_ids[active, None, None]
-            offered = _as_long(scores), ids, usable
-            best.offer(active, *(values.reshape(len(active), -1) for values in offered))
-        askers = np.broadcast_to(query_ids[:, None], best.ids.shape)
-        return np.stack([askers[best.filled], best.ids[best.filled], best.scores[best.filled]])
+            entering = self._scored(np.nonzero(promising)[0], due[promising], queries, best)
+            found = np.hstack([_NO_ENTRIES, *entering])
+            best.add(found[:, query_ids[found[0]] != found[1]] if skip_own_id else found)
+        return np.vstack([query_ids[best.entries[0]], best.entries[1:]])
+
+    def _scored(
+        self, askers: np.ndarray, blocks: np.ndarray, queries: np.ndarray, best: _Best
+    ) -> Iterator[np.ndarray]:
+        """For pairs of a query and a block, the rows that would enter the query's best."""
+        self.n_blocks_scored += len(blocks)
+        by_block = np.argsort(blocks)
+        askers, blocks = askers[by_block], blocks[by_block]
+        for start, end in pairwise(run_edges(blocks).tolist()):
+            own, ids = askers[start:end], self._ids[blocks[start]]
+            scores = _as_long(queries[own] @ self._forward[blocks[start]].T)
+            rows, columns = np.nonzero(scores >= best.last_scores[own, None])
+            if len(rows):
+                own, ids, scores = own[rows], ids[columns], scores[rows, columns]
+                enters = (scores > best.last_scores[own]) | (ids <= best.last_ids[own])
+                yield np.stack([own, ids, scores])[:, enters]
 
 
 class _Best:
-    """The best k rows so far for each query, in order. Unfilled places have the lowest score."""
+    """The best k ``entries`` of query number, id and score so far, and each query's k-th."""
 
     def __init__(self, n_queries: int, k: int) -> None:
-        self.scores = np.full((n_queries, k), _LONG.min)
-        self.ids = np.zeros((n_queries, k), dtype=np.int64)
-        self.filled = np.zeros((n_queries, k), dtype=bool)
-
-    def offer(
-        self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray, usable: np.ndarray
-    ) -> None:
-        scores = np.where(usable, scores, _LONG.min)
-        gains = scores.max(axis=1) >= self.scores[queries, -1]
-        held, offered = (self.scores, self.ids, self.filled), (scores, ids, usable)
-        queries = queries[gains]
-        pooled = [np.hstack([old[queries], new[gains]]) for old, new in zip(held, offered)]
-        picks = np.lexsort((pooled[1], ~pooled[0], ~pooled[2]))[:, : self.ids.shape[1]]
-        for old, pool in zip(held, pooled):
-            old[queries] = np.take_along_axis(pool, picks, axis=1)
+        self.entries, self._k = _NO_ENTRIES, k
+        self.last_scores = np.full(n_queries, _LONG.min)
+        self.last_ids = np.full(n_queries, _LONG.max)
+
+    def add(self, found: np.ndarray) -> None:
+        askers, ids, scores = pooled = np.hstack([self.entries, found])
+        pooled = pooled[:, np.lexsort((ids, ~scores, askers))]
+        ranks = np.arange(1, pooled.shape[1] + 1) - np.searchsorted(pooled[0], pooled[0])
+        self.entries, (full, ids, scores) = pooled[:, ranks <= self._k], pooled[:, ranks == self._k]
+        self.last_ids[full], self.last_scores[full] = ids, scores
 
 
 def _exact_matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
-    """Matrices of one width; of Python integers if a product of theirs could overflow a long."""
+    """Matrices of one width, in the fastest type that holds all their products exactly."""
     sizes = [pc.list_value_length(column).to_numpy() for column in columns]
     width = max(1, *(int(lengths.max()) for lengths in sizes))
     matrices, reach = [], width
@@ -178,8 +180,9 @@ def _exact_matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
         matrix[given] = pc.list_flatten(column).fill_null(0).to_numpy()
         reach *= max(int(matrix.max()), -int(matrix.min()))
         matrices.append(matrix)
-    return matrices if reach <= _LONG.max else [matrix.astype(object) for matrix in matrices]
+    dtype = np.float64 if reach <= 2**53 else np.int64 if reach <= _LONG.max else object
+    return [matrix.astype(dtype) for matrix in matrices]
 
 
 def _as_long(values: np.ndarray) -> np.ndarray:
-    return values.clip(_LONG.min, _LONG.max).astype(np.int64) if values.dtype == object else values
+    return (values.clip(_LONG.min, _LONG.max) if values.dtype == object else values).astype(int)

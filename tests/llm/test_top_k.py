@@ -29,14 +29,14 @@ def test_results_are_exact_with_ties_and_a_hot_vector(spark, block_rows, task_ro
 def test_most_blocks_of_sparse_vectors_are_never_scored():
     random = np.random.default_rng(1)
     rows = random.integers(1, 100, (20_000, 200)) * (random.random((20_000, 200)) < 0.01)
-    index = BlockIndex.build(np.arange(len(rows)), rows, block_rows=16)
+    index = BlockIndex(np.arange(len(rows)), rows, block_rows=16)
     queries = np.flatnonzero(rows[:40].any(axis=1))
     query_ids, ids, _ = index.search(queries, rows[queries], 10, skip_own_id=False)
 
     for query in queries:
         expected = np.argsort(-(rows @ rows[query]), kind="stable")[:10]
         assert list(ids[query_ids == query]) == list(expected)
-    assert index.n_blocks_scored < 0.1 * len(queries) * len(index.ids)
+    assert index.n_blocks_scored < 0.1 * len(queries) * index.n_blocks
 
 
 def test_damaged_vectors_take_no_part_and_short_ones_count_as_padded(spark):
