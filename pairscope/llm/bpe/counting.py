@@ -4,15 +4,24 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from pairscope.llm.batches import apply_kernel, clean_text, piece_sums, share, split_words
 from pairscope.llm.bpe.merging import Memo, merge_in_place
-from pairscope.llm.bpe.vocabulary import read_vocabulary
+from pairscope.llm.bpe.vocabulary import byte_alphabet, read_vocabulary
 from pairscope.llm.columns import WHITE_SPACE
 
-_REMEMBERED = 1 << 19
+# Together about 150 MB in each worker.
+_RUNS_REMEMBERED, _WORDS_REMEMBERED = 1 << 18, 1 << 20
+
+_FIRST_COMBINING_MARK = "\N{COMBINING GRAVE ACCENT}"
+_LOWERING_STEPS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
@@ -28,17 +37,20 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text: str = "text") -> Da
 
 
 class TokenCounter:
-    """Counts tokens. The file's own normaliser and pre-tokeniser cut a text into words."""
+    """Counts tokens, and remembers the counts of a bounded number of words."""
 
     def __init__(self, tokenizer_file: str) -> None:
-        self._vocabulary = read_vocabulary(tokenizer_file)
-        self._special = self._vocabulary.special_pattern
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        vocabulary = read_vocabulary(tokenizer_file)
+        self._merges, self._special = vocabulary.merges, vocabulary.special_pattern
+        self._inner_ids, self._last_ids = (
+            [vocabulary.ids[character + end] for character in byte_alphabet()]
+            for end in ("", vocabulary.word_end)
+        )
+        self._words = PreTokenizer(tokenizer_file, vocabulary.settings).words
         # Where white space is dropped anyway, the runs between it are counted once each.
-        self._dropped = "".join(c for c in WHITE_SPACE if self._words(f"a{c}b") == ["a", "b"])
-        self._run_counts = Memo(self._count_run, _REMEMBERED)
-        self._word_counts = Memo(self._count_word, _REMEMBERED)
+        self._dropped = "".join(c for c in WHITE_SPACE if self._words(f"a{c}b") == [b"a", b"b"])
+        self._run_counts = Memo(self._count_run, _RUNS_REMEMBERED)
+        self._word_counts = Memo(self._count_word, _WORDS_REMEMBERED)
 
     def count(self, texts: pa.Array) -> pa.Array:
         """The number of tokens in each text."""
@@ -50,15 +62,48 @@ class TokenCounter:
 
     def _count_run(self, run: bytes) -> int:
         parts = self._special.split(run.decode())
-        words = (word for part in parts for word in self._words(part))
-        return len(parts) - 1 + sum(map(self._word_counts.__getitem__, words))
+        n_tokens = len(parts) - 1
+        for part in parts:
+            for word in self._words(part):
+                n_tokens += self._word_counts[word]
+        return n_tokens
+
+    def _count_word(self, word: bytes) -> int:
+        symbols = [*map(self._inner_ids.__getitem__, word[:-1]), self._last_ids[word[-1]]]
+        return len(symbols) - merge_in_place(symbols, self._merges)
+
+
+class PreTokenizer:
+    """Cuts a text into the bytes of its words, as the file's normaliser and pre-tokeniser say.
 
-    def _words(self, text: str) -> list[str]:
+    Calling the library's own costs as much as all the merging. So if the file only lowers a text
+    and picks words by a pattern, Latin text is cut here: it is composed already, and has the same
+    letters and cases in every version of Unicode.
+    """
+
+    def __init__(self, tokenizer_file: str, settings: dict) -> None:
+        tokenizer = Tokenizer.from_file(tokenizer_file)
+        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        self._to_latin_1 = {ord(character): byte for byte, character in enumerate(byte_alphabet())}
+        self._pattern = None
+        match settings:
+            case {
+                "normalizer": {"normalizers": steps},
+                "pre_tokenizer": {
+                    "pretokenizers": [
+                        {"pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+                        {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+                    ]
+                },
+            } if steps == _LOWERING_STEPS:
+                compiled = regex.compile(pattern)
+                if not compiled.groups and not compiled.search(WHITE_SPACE):
+                    self._pattern = compiled
+
+    def words(self, text: str) -> list[bytes]:
+        if self._pattern and (text.isascii() or max(text) < _FIRST_COMBINING_MARK):
+            return [*map(str.encode, self._pattern.findall(text.lower()))]
         if self._normalizer is not None:
             text = self._normalizer.normalize_str(text)
-        return [word for word, _ in self._splitter.pre_tokenize_str(text)]
-
-    def _count_word(self, word: str) -> int:
-        ids = self._vocabulary.ids
-        symbols = [*map(ids.__getitem__, word[:-1]), ids[word[-1] + self._vocabulary.word_end]]
-        return len(symbols) - merge_in_place(symbols, self._vocabulary.merges)
+        pieces = self._splitter.pre_tokenize_str(text)
+        return [piece.translate(self._to_latin_1).encode("latin-1") for piece, _ in pieces]

@@ -80,6 +80,12 @@ def test_counts_equal_the_library_on_any_text(path):
     check()
 
 
+def test_every_latin_character_counts_as_in_the_library():
+    texts = [f"A{c}'S{c}{c}7{c}!{c}" for c in map(chr, range(0x400))]
+    expected = library_ids(Tokenizer.from_file(WORDS), texts)
+    assert TokenCounter(WORDS).count(pa.array(texts)).to_pylist() == list(map(len, expected))
+
+
 @many_examples
 @given(st.lists(st.integers(0, 1), min_size=1, max_size=12))
 def test_both_ways_to_merge_agree_on_overlapping_pairs(word):
