@@ -52,14 +52,14 @@ class Ftrl:
 def fit_temperature(logits: np.ndarray, classes: np.ndarray) -> float:
     """The divisor of the logits with the least cross-entropy on held-out examples; 1 without any.
 
-    Targets are smoothed by the rule of succession, or a sample without mistakes would drive the
-    temperature to zero.
+    As in Platt scaling, the true class is given (n + 1) / (n + 2), or a sample without mistakes
+    would drive the temperature to zero. The rest goes to its strongest rival.
     """
     n_examples, n_classes = logits.shape
     if n_examples == 0 or n_classes < 2:
         return 1.0
-    targets = np.full(logits.shape, 1 / (n_examples + n_classes))
-    targets[np.arange(n_examples), classes] *= n_examples + 1
-    expected = (targets * logits).sum()
+    is_true = np.arange(n_classes) == classes[:, None]
+    rivals = np.where(is_true, -np.inf, logits).max(axis=1)
+    expected = ((n_examples + 1) * logits[is_true] + rivals).sum() / (n_examples + 2)
     losses = [softmax_rows(logits / t)[1].sum() - expected / t for t in _TEMPERATURES]
     return float(_TEMPERATURES[np.argmin(losses)])
