@@ -5,7 +5,8 @@
 2. Each document proposes its two likeliest partners from its buckets. The confirmed proposals
    connect almost everything, at a cost in proportion to the documents.
 3. A bucket that still spans several components has every pair across them decided, block against
-   block. So no link within a bucket is lost, however large the bucket is.
+   block. So no link within a bucket is lost, however large the bucket is. A crowded one first loses
+   the members that provably have no link.
 
 Joins on keys that can be hot read stored tables on both sides, which lets Spark split the hot
 partitions. Everything that Python holds at once is bounded by ``block_rows``.
@@ -22,9 +23,13 @@ from pairscope.llm.batches import apply_kernel, as_lists, clean_text, offsets_of
 from pairscope.llm.columns import filter_by_ids, with_fields
 from pairscope.llm.near_dedup import cells
 from pairscope.llm.near_dedup.components import connected_components
+from pairscope.llm.near_dedup.crowds import linkable_members
 from pairscope.llm.near_dedup.shingles import Similarity, fingerprint, parity_sketches
 from pairscope.runtime.workspace import Scratch, checkpoint
 
+# With more blocks than this outside its largest component, a bucket is cheaper to thin out first.
+_CROWDED_BLOCKS = 4
+
 
 def group_near_duplicates(
     docs: DataFrame,
@@ -199,18 +204,15 @@ def _remaining_links(
     block of those outsiders meets each block of all members. Sketches settle most of a cell, and
     texts are fetched only for the rows that they leave undecided.
     """
-    rooted = members.join(partial.toDF("doc_id", "root"), "doc_id", "left")
+    rooted = members.join(partial.toDF("doc_id", "root"), "doc_id", "left").drop("size")
     rooted = scratch.keep(rooted.withColumn("root", F.coalesce("root", "doc_id")))
-    divided = (
-        rooted.groupBy("bucket", "root")
-        .count()
-        .groupBy("bucket")
-        .agg(
-            F.max_by("root", "count").alias("largest"),
-            (F.sum("count") - F.max("count")).alias("n_outside"),
-        )
-        .where("n_outside > 0")
-    )
+    divided = scratch.keep(_divided_buckets(rooted))
+    crowded = divided.where(F.col("n_outside") > _CROWDED_BLOCKS * block_rows).select("bucket")
+    if crowded.count():
+        crowd, others = (rooted.join(crowded, "bucket", how) for how in ("semi", "anti"))
+        thinned = linkable_members(crowd, suspects, similarity, scratch)
+        rooted = scratch.keep(others.unionByName(thinned))
+        divided = scratch.keep(_divided_buckets(rooted))
 
     n_left, n_right = _n_blocks("n_outside", block_rows), _n_blocks("size", block_rows)
 
@@ -222,7 +224,7 @@ def _remaining_links(
     right_seats = F.transform(left_blocks, lambda block: seat(1, block, _own_block(n_right)))
     seats = F.when(F.col("root") == F.col("largest"), right_seats)
     seated = (
-        rooted.join(scratch.keep(divided), "bucket")
+        rooted.join(divided, "bucket")
         .join(suspects.drop("text").hint("merge"), "doc_id")
         .select(
             F.inline(seats.otherwise(F.concat(left_seats, right_seats))),
@@ -233,3 +235,18 @@ def _remaining_links(
     undecided = cells.compare_in_cells(seated, "side", cells.undecided_rows, similarity, schema)
     rows, schema = undecided.join(suspects.hint("merge"), "doc_id"), "node long, root long"
     return cells.compare_in_cells(rows, "side", cells.confirmed_links, similarity, schema)
+
+
+def _divided_buckets(rooted: DataFrame) -> DataFrame:
+    """The buckets with several components: their size, the ``largest``, and ``n_outside`` it."""
+    return (
+        rooted.groupBy("bucket", "root")
+        .count()
+        .groupBy("bucket")
+        .agg(
+            F.sum("count").alias("size"),
+            F.max_by("root", "count").alias("largest"),
+            (F.sum("count") - F.max("count")).alias("n_outside"),
+        )
+        .where("n_outside > 0")
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pairscope.llm import columns
 from pairscope.llm.near_dedup import cells, grouping, shingles
 from pairscope.llm.near_dedup.components import connected_components
+from pairscope.llm.near_dedup.crowds import linkable_members
 from pairscope.llm.near_dedup.grouping import drop_near_duplicates, group_near_duplicates
 from pairscope.llm.near_dedup.shingles import Similarity, parity_sketches
 from pairscope.runtime.workspace import Scratch
@@ -65,6 +66,35 @@ def test_the_last_step_alone_loses_no_link(spark, monkeypatch):
     assert_exact(spark, hard_corpus(), Similarity(shingle_words=4), block_rows=16)
 
 
+def from_template(seed: int, n_own: int) -> str:
+    """Eighty five-word shingles that all such texts share, and ``n_own`` others."""
+    return " ".join([*random_words(0, 84), *(f"{seed}x{i}" for i in range(n_own))])
+
+
+def test_a_crowd_from_one_template_is_settled_without_comparing_its_pairs(spark, monkeypatch):
+    compare = cells.undecided_rows
+
+    def only_small_buckets(table, similarity):
+        assert np.unique(table["cell"], return_counts=True)[1].max() <= 16
+        return compare(table, similarity)
+
+    monkeypatch.setattr(cells, "undecided_rows", only_small_buckets)
+    texts = [from_template(seed, 11 + seed % 5) for seed in range(400)]
+    near_copies = [f"{text} more" for text in texts[::10]]
+    similarity = Similarity(bands=16, band_values=1)
+    assert_exact(spark, dict(enumerate(texts + near_copies)), similarity, block_rows=16)
+
+
+def test_thinning_keeps_links_at_the_threshold_and_through_a_second_text(spark, no_broadcast):
+    n_own = [(0, 8), (1, 12), (2, 13), (3, 40), (3, 12), (4, 20)]
+    texts = documents(spark, [(i, from_template(seed, n)) for seed, (i, n) in enumerate(n_own)])
+    seats = [*((0, n, n) for n in range(5)), *((1, n, n) for n in range(1, 5))]
+    crowd = spark.createDataFrame(seats, "bucket long, doc_id long, root long")
+    with Scratch(spark, "test") as scratch:
+        kept = linkable_members(crowd, texts, Similarity(), scratch).collect()
+    assert sorted(kept) == [(0, 0, 0), (0, 1, 1), (0, 3, 3)]
+
+
 def test_the_threshold_itself_links_and_long_texts_count_whole(spark):
     words, long = random_words(0, 104), random_words(1, 150_000)
     texts = [words, words[:84], words[21:], long, long[:-9], long[:99_000] + long[:-50_000:-1]]
