@@ -65,21 +65,21 @@ def random_batch(random, n_ids, n_labels, size=8):
     return {"pairs": pairs, "negatives": random.permutation(n_labels)[:3].tolist(), "draws": 4}
 
 
-def leg(spark, placed, layers, objective):
+def leg(spark, placed, layers, objective, **options):
     """The outcome of one leg on batches keyed by lane, shard and number."""
     rows = [
         (*at, *map(list, zip(*batch["pairs"], strict=True)), batch["negatives"], batch["draws"])
         for at, batch in placed.items()
     ]
     batches, n_lanes = spark.createDataFrame(rows, BATCHES), len({at[0] for at in placed})
-    return run_leg(batches, layers, objective, n_lanes, max_ids=99 * len(rows))
+    return run_leg(batches, layers, objective, n_lanes, max_ids=99 * len(rows), **options)
 
 
-def train(spark, placed, start, objective):
+def train(spark, placed, start, objective, **options):
     """The model and the reports after such a leg."""
     layers = [] if objective.grow else [pack_rows(start, objective.dim)]
     with session_settings(spark, {ARROW_BATCH_ROWS: "3"}):
-        outcome = leg(spark, placed, layers, objective).toArrow()
+        outcome = leg(spark, placed, layers, objective, **options).toArrow()
     changed = spark.createDataFrame(outcome.drop_columns("report").drop_null())
     packed = latest_rows([*layers, changed])
     trained = unpack_rows(start.select("side", "id"), packed, objective.dim, objective.seed)
@@ -151,15 +151,31 @@ def test_a_hot_row_is_merged_in_stages_and_no_task_gets_every_lane(spark, monkey
     assert len(reports) == 11
 
 
+@pytest.mark.parametrize("grow", [False, True])
+def test_lanes_that_share_a_task_give_the_same_model(spark, grow):
+    random, objective = np.random.default_rng(6), Objective(5, 20, 1.0, 0, grow, report_every=9)
+    placed = {(lane, lane, n): random_batch(random, 20, 20) for lane in range(11) for n in range(2)}
+    start = random_model(spark, 20, 20, 5)
+
+    expected, own_reports = train(spark, placed, start, objective)
+    found, crew_reports = train(spark, placed, start, objective, crew_lanes=4)
+    assert_same_model(found, expected)
+    own_losses, crew_losses = (
+        sorted((report["task_index"], report["loss_sum"]) for report in reports)
+        for reports in (own_reports, crew_reports)
+    )
+    assert crew_losses == own_losses
+
+
 def test_a_leg_neither_returns_nor_shuffles_the_rows_that_it_does_not_touch(spark):
     random, objective = np.random.default_rng(5), Objective(5, 6, 1.0, 0, False, report_every=9)
     placed = {(lane, 0, n): random_batch(random, 6, 6) for lane in range(2) for n in range(9)}
     layer = checkpoint(pack_rows(random_model(spark, 5000, 5000, 5), 5))
-    outcome = leg(spark, placed, [layer], objective)
+    outcome = leg(spark, placed, [layer] * 3, objective)
     assert sum(row.report is None for row in outcome.collect()) == 6 + 6
 
     plan = outcome._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
-    assert len(re.findall("BroadcastHashJoin.*LeftSemi", plan)) == 1
+    assert len(re.findall("BroadcastHashJoin.*wanted", plan)) == 1
 
 
 def test_merged_lanes_come_close_to_running_them_in_turn(spark):
