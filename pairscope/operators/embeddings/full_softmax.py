@@ -26,6 +26,9 @@ PANEL_SIZE = 4096
 # So many new vectors are learned against the same panel.
 INPUTS_PER_PANEL = 256
 
+# The exponential of a product up to this size neither overflows nor vanishes.
+_SAFE_EXPONENT = 300
+
 
 def label_panel(parameters: DataFrame, dim: int, seed: int, size: int = PANEL_SIZE) -> Broadcast:
     """Broadcast at most ``size`` label vectors, and each one's bias plus its log weight."""
@@ -179,23 +182,39 @@ def _scored_inputs(pairs: DataFrame, parameters: DataFrame, dim: int, *by: str)
     means = label_means(pairs, parameters, dim, *by, "input_id")
     rows = means.join(input_rows(parameters), "input_id")
     mean_score = dot("input_vector", "mean_vector", dim) + F.col("mean_bias")
+    spark = rows.sparkSession
     # Spark would merge these partitions, which are small in bytes but costly per row.
-    return rows.withColumn("mean_score", mean_score).repartition(shuffle_tasks(rows.sparkSession))
+    n_tasks = max(shuffle_tasks(spark), spark.sparkContext.defaultParallelism)
+    dealt = rows.withColumn("mean_score", mean_score).repartition(n_tasks, "input_id")
+    return dealt.sortWithinPartitions("input_id")
 
 
 def _estimated_loss(panel: Broadcast, dim: int) -> Column:
     @F.arrow_udf("double")
     def log_total(vectors: pa.Array) -> pa.Array:
-        labels, offsets = panel.value
-        inputs = to_matrix(vectors, dim)
-        totals = np.empty(len(inputs))
-        for block in row_blocks(len(inputs), len(labels)):
-            _, totals[block] = softmax_rows(inputs[block] @ labels.T + offsets)
-        return pa.array(totals)
+        return pa.array(_log_totals(to_matrix(vectors, dim), *panel.value))
 
     return log_total("input_vector") - F.col("mean_score")
 
 
+def _log_totals(inputs: np.ndarray, labels: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each input's ln(sum(exp(score))). A run of equal inputs is scored once."""
+    is_first = np.ones(len(inputs), dtype=bool)
+    is_first[1:] = (inputs[1:] != inputs[:-1]).any(axis=1)
+    inputs, highest = inputs[is_first], offsets.max()
+    left = np.column_stack([inputs, np.ones(len(inputs))])
+    right = np.vstack([labels.T, offsets - highest])
+    reaches = np.sqrt(row_dots(inputs, inputs) * row_dots(labels, labels).max())
+    totals = np.full(len(inputs), highest)
+    for block in row_blocks(len(inputs), len(labels)):
+        scores = left[block] @ right
+        if reaches[block].max() < _SAFE_EXPONENT:
+            totals[block] += np.log(np.exp(scores, out=scores).sum(axis=1))
+        else:
+            totals[block] += softmax_rows(scores)[1]
+    return totals[np.cumsum(is_first) - 1]
+
+
 def _descend(
     targets: np.ndarray,
     ridges: np.ndarray,

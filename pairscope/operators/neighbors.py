@@ -37,6 +37,8 @@ SHARD_BYTES = 32 << 20
 
 _CELL_ITERATIONS = 4
 _TRIAL_QUERIES = 1000
+# A search marks at most so many pairs of a query and a cell at a time, one byte each.
+_MAX_MARKS = 1 << 24
 
 
 @dataclass(frozen=True, eq=False)
@@ -69,6 +71,13 @@ class _Cells:
         # The slack absorbs rounding when a shard computes the promise of its own cells again.
         return promise[rows, ranked[rows, last]] - 1e-9 * np.abs(promise).max(axis=1)
 
+    def cutoffs_for(self, queries: np.ndarray) -> np.ndarray:
+        """The ``cutoffs`` of any number of queries, whose promises are never all held at once."""
+        cutoffs = np.empty(len(queries))
+        for block in row_blocks(len(queries), len(self.sizes)):
+            cutoffs[block] = self.cutoffs(self.promise(queries[block]))
+        return cutoffs
+
 
 def best_matches(
     queries: DataFrame,
@@ -170,7 +179,7 @@ def _search_broadcast(
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = to_matrix(batch["vector"], len(cells.scales))
-            matches = _search(vectors, cells.cutoffs(cells.promise(vectors)), shard.value, cells)
+            matches = _search(vectors, cells.cutoffs_for(vectors), shard.value, cells)
             yield pa.record_batch({"query": batch["query"], "matches": matches})
 
     return use_all_cores(queries).mapInArrow(search, schema)
@@ -245,12 +254,15 @@ def _search_shards(
 def _search(queries: np.ndarray, cutoffs: np.ndarray, items: pa.Table, cells: _Cells) -> pa.Array:
     """Each query's best matches among those of the given items that lie in its probed cells."""
     vectors, item_cells = to_matrix(items["vector"], queries.shape[1]), items["cell"].to_numpy()
-    present = np.unique(item_cells)
-    probed = (cells.promise(queries, present) >= cutoffs[:, None]).T
-    best = _Best(len(queries), cells.top)
-    for cell, asking in zip(present, probed, strict=True):
-        members = np.flatnonzero(item_cells == cell)
-        best.offer(np.flatnonzero(asking), queries, vectors[members], members)
+    present, best = np.unique(item_cells), _Best(len(queries), cells.top)
+    step = max(1, _MAX_MARKS // max(len(queries), 1))
+    for some in (present[start : start + step] for start in range(0, len(present), step)):
+        probed = np.empty((len(some), len(queries)), dtype=bool)
+        for block in row_blocks(len(queries), max(len(some), queries.shape[1])):
+            probed[:, block] = (cells.promise(queries[block], some) >= cutoffs[block, None]).T
+        for cell, asking in zip(some, probed, strict=True):
+            members = np.flatnonzero(item_cells == cell)
+            best.offer(np.flatnonzero(asking), queries, vectors[members], members)
     counts, scores, found = best.result()
     names = items["item"].take(found).combine_chunks()
     offsets = np.append(0, np.cumsum(counts)).astype(np.int32)
