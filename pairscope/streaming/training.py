@@ -132,8 +132,9 @@ class ContinuousTraining(StreamJob):
         with Scratch(self.spark, "training") as scratch:
             trainer = Trainer(settings, n_labels, scratch, packed)
             trainer.train(examples, available)
+            packed = trainer.packed
             tables = {
-                PARAMETERS: trainer.packed if trainer.layers else no_rows(self.spark, PACKED),
+                PARAMETERS: no_rows(self.spark, PACKED) if packed is None else packed,
                 "ids": ids.groupBy("side", "id").agg(F.sum("n_pairs").alias("n_pairs")),
                 "waiting": waiting,
             }
