@@ -11,6 +11,7 @@ travel to the shards that they probe, in bounded blocks, so a popular cell is sh
 
 from __future__ import annotations
 
+import itertools
 import logging
 import math
 from collections.abc import Iterator
@@ -39,6 +40,7 @@ _CELL_ITERATIONS = 4
 _TRIAL_QUERIES = 1000
 # A search marks at most so many pairs of a query and a cell at a time, one byte each.
 _MAX_MARKS = 1 << 24
+_QUERIES_AT_ONCE = 1 << 14
 
 
 @dataclass(frozen=True, eq=False)
@@ -196,9 +198,9 @@ def _search_shards(
     """Score each shard's items against the queries that probe it, both in bounded blocks.
 
     A shard is a run of cells. Its items are cut into slices and its queries into blocks, and each
-    task scores one block against one slice.
+    task scores one block against one slice. It holds only the slice, and the queries pass by.
     """
-    dim = len(cells.scales)
+    dim, keys = len(cells.scales), ("shard", "block", "slice")
     _, first_cells, shard_of_cell = np.unique(
         (np.cumsum(cells.sizes) - cells.sizes) // capacity, return_index=True, return_inverse=True
     )
@@ -216,10 +218,17 @@ def _search_shards(
                 routed = batch[block].take(rows).append_column("shard", pa.array(shards))
                 yield routed.append_column("cutoff", pa.array(cutoffs[rows]))
 
-    def search(block: pa.Table, stored: pa.Table) -> pa.Table:
-        vectors, cutoffs = to_matrix(block["vector"], dim), block["cutoff"].to_numpy()
-        matches = _search(vectors, cutoffs, stored, cells)
-        return pa.table({"query": block["query"], "matches": matches})
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, runs in itertools.groupby(_runs(batches, [*keys, "asks"]), lambda run: run[0][:-1]):
+            held = []
+            for (*_, asks), rows in runs:
+                if not asks:
+                    held.append(rows.select(["item", "vector", "cell"]))
+                elif held:
+                    stored = pa.Table.from_batches(held).combine_chunks()
+                    held, vectors = stored.to_batches(), to_matrix(rows["vector"], dim)
+                    matches = _search(vectors, rows["cutoff"].to_numpy(), stored, cells)
+                    yield pa.record_batch({"query": rows["query"], "matches": matches})
 
     # Three more than were seen is a safe bound for a shard that the trial queries seldom probe.
     demand = np.minimum((probed_shards(trial)[0].sum(axis=0) + 3) / len(trial), 1.0)
@@ -239,18 +248,31 @@ def _search_shards(
         .withColumn("slice", F.pmod(F.xxhash64("item"), slices))
         .withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
     )
-    keys = ("shard", "block", "slice")
     n_tasks = tasks_for(queries.sparkSession, int((n_blocks * n_slices).sum()))
     partial = (
-        asking.repartition(n_tasks, *keys)
-        .groupBy(*keys)
-        .cogroup(stored.repartition(n_tasks, *keys).groupBy(*keys))
-        .applyInArrow(search, schema)
+        asking.withColumn("asks", F.lit(1))
+        .unionByName(stored.withColumn("asks", F.lit(0)), allowMissingColumns=True)
+        .repartition(n_tasks, *keys)
+        .sortWithinPartitions(*keys, "asks")
+        .mapInArrow(search, schema)
     )
     best = F.slice(F.sort_array(F.flatten(F.collect_list("matches")), asc=False), 1, cells.top)
     return partial.groupBy("query").agg(best.alias("matches"))
 
 
+def _runs(
+    batches: Iterator[pa.RecordBatch], columns: list[str]
+) -> Iterator[tuple[list[int], pa.RecordBatch]]:
+    """Cut sorted rows into short runs that agree in some integer columns, each with its values."""
+    for batch in batches:
+        for first in range(0, len(batch), _QUERIES_AT_ONCE):
+            rows = batch.slice(first, _QUERIES_AT_ONCE)
+            values = np.column_stack([rows[name] for name in columns])
+            starts = np.flatnonzero(np.diff(values, axis=0).any(axis=1)) + 1
+            for start, end in itertools.pairwise([0, *starts.tolist(), len(rows)]):
+                yield values[start].tolist(), rows[start:end]
+
+
 def _search(queries: np.ndarray, cutoffs: np.ndarray, items: pa.Table, cells: _Cells) -> pa.Array:
     """Each query's best matches among those of the given items that lie in its probed cells."""
     vectors, item_cells = to_matrix(items["vector"], queries.shape[1]), items["cell"].to_numpy()
