@@ -275,7 +275,10 @@ def _runs(
 
 def _search(queries: np.ndarray, cutoffs: np.ndarray, items: pa.Table, cells: _Cells) -> pa.Array:
     """Each query's best matches among those of the given items that lie in its probed cells."""
-    vectors, item_cells = to_matrix(items["vector"], queries.shape[1]), items["cell"].to_numpy()
+    [whole] = items.combine_chunks().to_batches()
+    # A view, since a copy of all the vectors would be made again for every batch of queries.
+    vectors = whole["vector"].flatten().to_numpy().reshape(len(items), -1)
+    item_cells = whole["cell"].to_numpy()
     present, best = np.unique(item_cells), _Best(len(queries), cells.top)
     step = max(1, _MAX_MARKS // max(len(queries), 1))
     for some in (present[start : start + step] for start in range(0, len(present), step)):
@@ -286,7 +289,7 @@ def _search(queries: np.ndarray, cutoffs: np.ndarray, items: pa.Table, cells: _C
             members = np.flatnonzero(item_cells == cell)
             best.offer(np.flatnonzero(asking), queries, vectors[members], members)
     counts, scores, found = best.result()
-    names = items["item"].take(found).combine_chunks()
+    names = whole["item"].take(found)
     offsets = np.append(0, np.cumsum(counts)).astype(np.int32)
     matches = pa.StructArray.from_arrays([scores, names], ["score", "item"])
     return pa.ListArray.from_arrays(offsets, matches)

@@ -1,5 +1,6 @@
 import logging
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -71,3 +72,15 @@ def test_the_queries_of_a_shard_pass_through_a_task_in_small_batches(spark, monk
     monkeypatch.setattr(neighbors, "_search", refuse_large_batches)
     with session_settings(spark, {ARROW_BATCH_ROWS: "7"}):
         assert found(50 * 8 * DIM) == expected
+
+
+def test_a_search_makes_no_copy_of_its_shard():
+    items, numbers = np.random.default_rng(2).normal(size=(20_000, 32)), np.arange(20_000)
+    shard = pa.table({"item": numbers, "vector": to_vectors(items), "cell": numbers % 50})
+    cells = neighbors._Cells(np.ones(32), items[:50], np.zeros(50), np.full(50, 400), top=1)
+    tracemalloc.start()
+    matches = neighbors._search(items[:3], np.full(3, -np.inf), shard, cells)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert matches.flatten().field("item").to_pylist() == list((items[:3] @ items.T).argmax(axis=1))
+    assert peak < items.nbytes / 2
