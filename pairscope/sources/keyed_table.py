@@ -38,11 +38,12 @@ class KeyedTable:
         stored = self._scan(live)
         return self.merge(stored) if len(live) > 1 else stored
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
+    def upsert(self, rows: DataFrame, version: int | None = None, merged: bool = False) -> None:
         """Merge ``rows`` into the table.
 
         A caller that may repeat itself passes a rising ``version``, such as a stream's batch
-        number; a version that the table already has is skipped.
+        number; a version that the table already has is skipped. Rows that are already ``merged``
+        to one per key are written without another shuffle.
         """
         live = self._live_versions()
         latest = max(live, default=-1)
@@ -54,7 +55,8 @@ class KeyedTable:
         if fold:
             rows = rows.unionByName(self._scan(live))
         path, whole = f"{self.path}/version={version}", fold or not live
-        self._series.save(path, {"rows": self.merge(rows)}, {"whole": whole}, supersedes=whole)
+        rows = rows if merged and not fold else self.merge(rows)
+        self._series.save(path, {"rows": rows}, {"whole": whole}, supersedes=whole)
 
     @cached_property
     def _series(self) -> SnapshotSeries:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -195,7 +196,17 @@ class ScoredPairs(StreamJob):
         counted = batch.groupBy("ip", "site").agg(
             F.count("*").alias("num"), F.max("ts").alias("last_ts")
         )
-        self._pairs.upsert(add_scores(counted, *self._model, count_in=batch), batch_id)
+        scored = add_scores(counted, *self._model, count_in=batch)
+        rows = scored.select("ip", "site", "num", "dot", "last_ts")
+        self._pairs.upsert(rows, batch_id, merged=self._has_unique_names)
 
     def result(self) -> DataFrame:
         return self._pairs.read()
+
+    @cached_property
+    def _has_unique_names(self) -> bool:
+        """Whether scoring keeps one row per pair. A name that the model has twice gives two."""
+        return all(
+            vectors.agg(F.count(key) == F.count_distinct(key)).first()[0]
+            for key, vectors in zip(("ip", "site"), self._model)
+        )
