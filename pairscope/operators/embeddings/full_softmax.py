@@ -8,6 +8,8 @@ learn vectors, every label is dealt to at least one of many panels.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
@@ -19,6 +21,7 @@ from pairscope.functions.sampling import seeded_hash, uniform
 from pairscope.functions.vectors import dot, norm, vector_sum
 from pairscope.operators.embeddings.parameters import input_rows, label_rows
 from pairscope.operators.skew import look_up
+from pairscope.runtime.concurrency import side_by_side
 from pairscope.runtime.sizing import shuffle_tasks, tasks_for
 from pairscope.runtime.workspace import checkpoint
 
@@ -28,23 +31,16 @@ INPUTS_PER_PANEL = 256
 
 # The exponential of a product up to this size neither overflows nor vanishes.
 _SAFE_EXPONENT = 300
+# The same for single precision, with room to spare for the weights.
+_SAFE_SINGLE_EXPONENT = 25
+# A single-precision sum takes at most so many labels. The rest is added in double precision.
+_LABELS_PER_SUM = 512
 
 
 def label_panel(parameters: DataFrame, dim: int, seed: int, size: int = PANEL_SIZE) -> Broadcast:
     """Broadcast at most ``size`` label vectors, and each one's bias plus its log weight."""
-    rows = (
-        label_rows(parameters)
-        .withColumn("reach", _reach(dim))
-        .withColumn("priority", F.col("reach") - F.log(uniform(seed, "label_id")))
-        .orderBy(F.desc("priority"), "label_id")
-        .limit(size + 1)
-        .toArrow()
-    )
-    bar = rows["priority"][size].as_py() if len(rows) > size else -np.inf
-    rows = rows.slice(0, size)
-    offsets = rows["bias"].to_numpy() + np.maximum(bar - rows["reach"].to_numpy(), 0.0)
-    panel = to_matrix(rows["label_vector"], dim), offsets
-    return parameters.sparkSession.sparkContext.broadcast(panel)
+    _, vectors, offsets = _draw_panel(parameters, dim, seed, size)
+    return parameters.sparkSession.sparkContext.broadcast((vectors, offsets))
 
 
 def label_means(pairs: DataFrame, parameters: DataFrame, dim: int, *by: str) -> DataFrame:
@@ -88,15 +84,23 @@ def mean_losses(
 ) -> DataFrame:
     """Per ``by`` value: ``n_pairs``, their ``estimated_loss``, and its ``standard_error``.
 
-    The estimate is the mean over independent panels, and the error comes from their spread.
+    The estimate is the mean over independent panels, and the error comes from their spread. A label
+    that is in several panels is scored once for all. Scores are in single precision where that is
+    safe, which moves an input's loss by about a millionth.
     """
-    seeds = range(seed * n_panels, (seed + 1) * n_panels)
-    panels = (label_panel(parameters, dim, own_seed, panel_size) for own_seed in seeds)
-    mean = F.sum(F.col("loss") * F.col("n_pairs")) / F.sum("n_pairs")
-    estimates = F.array(*(_estimated_loss(panel, dim) for panel in panels))
+    spark, seeds = pairs.sparkSession, range(seed * n_panels, (seed + 1) * n_panels)
+    panels = side_by_side(spark, lambda own: _draw_panel(parameters, dim, own, panel_size), seeds)
+    pool = spark.sparkContext.broadcast(_pooled(panels))
+
+    @F.arrow_udf("array<double>")
+    def log_totals(vectors: pa.Array) -> pa.Array:
+        return to_vectors(_pooled_log_totals(to_matrix(vectors, dim), *pool.value))
+
+    per_panel = F.posexplode(log_totals("input_vector")).alias("panel", "log_total")
+    mean = F.sum((F.col("log_total") - F.col("mean_score")) * F.col("n_pairs")) / F.sum("n_pairs")
     return (
         _scored_inputs(pairs, parameters, dim, by)
-        .select(by, "n_pairs", F.posexplode(estimates).alias("panel", "loss"))
+        .select(by, "n_pairs", "mean_score", per_panel)
         .groupBy(by, "panel")
         .agg(F.sum("n_pairs").alias("n_pairs"), mean.alias("loss"))
         .groupBy(by, "n_pairs")
@@ -178,6 +182,31 @@ def _reach(dim: int) -> Column:
     return F.col("bias") + norm("label_vector", dim)
 
 
+def _draw_panel(parameters: DataFrame, dim: int, seed: int, size: int) -> tuple[np.ndarray, ...]:
+    """The ids, vectors and offsets of one priority sample of the labels."""
+    rows = (
+        label_rows(parameters)
+        .withColumn("reach", _reach(dim))
+        .withColumn("priority", F.col("reach") - F.log(uniform(seed, "label_id")))
+        .orderBy(F.desc("priority"), "label_id")
+        .limit(size + 1)
+        .toArrow()
+    )
+    bar = rows["priority"][size].as_py() if len(rows) > size else -np.inf
+    rows = rows.slice(0, size)
+    offsets = rows["bias"].to_numpy() + np.maximum(bar - rows["reach"].to_numpy(), 0.0)
+    return rows["label_id"].to_numpy(), to_matrix(rows["label_vector"], dim), offsets
+
+
+def _pooled(panels: Sequence[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors of the panels' distinct labels, and their offsets per panel: -inf if absent."""
+    distinct, firsts = np.unique(np.concatenate([ids for ids, _, _ in panels]), return_index=True)
+    offsets = np.full((len(distinct), len(panels)), -np.inf)
+    for panel, (ids, _, own_offsets) in enumerate(panels):
+        offsets[np.searchsorted(distinct, ids), panel] = own_offsets
+    return np.vstack([vectors for _, vectors, _ in panels])[firsts], offsets
+
+
 def _scored_inputs(pairs: DataFrame, parameters: DataFrame, dim: int, *by: str) -> DataFrame:
     means = label_means(pairs, parameters, dim, *by, "input_id")
     rows = means.join(input_rows(parameters), "input_id")
@@ -199,8 +228,7 @@ def _estimated_loss(panel: Broadcast, dim: int) -> Column:
 
 def _log_totals(inputs: np.ndarray, labels: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Each input's ln(sum(exp(score))). A run of equal inputs is scored once."""
-    is_first = np.ones(len(inputs), dtype=bool)
-    is_first[1:] = (inputs[1:] != inputs[:-1]).any(axis=1)
+    is_first = _starts_run(inputs)
     inputs, highest = inputs[is_first], offsets.max()
     left = np.column_stack([inputs, np.ones(len(inputs))])
     right = np.vstack([labels.T, offsets - highest])
@@ -215,6 +243,38 @@ def _log_totals(inputs: np.ndarray, labels: np.ndarray, offsets: np.ndarray) ->
     return totals[np.cumsum(is_first) - 1]
 
 
+def _pooled_log_totals(inputs: np.ndarray, labels: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """``_log_totals`` for every column of ``offsets``, from one exponential per input and label."""
+    is_first = _starts_run(inputs)
+    inputs, highest = inputs[is_first], offsets.max(axis=0)
+    reaches = np.sqrt(row_dots(inputs, inputs) * row_dots(labels, labels).max())
+    is_safe, totals = reaches < _SAFE_SINGLE_EXPONENT, np.empty((len(inputs), len(highest)))
+
+    left, right, weights = (
+        matrix.astype(np.float32) for matrix in (inputs[is_safe], labels, np.exp(offsets - highest))
+    )
+    sums = np.zeros((len(left), len(highest)))
+    for block in row_blocks(len(left), 4 * _LABELS_PER_SUM):
+        for first in range(0, len(right), _LABELS_PER_SUM):
+            some = slice(first, first + _LABELS_PER_SUM)
+            scores = left[block] @ right[some].T
+            sums[block] += np.exp(scores, out=scores) @ weights[some]
+    totals[is_safe] = highest + np.log(sums)
+
+    if not is_safe.all():
+        for panel, own in enumerate(offsets.T):
+            drawn = own > -np.inf
+            totals[~is_safe, panel] = _log_totals(inputs[~is_safe], labels[drawn], own[drawn])
+    return totals[np.cumsum(is_first) - 1]
+
+
+def _starts_run(inputs: np.ndarray) -> np.ndarray:
+    """Whether each row differs from the one before it."""
+    is_first = np.ones(len(inputs), dtype=bool)
+    is_first[1:] = (inputs[1:] != inputs[:-1]).any(axis=1)
+    return is_first
+
+
 def _descend(
     targets: np.ndarray,
     ridges: np.ndarray,

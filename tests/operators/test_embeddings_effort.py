@@ -1,13 +1,14 @@
 """Training and its evaluation do their costly work once, and share it evenly among tasks."""
 
 import numpy as np
+import pytest
 
-from pairscope.operators.embeddings import local_sgd
+from pairscope.operators.embeddings import full_softmax, local_sgd
 from pairscope.operators.embeddings.local_sgd import Objective
 from pairscope.operators.embeddings.parameters import initial_vectors
 from pairscope.operators.embeddings.timetable import Timetable
 from pairscope.runtime.workspace import Scratch
-from tests.operators.test_embeddings import leg, random_batch
+from tests.operators.test_embeddings import leg, random_batch, random_model
 
 
 def test_lanes_that_share_a_task_set_up_each_row_once(spark, monkeypatch):
@@ -36,3 +37,33 @@ def test_many_small_shelves_are_not_all_left_to_one_task(spark):
         routes = Timetable(touched, 14, 3000, 16, scratch).routes(0).toPandas()
     assert routes.shelf.nunique() == 13
     assert routes.groupby(np.floor(4 * routes.place)).shelf.nunique().max() <= 5
+
+
+def test_a_mean_loss_scores_its_inputs_in_one_call_for_all_panels(spark):
+    pairs = spark.range(20).selectExpr("id AS input_id", "3 * id AS label_id", "id % 2 AS part")
+    model = random_model(spark, 20, 90, 4)
+    losses = full_softmax.mean_losses(pairs, model, 4, "part", panel_size=30, n_panels=2)
+    plan = losses._jdf.queryExecution().optimizedPlan().toString()
+    [scoring] = [line for line in plan.splitlines() if "ArrowEvalPython" in line]
+    assert scoring.count("input_vector") == 1
+
+    alone = (full_softmax.input_losses(pairs, model, 4, seed, 30).toPandas() for seed in range(2))
+    means = np.array([rows.groupby(rows.input_id % 2).loss.mean() for rows in alone])
+    found = losses.toPandas().sort_values("part")
+    np.testing.assert_allclose(found.estimated_loss, means.mean(axis=0), atol=1e-6)
+    np.testing.assert_allclose(found.standard_error, np.ptp(means, axis=0) / 2, atol=1e-6)
+
+
+@pytest.mark.parametrize("spread", [1, 200])
+def test_pooled_panels_give_the_totals_of_each_for_short_and_long_inputs(spread):
+    random = np.random.default_rng(8)
+    labels = random.normal(size=(1500, 6))
+    inputs = (random.normal(size=(60, 6)) * np.geomspace(0.01, 500, 60)[:, None]).repeat(2, axis=0)
+    drawn = (random.permutation(1500)[:700] for _ in range(3))
+    panels = [(ids, labels[ids], random.normal(0, spread, 700)) for ids in drawn]
+
+    pool = full_softmax._pooled(panels)
+    assert len(pool[0]) == len({label for ids, _, _ in panels for label in ids})
+    expected = np.column_stack([full_softmax._log_totals(inputs, *own) for _, *own in panels])
+    found = full_softmax._pooled_log_totals(inputs, *pool)
+    np.testing.assert_allclose(found, expected, rtol=0, atol=5e-6)
